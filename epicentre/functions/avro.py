@@ -24,6 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epicentre.session import ship_package
+
 MAGIC_BYTE = 0
 FRAME_BYTES = 5
 
@@ -243,6 +245,7 @@ def decode_framed(df: DataFrame, value_col: str, schema_text_col: str,
     is null are returned with a null ``decode_error`` and null fields; frame
     checks belong to the caller.
     """
+    ship_package(df.sparkSession)
     in_schema = df.select(*passthrough, value_col, schema_text_col).schema
     out_schema = T.StructType(
         [in_schema[c] for c in passthrough]
@@ -288,6 +291,7 @@ def encode_framed(df: DataFrame, schema_id_col: str, schema_text_col: str,
     Output: the ``passthrough`` columns and ``value`` (binary).  A record that
     the schema cannot hold (a null in a required field) fails the task.
     """
+    ship_package(df.sparkSession)
     cols = passthrough + [schema_id_col, schema_text_col] + record_cols
     in_schema = df.select(*cols).schema
     out_schema = T.StructType(

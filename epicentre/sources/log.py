@@ -9,6 +9,7 @@ offset per partition, both inclusive.
 
 from __future__ import annotations
 
+import datetime
 import json
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -53,6 +54,18 @@ def run_day(ts: Column | str = "timestamp") -> Column:
     return utc_date(ts)
 
 
+def run_days_between(first_day: str, last_day: str, ts: str = "timestamp") -> Column:
+    """Messages of runs first_day..last_day, as timestamp bounds.
+
+    Plain comparisons on the timestamp column reach the Parquet scan as
+    pushed filters, unlike a condition on the derived run day.
+    """
+    start = datetime.datetime.fromisoformat(first_day).replace(tzinfo=datetime.timezone.utc)
+    end = (datetime.datetime.fromisoformat(last_day).replace(tzinfo=datetime.timezone.utc)
+           + datetime.timedelta(days=1))
+    return (F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end))
+
+
 # ---------------------------------------------------------------- decoding
 
 def with_frame(log: DataFrame, schemas: DataFrame) -> DataFrame:
@@ -200,5 +213,5 @@ def run_batch(log: DataFrame, day: str) -> DataFrame:
     then reads exactly those offsets, which is what a Kafka read with the
     manifest's offsets returns.
     """
-    manifest = offset_ranges(log.where(run_day("timestamp") == F.lit(day).cast("date")))
+    manifest = offset_ranges(log.where(run_days_between(day, day)))
     return bounded_scan(log, manifest)
