@@ -516,3 +516,131 @@ def region_month_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def network_day_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per reporting network and day from the staging table."""
     return reports.network_day_activity(staging_model(spark, tables_dir))
+
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the tables registered under their names; the tests compare
+# the jobs above with these results.
+
+_FLAT_FEED = """
+WITH flat AS (
+SELECT id AS event_id,
+       properties."mag" AS magnitude,
+       properties."place" AS place,
+       properties."time" AS event_time,
+       properties."updated" AS updated_time,
+       properties."tz" AS tz,
+       properties."felt" AS felt,
+       properties."cdi" AS cdi,
+       properties."mmi" AS mmi,
+       properties."alert" AS alert,
+       properties."status" AS status,
+       properties."tsunami" AS tsunami,
+       properties."sig" AS significance,
+       properties."net" AS network,
+       properties."code" AS code,
+       properties."ids" AS ids,
+       properties."sources" AS sources,
+       properties."types" AS types,
+       properties."nst" AS nst,
+       properties."dmin" AS dmin,
+       properties."rms" AS rms,
+       properties."gap" AS gap,
+       properties."magType" AS magnitude_type,
+       properties."type" AS event_type,
+       properties."title" AS title,
+       geometry.coordinates[1] AS longitude,
+       geometry.coordinates[2] AS latitude,
+       geometry.coordinates[3] AS depth,
+       feed_day,
+       fetched_at
+FROM quake_features)
+"""
+
+FEED_FLATTEN_SQL = _FLAT_FEED + "SELECT * FROM flat"
+
+DQ_NOT_NULL_SQL = _FLAT_FEED + """
+SELECT 'event_id' AS column_name, count(*) FILTER (WHERE event_id IS NULL) AS failures FROM flat
+UNION ALL SELECT 'event_time' AS column_name, count(*) FILTER (WHERE event_time IS NULL) AS failures FROM flat
+UNION ALL SELECT 'updated_time' AS column_name, count(*) FILTER (WHERE updated_time IS NULL) AS failures FROM flat
+UNION ALL SELECT 'tsunami' AS column_name, count(*) FILTER (WHERE tsunami IS NULL) AS failures FROM flat
+UNION ALL SELECT 'significance' AS column_name, count(*) FILTER (WHERE significance IS NULL) AS failures FROM flat
+UNION ALL SELECT 'longitude' AS column_name, count(*) FILTER (WHERE longitude IS NULL) AS failures FROM flat
+UNION ALL SELECT 'latitude' AS column_name, count(*) FILTER (WHERE latitude IS NULL) AS failures FROM flat
+UNION ALL SELECT 'depth' AS column_name, count(*) FILTER (WHERE depth IS NULL) AS failures FROM flat
+"""
+
+DQ_UNIQUE_SQL = _FLAT_FEED + """
+SELECT 'event_id' AS column_name, event_id AS value, count(*) AS occurrences
+FROM flat WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1
+UNION ALL
+SELECT 'code', code, count(*) FROM flat WHERE code IS NOT NULL GROUP BY code HAVING count(*) > 1
+"""
+
+DQ_ACCEPTED_VALUES_SQL = _FLAT_FEED + """
+SELECT 'status' AS column_name, status AS value, count(*) AS occurrences FROM flat
+WHERE status IS NOT NULL AND status NOT IN ('automatic', 'reviewed', 'deleted') GROUP BY status
+UNION ALL
+SELECT 'tsunami', CAST(tsunami AS VARCHAR), count(*) FROM flat
+WHERE tsunami IS NOT NULL AND tsunami NOT IN (0, 1) GROUP BY tsunami
+"""
+
+DQ_LOAD_CONSTRAINTS_SQL = _FLAT_FEED + """
+SELECT event_id, feed_day, fetched_at, len(reasons) = 0 AS accepted, reasons FROM (
+  SELECT event_id, feed_day, fetched_at,
+         list_sort(list_filter([
+         CASE WHEN event_id IS NULL THEN 'null:event_id' END,
+         CASE WHEN event_time IS NULL THEN 'null:event_time' END,
+         CASE WHEN updated_time IS NULL THEN 'null:updated_time' END,
+         CASE WHEN tsunami IS NULL THEN 'null:tsunami' END,
+         CASE WHEN significance IS NULL THEN 'null:significance' END,
+         CASE WHEN longitude IS NULL THEN 'null:longitude' END,
+         CASE WHEN latitude IS NULL THEN 'null:latitude' END,
+         CASE WHEN depth IS NULL THEN 'null:depth' END,
+         CASE WHEN length(event_id) > 50 THEN 'length:event_id' END,
+         CASE WHEN length(code) > 50 THEN 'length:code' END,
+         CASE WHEN length(event_type) > 50 THEN 'length:event_type' END,
+         CASE WHEN length(alert) > 20 THEN 'length:alert' END,
+         CASE WHEN length(status) > 20 THEN 'length:status' END,
+         CASE WHEN length(network) > 20 THEN 'length:network' END,
+         CASE WHEN length(magnitude_type) > 20 THEN 'length:magnitude_type' END], lambda r: r IS NOT NULL)) AS reasons
+  FROM flat)
+"""
+
+LOADED_IDS_SCAN_SQL = "SELECT DISTINCT event_id FROM quake_landed"
+
+LOG_OFFSET_RANGES_SQL = """
+SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS run_day, topic, "partition",
+       min("offset") AS start_offset, max("offset") AS end_offset, count(*) AS messages
+FROM quake_log GROUP BY 1, 2, 3
+"""
+
+MANIFEST_SCAN_BOUNDS_SQL = """
+WITH d AS (SELECT max(CAST(timezone('UTC', "timestamp") AS DATE)) AS day FROM quake_log),
+m AS (SELECT topic, "partition", CAST(timezone('UTC', "timestamp") AS DATE) AS run_day, "offset"
+      FROM quake_log)
+SELECT topic, "partition",
+       coalesce(min("offset") FILTER (WHERE run_day = d.day),
+                count(*) FILTER (WHERE run_day <= d.day)) AS starting_offset,
+       coalesce(max("offset") FILTER (WHERE run_day = d.day) + 1,
+                count(*) FILTER (WHERE run_day <= d.day)) AS ending_offset
+FROM m, d GROUP BY topic, "partition", d.day
+"""
+
+OFFSET_BOUNDED_SCAN_SQL = "SELECT * FROM quake_log"
+
+DQ_RELATIONSHIPS_SQL = """
+WITH early AS (SELECT * FROM quake_landed WHERE event_time < TIMESTAMP '2026-01-01 00:00:00'),
+dates AS (SELECT DISTINCT strftime(event_time, '%Y%m%d') AS k FROM early),
+locs AS (SELECT DISTINCT md5(coalesce(country, '_dbt_utils_surrogate_key_null_') || '-' ||
+                             coalesce(region, '_dbt_utils_surrogate_key_null_')) AS k FROM early),
+fact AS (SELECT event_id, strftime(event_time, '%Y%m%d') AS date_key,
+                md5(coalesce(country, '_dbt_utils_surrogate_key_null_') || '-' ||
+                    coalesce(region, '_dbt_utils_surrogate_key_null_')) AS location_key
+         FROM quake_landed)
+SELECT 'date_key' AS column_name, event_id, date_key AS key_value FROM fact
+WHERE date_key NOT IN (SELECT k FROM dates)
+UNION ALL
+SELECT 'location_key', event_id, location_key FROM fact WHERE location_key NOT IN (SELECT k FROM locs)
+"""

@@ -292,3 +292,57 @@ def update_star(spark: SparkSession, landed: DataFrame, star_dir: str) -> DataFr
         stats.append((name, before, added, before + added))
     return spark.createDataFrame(
         stats, "table_name string, rows_before bigint, rows_added bigint, rows_after bigint")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the landed table registered as ``quake_landed``; the tests
+# compare the models above with these results.
+
+STAGING_MODEL_SQL = """
+SELECT event_id, magnitude, place, event_time, updated_time, felt AS felt_reports,
+       cdi AS community_intensity, mmi AS mercalli_intensity, status AS event_status,
+       tsunami AS tsunami_flag, significance AS significance_score, network AS source_network,
+       code AS network_event_code, ids AS associated_ids, sources AS id_sources,
+       types AS available_data_types, nst AS station_count, dmin AS nearest_station_distance,
+       rms AS rms_residual, gap AS azimuthal_gap, magnitude_type, event_type, title AS event_title,
+       longitude, latitude, depth, country, region, year AS event_year, month AS event_month,
+       day AS event_day, hour AS event_hour
+FROM quake_landed
+"""
+
+DATE_DIM_SQL = """
+SELECT DISTINCT strftime(event_time, '%Y%m%d') AS date_key, CAST(event_time AS DATE) AS full_date,
+       year AS the_year, month AS the_month, day AS the_day
+FROM quake_landed
+"""
+
+NETWORK_DIM_SQL = """
+SELECT DISTINCT code AS network_event_code, network AS source_network, sources AS id_sources
+FROM quake_landed
+"""
+
+LOCATION_DIM_SQL = """
+SELECT md5(coalesce(country, '_dbt_utils_surrogate_key_null_') || '-' ||
+           coalesce(region, '_dbt_utils_surrogate_key_null_')) AS location_key, country, region
+FROM (SELECT DISTINCT country, region FROM quake_landed)
+"""
+
+EVENT_INFO_DIM_SQL = """
+SELECT DISTINCT event_id, status AS event_status, event_type, title AS event_title,
+       magnitude_type, types AS available_data_types, ids AS associated_ids
+FROM quake_landed
+"""
+
+FACT_TABLE_SQL = """
+SELECT l.event_id, strftime(l.event_time, '%Y%m%d') AS date_key,
+       CASE WHEN l.code IN (SELECT code FROM quake_landed WHERE code IS NOT NULL)
+            THEN l.code END AS network_event_code,
+       md5(coalesce(l.country, '_dbt_utils_surrogate_key_null_') || '-' ||
+           coalesce(l.region, '_dbt_utils_surrogate_key_null_')) AS location_key,
+       l.event_time, l.updated_time, l.magnitude, l.felt AS felt_reports,
+       l.cdi AS community_intensity, l.mmi AS mercalli_intensity, l.tsunami AS tsunami_flag,
+       l.significance AS significance_score, l.nst AS station_count,
+       l.dmin AS nearest_station_distance, l.rms AS rms_residual, l.gap AS azimuthal_gap,
+       l.depth, l.longitude, l.latitude
+FROM quake_landed l
+"""
