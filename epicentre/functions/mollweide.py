@@ -53,7 +53,12 @@ def mollweide_y(lat_deg: Column | str) -> Column:
 
 def with_mollweide(df, lon_deg: str, lat_deg: str, x_name: str = "x",
                    y_name: str = "y"):
-    """Add projected x and y columns, solving for the auxiliary angle once."""
+    """Add projected x and y columns, solving for the auxiliary angle once.
+
+    The Newton iteration stays one ``aggregate`` expression: unrolled into
+    successive projections, the optimizer may inline the steps into each
+    other and the expression tree grows geometrically with the step count.
+    """
     aux = "__mollweide_u"
     lon, lat = F.col(lon_deg), F.col(lat_deg)
     df = df.withColumn(aux, _aux_angle(lat))

@@ -63,9 +63,17 @@ def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "quake_landed")
 
 
+_GEO_INDEXES: dict[tuple[str, str], GeoIndex] = {}
+
+
 def geo_index(spark: SparkSession, tables_dir: str) -> GeoIndex:
-    return build_index(read_table(spark, tables_dir, "admin0_shapes"),
-                       read_table(spark, tables_dir, "admin1_shapes"))
+    """The boundary index of a tables folder, built once per application."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    if key not in _GEO_INDEXES:
+        checkpoint_root(spark)
+        _GEO_INDEXES[key] = build_index(read_table(spark, tables_dir, "admin0_shapes"),
+                                        read_table(spark, tables_dir, "admin1_shapes"))
+    return _GEO_INDEXES[key]
 
 
 def writable_landed(spark: SparkSession, tables_dir: str, work: str) -> landed_src.LandedTable:

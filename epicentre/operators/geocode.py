@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from epicentre.functions.mollweide import with_mollweide
 from epicentre.operators.geometry import (
     BandIndex, band_index, canonical_edges, containing_parts, edges_of, nearest_edges,
+    root_candidates,
 )
 from epicentre.sources.layers import country_layer, region_layer
 
@@ -49,6 +50,8 @@ class GeoIndex:
     regions_m: BandIndex          # metres; group __grp (country); payload region
     country_edges_m: DataFrame    # country, x1.. (metres, canonical)
     region_edges_m: DataFrame     # __grp (country), region, x1.. (metres, canonical)
+    country_root: DataFrame | None = None   # all country edges as one candidate list
+    region_root: DataFrame | None = None    # region edges per country
 
 
 def _project_edges(edges: DataFrame) -> DataFrame:
@@ -60,15 +63,21 @@ def _project_edges(edges: DataFrame) -> DataFrame:
         F.col("mx2").alias("x2"), F.col("my2").alias("y2")))
 
 
-def build_index(admin0: DataFrame, admin1: DataFrame) -> GeoIndex:
-    """Parse both layers and build the containment and distance indexes."""
+def build_index(admin0: DataFrame, admin1: DataFrame, materialize: bool = True) -> GeoIndex:
+    """Parse both layers and build the containment and distance indexes.
+
+    With ``materialize`` every index table is checkpointed and its size
+    measured once, so lookups reuse them without rebuilding or measuring.
+    The layers are bounded (administrative boundaries), so the indexes are
+    small next to the event tables.
+    """
     countries = country_layer(admin0)
     regions = region_layer(admin1)
     c_edges = edges_of(countries, ["shape_id", "country"])
     r_edges = edges_of(regions, ["shape_id", "country", "region"])
     c_edges_m = _project_edges(c_edges)
     r_edges_m = _project_edges(r_edges).withColumnRenamed("country", "__grp")
-    return GeoIndex(
+    index = GeoIndex(
         countries=band_index(c_edges, ["country"], DEGREE_BAND),
         regions=band_index(r_edges.where(is_named(F.col("region"))),
                            ["region", "country"], DEGREE_BAND),
@@ -77,6 +86,16 @@ def build_index(admin0: DataFrame, admin1: DataFrame) -> GeoIndex:
         country_edges_m=c_edges_m.select("country", "x1", "y1", "x2", "y2"),
         region_edges_m=r_edges_m.select("__grp", "region", "x1", "y1", "x2", "y2"),
     )
+    index.country_root = root_candidates(index.country_edges_m, "country", None)
+    index.region_root = root_candidates(index.region_edges_m, "region", "__grp")
+    if materialize:
+        index.countries = index.countries.materialized()
+        index.regions = index.regions.materialized()
+        index.countries_m = index.countries_m.materialized()
+        index.regions_m = index.regions_m.materialized()
+        index.country_root = index.country_root.checkpoint(eager=True)
+        index.region_root = index.region_root.checkpoint(eager=True)
+    return index
 
 
 def exact_country(points: DataFrame, index: GeoIndex, lon: str, lat: str,
@@ -111,7 +130,8 @@ def nearest_country(points: DataFrame, index: GeoIndex, mx: str, my: str, need:
     """Add the nearest country by projected planar distance (0 inside)."""
     df = containing_parts(points, index.countries_m, mx, my, "__hits")
     df = df.withColumn("__hits", F.when(need, F.col("__hits")).otherwise(F.array()))
-    df = nearest_edges(df, index.country_edges_m, mx, my, "country", need, out="__best")
+    df = nearest_edges(df, index.country_edges_m, mx, my, "country", need, out="__best",
+                       root=index.country_root)
     pick = _pick(F.col("__hits"), "country", F.col("__best"))
     return (df.withColumn("__pick", F.when(need, pick))
               .withColumn(out, F.col("__pick.name"))
@@ -131,7 +151,7 @@ def nearest_region(points: DataFrame, index: GeoIndex, mx: str, my: str, country
     df = containing_parts(df, index.regions_m, mx, my, "__hits")
     df = df.withColumn("__hits", F.when(need, F.col("__hits")).otherwise(F.array()))
     df = nearest_edges(df, index.region_edges_m, mx, my, "region", need,
-                       group_col="__grp", out="__best")
+                       group_col="__grp", out="__best", root=index.region_root)
     pick = _pick(F.col("__hits"), "region", F.col("__best"))
     name = F.col("__pick.name")
     return (df.withColumn("__pick", F.when(need, pick))
@@ -141,14 +161,13 @@ def nearest_region(points: DataFrame, index: GeoIndex, mx: str, my: str, country
 
 
 def geocode_detail(points: DataFrame, index: GeoIndex, lon: str = "longitude",
-                   lat: str = "latitude", checkpoint: bool = True) -> DataFrame:
+                   lat: str = "latitude", checkpoint: bool = False) -> DataFrame:
     """All geocoding columns added to the event rows.
 
     Adds country_exact, country_nearest, country_nearest_m, country,
     country_source, region_exact, region_exact_country, region_nearest,
-    region_nearest_m, region and region_source.  The rows are materialised
-    (checkpoint) once after the country stage, since the region search reads
-    them twice.
+    region_nearest_m, region and region_source.  The rows are persisted
+    after the country stage, since the region search reads them twice.
     """
     df = exact_country(points, index, lon, lat)
     df = with_mollweide(df, lon, lat, "__mx", "__my")
@@ -157,8 +176,7 @@ def geocode_detail(points: DataFrame, index: GeoIndex, lon: str = "longitude",
             .withColumn("country_source", F.when(F.col("country_exact").isNotNull(), SOURCE_EXACT)
                         .when(F.col("country_nearest").isNotNull(), SOURCE_NEAREST)))
     df = exact_region(df, index, lon, lat)
-    if checkpoint:
-        df = df.checkpoint(eager=True)
+    df = df.checkpoint(eager=True) if checkpoint else df.persist()
     df = nearest_region(df, index, "__mx", "__my", "country", F.col("region_exact").isNull())
     df = (df.withColumn("region", F.coalesce("region_exact", "region_nearest"))
             .withColumn("region_source", F.when(F.col("region_exact").isNotNull(), SOURCE_EXACT)
@@ -168,7 +186,7 @@ def geocode_detail(points: DataFrame, index: GeoIndex, lon: str = "longitude",
 
 
 def reverse_geocode(points: DataFrame, index: GeoIndex, lon: str = "longitude",
-                    lat: str = "latitude", checkpoint: bool = True) -> DataFrame:
+                    lat: str = "latitude", checkpoint: bool = False) -> DataFrame:
     """The event rows with ``country`` and ``region`` set (replacing any)."""
     base = points.drop("country", "region")
     detail = geocode_detail(base, index, lon, lat, checkpoint)

@@ -121,6 +121,17 @@ class BandIndex:
     table: DataFrame          # group cols, band, parts: array<struct<payload, bbox, edges>>
     group_cols: tuple[str, ...]
     band: float
+    broadcast: bool | None = None   # measured decision; None = measure on use
+
+    def materialized(self) -> "BandIndex":
+        """Checkpoint the index and measure it once for all later lookups."""
+        table = self.table.checkpoint(eager=True)
+        table, fits = maybe_broadcast(table, _band_entries())
+        return BandIndex(table, self.group_cols, self.band, fits)
+
+
+def _band_entries():
+    return F.aggregate(F.col("parts"), F.lit(0), lambda acc, p: acc + F.size(p.edges))
 
 
 def band_index(edges: DataFrame, payload: list[str], band: float,
@@ -158,8 +169,10 @@ def containing_parts(points: DataFrame, index: BandIndex, x: str, y: str,
     band_col = "__band"
     pts = points.withColumn(band_col, F.floor(F.col(y) / index.band))
     table = index.table.withColumnRenamed("band", band_col)
-    table, _ = maybe_broadcast(table, F.aggregate(
-        F.col("parts"), F.lit(0), lambda acc, p: acc + F.size(p.edges)))
+    if index.broadcast is None:
+        table, _ = maybe_broadcast(table, _band_entries())
+    elif index.broadcast:
+        table = F.broadcast(table)
     joined = pts.join(table, list(index.group_cols) + [band_col], "left")
     px, py = F.col(x), F.col(y)
     hits = F.filter(F.coalesce(F.col("parts"), F.array()), lambda p: (
@@ -173,16 +186,26 @@ def containing_parts(points: DataFrame, index: BandIndex, x: str, y: str,
 # Quadtree geometry for projected metres: the level-0 cell spans 2 * 2^25 m,
 # which covers the whole Mollweide plane, and level k cells are 2^k times
 # smaller.  Candidate lists are refined at the levels of the schedule; the
-# last one (cells of 65 km) is where points scan their lists.
+# last one (cells of 65 km) is where points scan their lists.  Coarse
+# levels are cheap (code-generated pair rows); layers far larger than
+# administrative boundaries would add intermediate levels.
 ROOT_HALF_SIZE = float(2 ** 25)
-DEFAULT_SCHEDULE = (4, 6, 8, 9)
+DEFAULT_SCHEDULE = (5, 9)
 _SLACK = 1e-9
 
 
+def root_candidates(edges: DataFrame, name: str, group_col: str | None) -> DataFrame:
+    """All edges of each group as one candidate list: the quadtree's root."""
+    g = "__nn_group"
+    edges = edges.withColumn(g, F.col(group_col) if group_col else F.lit(0))
+    edge_struct = F.struct(F.col(name).alias("name"), "x1", "y1", "x2", "y2")
+    return edges.groupBy(g).agg(F.collect_list(edge_struct).alias("cands"))
+
+
 def nearest_edges(points: DataFrame, edges: DataFrame, x: str, y: str,
                   name: str, need: Column, group_col: str | None = None,
                   out: str = "best", schedule: tuple[int, ...] = DEFAULT_SCHEDULE,
-                  checkpoint: bool = True) -> DataFrame:
+                  checkpoint: bool = False, root: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the nearest edge of each point that ``need``s one.
 
     Exact, with no distance cap.  ``edges`` has ``name``, x1, y1, x2, y2
@@ -201,12 +224,9 @@ def nearest_edges(points: DataFrame, edges: DataFrame, x: str, y: str,
     pts = (points.withColumn("__ci", F.when(wanted, F.floor(F.col(x) / size_f)).cast("long"))
                  .withColumn("__cj", F.when(wanted, F.floor(F.col(y) / size_f)).cast("long")))
     occupied = pts.where(F.col("__ci").isNotNull()).select(
-        g, F.col("__ci").alias("ci"), F.col("__cj").alias("cj")).distinct()
-    if checkpoint:
-        occupied = occupied.checkpoint(eager=True)
+        g, F.col("__ci").alias("ci"), F.col("__cj").alias("cj")).distinct().persist()
 
-    edge_struct = F.struct(F.col(name).alias("name"), "x1", "y1", "x2", "y2")
-    current = edges.groupBy(g).agg(F.collect_list(edge_struct).alias("cands"))
+    current = root if root is not None else root_candidates(edges, name, g)
     previous = None
     for level in schedule:
         shift = finest - level
@@ -225,22 +245,17 @@ def nearest_edges(points: DataFrame, edges: DataFrame, x: str, y: str,
         previous = level
         cx = (F.col("i") + 0.5) * size
         cy = (F.col("j") + 0.5) * size
-        with_d = F.transform("cands", lambda e: F.struct(
-            e["name"].alias("name"), e.x1.alias("x1"), e.y1.alias("y1"),
-            e.x2.alias("x2"), e.y2.alias("y2"), segment_distance(e, cx, cy).alias("d")))
-        staged = joined.select(g, "i", "j", with_d.alias("ds"))
-        # The minimum is bound to a lambda variable of aggregate's finish
-        # step; written as a plain column, the optimizer would inline it into
-        # the filter and evaluate it once per element.
-        kept = F.aggregate(
-            "ds", F.lit(float("inf")), lambda acc, e: F.least(acc, e.d),
-            lambda dmin: F.transform(
-                F.filter("ds", lambda e: e.d <= (dmin + 2 * half_diag) * (1 + _SLACK) + 1e-6),
-                lambda e: F.struct(e["name"].alias("name"), e.x1.alias("x1"), e.y1.alias("y1"),
-                                   e.x2.alias("x2"), e.y2.alias("y2"))))
-        current = staged.select(g, "i", "j", kept.alias("cands"))
-    if checkpoint:
-        current = current.checkpoint(eager=True)
+        # One row per (cell, candidate edge): the distance is a plain,
+        # code-generated expression; one grouped aggregate per level then
+        # keeps the edges within d + 2h of the cell centre.
+        pairs = joined.select(g, "i", "j", F.explode("cands").alias("e"))
+        pairs = pairs.withColumn("d", segment_distance(F.col("e"), cx, cy))
+        grouped = pairs.groupBy(g, "i", "j").agg(
+            F.min("d").alias("dmin"), F.collect_list(F.struct("e", "d")).alias("ds"))
+        limit = (F.col("dmin") + 2 * half_diag) * (1 + _SLACK) + 1e-6
+        kept = F.transform(F.filter("ds", lambda x: x.d <= limit), lambda x: x.e)
+        current = grouped.select(g, "i", "j", kept.alias("cands"))
+    current = current.checkpoint(eager=True) if checkpoint else current.persist()
 
     cell_table = (current.withColumnRenamed("i", "__ci").withColumnRenamed("j", "__cj"))
     cell_table, _ = maybe_broadcast(cell_table, F.size("cands"))
