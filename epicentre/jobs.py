@@ -494,8 +494,8 @@ def full_refresh_star(spark: SparkSession, tables_dir: str) -> DataFrame:
     star_dir = fresh_work_dir(spark, "star")
     landed = landed_rows(spark, tables_dir)
     earlier = landed.where(F.col("event_time") < F.lit("2026-02-01").cast("timestamp_ntz"))
-    star.build_star(spark, earlier, star_dir)
-    star.build_star(spark, landed, star_dir, mode="overwrite")
+    star.build_star(spark, earlier, star_dir, skip_downstream=False)
+    star.build_star(spark, landed, star_dir, mode="overwrite", skip_downstream=False)
     return spark.read.parquet(star.table_dir(star_dir, star.FACT))
 
 
@@ -505,7 +505,7 @@ def incremental_star_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     star_dir = fresh_work_dir(spark, "star")
     landed = landed_rows(spark, tables_dir)
     earlier = landed.where(F.col("event_time") < F.lit("2026-02-01").cast("timestamp_ntz"))
-    star.build_star(spark, earlier, star_dir)
+    star.build_star(spark, earlier, star_dir, skip_downstream=False)
     return star.update_star(spark, landed, star_dir)
 
 

@@ -22,6 +22,7 @@ from epicentre.operators.geometry import (
     BandIndex, band_index, canonical_edges, containing_parts, edges_of, nearest_edges,
     root_candidates,
 )
+from epicentre.session import keep
 from epicentre.sources.layers import country_layer, region_layer
 
 # Band heights of the containment indexes: one degree, and 2^17 m (about
@@ -126,12 +127,13 @@ def _pick(hits: Column, payload: str, best: Column) -> Column:
 
 
 def nearest_country(points: DataFrame, index: GeoIndex, mx: str, my: str, need: Column,
-                    out: str = "country_nearest", out_d: str = "country_nearest_m") -> DataFrame:
+                    out: str = "country_nearest", out_d: str = "country_nearest_m",
+                    held: list | None = None) -> DataFrame:
     """Add the nearest country by projected planar distance (0 inside)."""
     df = containing_parts(points, index.countries_m, mx, my, "__hits")
     df = df.withColumn("__hits", F.when(need, F.col("__hits")).otherwise(F.array()))
     df = nearest_edges(df, index.country_edges_m, mx, my, "country", need, out="__best",
-                       root=index.country_root)
+                       root=index.country_root, held=held)
     pick = _pick(F.col("__hits"), "country", F.col("__best"))
     return (df.withColumn("__pick", F.when(need, pick))
               .withColumn(out, F.col("__pick.name"))
@@ -141,7 +143,7 @@ def nearest_country(points: DataFrame, index: GeoIndex, mx: str, my: str, need:
 
 def nearest_region(points: DataFrame, index: GeoIndex, mx: str, my: str, country: str,
                    need: Column, out: str = "region_nearest",
-                   out_d: str = "region_nearest_m") -> DataFrame:
+                   out_d: str = "region_nearest_m", held: list | None = None) -> DataFrame:
     """Add the nearest region of the point's own country (named or not).
 
     Equal distances go to the smallest name, unnamed last; a winning 'nan'
@@ -151,7 +153,7 @@ def nearest_region(points: DataFrame, index: GeoIndex, mx: str, my: str, country
     df = containing_parts(df, index.regions_m, mx, my, "__hits")
     df = df.withColumn("__hits", F.when(need, F.col("__hits")).otherwise(F.array()))
     df = nearest_edges(df, index.region_edges_m, mx, my, "region", need,
-                       group_col="__grp", out="__best", root=index.region_root)
+                       group_col="__grp", out="__best", root=index.region_root, held=held)
     pick = _pick(F.col("__hits"), "region", F.col("__best"))
     name = F.col("__pick.name")
     return (df.withColumn("__pick", F.when(need, pick))
@@ -161,23 +163,27 @@ def nearest_region(points: DataFrame, index: GeoIndex, mx: str, my: str, country
 
 
 def geocode_detail(points: DataFrame, index: GeoIndex, lon: str = "longitude",
-                   lat: str = "latitude", checkpoint: bool = False) -> DataFrame:
+                   lat: str = "latitude", checkpoint: bool = False,
+                   held: list | None = None) -> DataFrame:
     """All geocoding columns added to the event rows.
 
     Adds country_exact, country_nearest, country_nearest_m, country,
     country_source, region_exact, region_exact_country, region_nearest,
     region_nearest_m, region and region_source.  The rows are persisted
-    after the country stage, since the region search reads them twice.
+    after the country stage, since the region search reads them twice;
+    persisted frames are recorded in ``held`` so the caller can release
+    them once it has materialised its result.
     """
     df = exact_country(points, index, lon, lat)
     df = with_mollweide(df, lon, lat, "__mx", "__my")
-    df = nearest_country(df, index, "__mx", "__my", F.col("country_exact").isNull())
+    df = nearest_country(df, index, "__mx", "__my", F.col("country_exact").isNull(), held=held)
     df = (df.withColumn("country", F.coalesce("country_exact", "country_nearest"))
             .withColumn("country_source", F.when(F.col("country_exact").isNotNull(), SOURCE_EXACT)
                         .when(F.col("country_nearest").isNotNull(), SOURCE_NEAREST)))
     df = exact_region(df, index, lon, lat)
-    df = df.checkpoint(eager=True) if checkpoint else df.persist()
-    df = nearest_region(df, index, "__mx", "__my", "country", F.col("region_exact").isNull())
+    df = df.checkpoint(eager=True) if checkpoint else keep(df, held)
+    df = nearest_region(df, index, "__mx", "__my", "country", F.col("region_exact").isNull(),
+                        held=held)
     df = (df.withColumn("region", F.coalesce("region_exact", "region_nearest"))
             .withColumn("region_source", F.when(F.col("region_exact").isNotNull(), SOURCE_EXACT)
                         .when(F.col("region_nearest").isNotNull(), SOURCE_NEAREST)
@@ -186,8 +192,9 @@ def geocode_detail(points: DataFrame, index: GeoIndex, lon: str = "longitude",
 
 
 def reverse_geocode(points: DataFrame, index: GeoIndex, lon: str = "longitude",
-                    lat: str = "latitude", checkpoint: bool = False) -> DataFrame:
+                    lat: str = "latitude", checkpoint: bool = False,
+                    held: list | None = None) -> DataFrame:
     """The event rows with ``country`` and ``region`` set (replacing any)."""
     base = points.drop("country", "region")
-    detail = geocode_detail(base, index, lon, lat, checkpoint)
+    detail = geocode_detail(base, index, lon, lat, checkpoint, held)
     return detail.select(*base.columns, "country", "region")

@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epicentre.operators.sizing import maybe_broadcast
+from epicentre.session import keep
 
 def edges_of(shapes: DataFrame, keep: list[str], geometry: str = "geometry") -> DataFrame:
     """One row per polygon edge: ``keep`` columns, part, ring, x1, y1, x2, y2."""
@@ -205,7 +206,8 @@ def root_candidates(edges: DataFrame, name: str, group_col: str | None) -> DataF
 def nearest_edges(points: DataFrame, edges: DataFrame, x: str, y: str,
                   name: str, need: Column, group_col: str | None = None,
                   out: str = "best", schedule: tuple[int, ...] = DEFAULT_SCHEDULE,
-                  checkpoint: bool = False, root: DataFrame | None = None) -> DataFrame:
+                  checkpoint: bool = False, root: DataFrame | None = None,
+                  held: list | None = None) -> DataFrame:
     """Add ``out``: the nearest edge of each point that ``need``s one.
 
     Exact, with no distance cap.  ``edges`` has ``name``, x1, y1, x2, y2
@@ -224,7 +226,8 @@ def nearest_edges(points: DataFrame, edges: DataFrame, x: str, y: str,
     pts = (points.withColumn("__ci", F.when(wanted, F.floor(F.col(x) / size_f)).cast("long"))
                  .withColumn("__cj", F.when(wanted, F.floor(F.col(y) / size_f)).cast("long")))
     occupied = pts.where(F.col("__ci").isNotNull()).select(
-        g, F.col("__ci").alias("ci"), F.col("__cj").alias("cj")).distinct().persist()
+        g, F.col("__ci").alias("ci"), F.col("__cj").alias("cj")).distinct()
+    occupied = keep(occupied, held)
 
     current = root if root is not None else root_candidates(edges, name, g)
     previous = None
@@ -255,7 +258,7 @@ def nearest_edges(points: DataFrame, edges: DataFrame, x: str, y: str,
         limit = (F.col("dmin") + 2 * half_diag) * (1 + _SLACK) + 1e-6
         kept = F.transform(F.filter("ds", lambda x: x.d <= limit), lambda x: x.e)
         current = grouped.select(g, "i", "j", kept.alias("cands"))
-    current = current.checkpoint(eager=True) if checkpoint else current.persist()
+    current = current.checkpoint(eager=True) if checkpoint else keep(current, held)
 
     cell_table = (current.withColumnRenamed("i", "__ci").withColumnRenamed("j", "__cj"))
     cell_table, _ = maybe_broadcast(cell_table, F.size("cands"))

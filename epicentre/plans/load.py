@@ -26,22 +26,35 @@ from epicentre.schema import LANDED_COLUMNS, RECORD_COLUMNS
 from epicentre.sources.feed import flatten_features, time_window
 from epicentre.sources.landed import LandedTable
 from epicentre.sources.log import run_batch, run_day, run_days_between, valid_messages
+from epicentre.session import release
 from epicentre.sources.tables import path_exists
 
 DEFAULT_SCHEMA_ID = 41
 
 
-def to_landed(records: DataFrame, geo: GeoIndex, extra: list[str] | None = None) -> DataFrame:
+def to_landed(records: DataFrame, geo: GeoIndex, extra: list[str] | None = None,
+              held: list | None = None) -> DataFrame:
     """The 34 landed columns from 28-field records (times converted, geocoded)."""
     extra = extra or []
-    df = with_event_times(records.select(*RECORD_COLUMNS, *extra))
-    df = reverse_geocode(df, geo)
+    # Cut the lineage before geocoding: the geocoding steps run several
+    # actions, and each would otherwise re-plan the whole upstream selection.
+    df = with_event_times(records.select(*RECORD_COLUMNS, *extra)).checkpoint(eager=True)
+    df = reverse_geocode(df, geo, held=held)
     return df.select(*LANDED_COLUMNS, *extra)
 
 
-def append_new(spark: SparkSession, rows: DataFrame, landed: LandedTable) -> DataFrame:
-    """Materialise ``rows``, append them to the landed table, return them."""
-    fresh = rows.checkpoint(eager=True)
+def landed_rows_of(records: DataFrame, geo: GeoIndex, extra: list[str] | None = None) -> DataFrame:
+    """``to_landed``, materialised (checkpoint) with its intermediates released."""
+    held: list = []
+    rows = to_landed(records, geo, extra, held).checkpoint(eager=True)
+    release(held)
+    return rows
+
+
+def append_new(spark: SparkSession, records: DataFrame, geo: GeoIndex,
+               landed: LandedTable) -> DataFrame:
+    """Build landed rows of ``records``, materialise, append and return them."""
+    fresh = landed_rows_of(records, geo)
     landed.append(fresh)
     return fresh
 
@@ -65,7 +78,7 @@ def load_log_batch(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo:
     batch = run_batch(log, day)
     first = log_batch_candidates(batch, schemas, ["partition", "offset"])
     fresh = new_rows(first, landed.ids(spark), "event_id")
-    return append_new(spark, to_landed(fresh, geo), landed)
+    return append_new(spark, fresh, geo, landed)
 
 
 def insert_if_absent(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo: GeoIndex,
@@ -80,7 +93,7 @@ def insert_if_absent(spark: SparkSession, log: DataFrame, schemas: DataFrame, ge
                           "event_id", ["partition", "offset"])
     candidates = accepted_rows(first)
     fresh = new_rows(candidates, landed.ids(spark), "event_id")
-    append_new(spark, to_landed(fresh, geo), landed)
+    append_new(spark, fresh, geo, landed)
     return landed.read(spark)
 
 
@@ -101,7 +114,7 @@ def backfill(spark: SparkSession, features: DataFrame, geo: GeoIndex, landed: La
         accepted_rows(flat).select("feed_day", "fetched_at", *RECORD_COLUMNS),
         "event_id", ["feed_day", "fetched_at", "updated_time"])
     fresh = new_rows(candidates, landed.ids(spark), "event_id")
-    return append_new(spark, to_landed(fresh, geo), landed)
+    return append_new(spark, fresh, geo, landed)
 
 
 def day_range_ms(first_day: str, last_day: str) -> tuple[int, int]:
@@ -143,8 +156,7 @@ def catch_up(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo: GeoIn
     pending = log.where(run_days_between(first_day, today))
     first = log_batch_candidates(pending, schemas, ["run_day", "partition", "offset"])
     fresh = new_rows(first, landed.ids(spark), "event_id")
-    rows = to_landed(fresh, geo, extra=["run_day"])
-    inserted = rows.checkpoint(eager=True)
+    inserted = landed_rows_of(fresh, geo, extra=["run_day"])
     landed.append(inserted.drop("run_day"))
     runs = pending.select(rd.alias("run_day")).distinct()
     runs.write.mode("append").parquet(progress_dir)

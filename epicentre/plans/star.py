@@ -225,12 +225,13 @@ def read_star(spark: SparkSession, star_dir: str, names: list[str] | None = None
 
 
 def build_star(spark: SparkSession, landed: DataFrame, star_dir: str,
-               mode: str = "errorifexists") -> DataFrame:
+               mode: str = "errorifexists", skip_downstream: bool = True) -> DataFrame:
     """Write all six tables in order, testing each; returns the test results.
 
-    A model is skipped (its tests reported 'skipped') when a test failed on a
-    table it reads.  ``mode='overwrite'`` replaces earlier contents (a full
-    refresh).
+    With ``skip_downstream`` a model is skipped (its tests reported
+    'skipped') when a test failed on a table it reads; without it every
+    table is written and all tests still run.  ``mode='overwrite'`` replaces
+    earlier contents (a full refresh).
     """
     results: list[tuple] = []
     failed: set[str] = set()
@@ -238,7 +239,7 @@ def build_star(spark: SparkSession, landed: DataFrame, star_dir: str,
     written: dict[str, DataFrame] = {}
     models = build_models(landed)
     for name in BUILD_ORDER:
-        if any(up in failed or up in skipped for up in UPSTREAM[name]):
+        if skip_downstream and any(up in failed or up in skipped for up in UPSTREAM[name]):
             skipped.add(name)
             results += [(t.model, t.test, t.column, None, "skipped")
                         for t in STAR_TESTS if t.model == name]

@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall times and adaptive execution, which
@@ -83,3 +84,22 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+
+def keep(df, held: list | None):
+    """Persist ``df`` for reuse and record it in ``held`` for later release.
+
+    Callers that materialise their result pass a list and ``release`` it
+    afterwards, so no cached plan outlives the job that needed it.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if held is not None:
+        held.append(df)
+    return df
+
+
+def release(held: list) -> None:
+    """Unpersist every frame recorded by ``keep``."""
+    while held:
+        held.pop().unpersist()

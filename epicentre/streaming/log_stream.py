@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from epicentre.operators.dedupe import first_per_key, new_rows
 from epicentre.operators.geocode import GeoIndex
 from epicentre.operators.quality import accepted_rows
-from epicentre.plans.load import to_landed
+from epicentre.plans.load import landed_rows_of
 from epicentre.schema import LOG_SCHEMA, RECORD_COLUMNS
 from epicentre.sources.landed import LandedTable
 from epicentre.sources.log import decode_log
@@ -38,8 +38,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, schemas: DataFrame, geo
     records = accepted_rows(valid.select("timestamp", "partition", "offset", *RECORD_COLUMNS))
     first = first_per_key(records, "event_id", ["timestamp", "partition", "offset"])
     fresh = new_rows(first, landed.ids(spark), "event_id")
-    rows = to_landed(fresh, geo).checkpoint(eager=True)
-    landed.append(rows)
+    landed.append(landed_rows_of(fresh, geo))
 
 
 def start_log_stream(spark: SparkSession, log_path: str, schemas: DataFrame, geo: GeoIndex,

@@ -56,3 +56,11 @@ def odd() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="epicentre-test-")
+
+
+@pytest.fixture(autouse=True)
+def _release_cached_frames(request):
+    """Drop frames that lazily returned query results left cached."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
