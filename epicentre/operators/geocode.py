@@ -22,7 +22,7 @@ from epicentre.operators.geometry import (
     BandIndex, band_index, canonical_edges, containing_parts, edges_of, nearest_edges,
     root_candidates,
 )
-from epicentre.session import keep
+from epicentre.session import cut_lineage, keep
 from epicentre.sources.layers import country_layer, region_layer
 
 # Band heights of the containment indexes: one degree, and 2^17 m (about
@@ -94,8 +94,8 @@ def build_index(admin0: DataFrame, admin1: DataFrame, materialize: bool = True)
         index.regions = index.regions.materialized()
         index.countries_m = index.countries_m.materialized()
         index.regions_m = index.regions_m.materialized()
-        index.country_root = index.country_root.checkpoint(eager=True)
-        index.region_root = index.region_root.checkpoint(eager=True)
+        index.country_root = cut_lineage(index.country_root)
+        index.region_root = cut_lineage(index.region_root)
     return index
 
 
@@ -181,7 +181,7 @@ def geocode_detail(points: DataFrame, index: GeoIndex, lon: str = "longitude",
             .withColumn("country_source", F.when(F.col("country_exact").isNotNull(), SOURCE_EXACT)
                         .when(F.col("country_nearest").isNotNull(), SOURCE_NEAREST)))
     df = exact_region(df, index, lon, lat)
-    df = df.checkpoint(eager=True) if checkpoint else keep(df, held)
+    df = cut_lineage(df) if checkpoint else keep(df, held)
     df = nearest_region(df, index, "__mx", "__my", "country", F.col("region_exact").isNull(),
                         held=held)
     df = (df.withColumn("region", F.coalesce("region_exact", "region_nearest"))

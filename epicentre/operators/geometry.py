@@ -33,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epicentre.operators.sizing import maybe_broadcast
-from epicentre.session import keep
+from epicentre.session import cut_lineage, keep
 
 def edges_of(shapes: DataFrame, keep: list[str], geometry: str = "geometry") -> DataFrame:
     """One row per polygon edge: ``keep`` columns, part, ring, x1, y1, x2, y2."""
@@ -126,7 +126,7 @@ class BandIndex:
 
     def materialized(self) -> "BandIndex":
         """Checkpoint the index and measure it once for all later lookups."""
-        table = self.table.checkpoint(eager=True)
+        table = cut_lineage(self.table)
         table, fits = maybe_broadcast(table, _band_entries())
         return BandIndex(table, self.group_cols, self.band, fits)
 
@@ -258,7 +258,7 @@ def nearest_edges(points: DataFrame, edges: DataFrame, x: str, y: str,
         limit = (F.col("dmin") + 2 * half_diag) * (1 + _SLACK) + 1e-6
         kept = F.transform(F.filter("ds", lambda x: x.d <= limit), lambda x: x.e)
         current = grouped.select(g, "i", "j", kept.alias("cands"))
-    current = current.checkpoint(eager=True) if checkpoint else keep(current, held)
+    current = cut_lineage(current) if checkpoint else keep(current, held)
 
     cell_table = (current.withColumnRenamed("i", "__ci").withColumnRenamed("j", "__cj"))
     cell_table, _ = maybe_broadcast(cell_table, F.size("cands"))

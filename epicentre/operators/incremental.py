@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epicentre.operators.dedupe import new_rows
+from epicentre.session import cut_lineage
 
 
 def insert_if_absent(spark: SparkSession, candidates: DataFrame, target: str, key: str,
@@ -24,7 +25,7 @@ def insert_if_absent(spark: SparkSession, candidates: DataFrame, target: str, ke
     """
     if existing is None:
         existing = spark.read.parquet(target)
-    fresh = new_rows(candidates, existing.select(key), key).checkpoint(eager=True)
+    fresh = cut_lineage(new_rows(candidates, existing.select(key), key))
     fresh.write.mode("append").parquet(target)
     return fresh
 

@@ -26,7 +26,7 @@ from epicentre.schema import LANDED_COLUMNS, RECORD_COLUMNS
 from epicentre.sources.feed import flatten_features, time_window
 from epicentre.sources.landed import LandedTable
 from epicentre.sources.log import run_batch, run_day, run_days_between, valid_messages
-from epicentre.session import release
+from epicentre.session import cut_lineage, release
 from epicentre.sources.tables import path_exists
 
 DEFAULT_SCHEMA_ID = 41
@@ -38,7 +38,7 @@ def to_landed(records: DataFrame, geo: GeoIndex, extra: list[str] | None = None,
     extra = extra or []
     # Cut the lineage before geocoding: the geocoding steps run several
     # actions, and each would otherwise re-plan the whole upstream selection.
-    df = with_event_times(records.select(*RECORD_COLUMNS, *extra)).checkpoint(eager=True)
+    df = cut_lineage(with_event_times(records.select(*RECORD_COLUMNS, *extra)))
     df = reverse_geocode(df, geo, held=held)
     return df.select(*LANDED_COLUMNS, *extra)
 
@@ -46,7 +46,7 @@ def to_landed(records: DataFrame, geo: GeoIndex, extra: list[str] | None = None,
 def landed_rows_of(records: DataFrame, geo: GeoIndex, extra: list[str] | None = None) -> DataFrame:
     """``to_landed``, materialised (checkpoint) with its intermediates released."""
     held: list = []
-    rows = to_landed(records, geo, extra, held).checkpoint(eager=True)
+    rows = cut_lineage(to_landed(records, geo, extra, held))
     release(held)
     return rows
 
@@ -198,7 +198,7 @@ def publish_window(spark: SparkSession, features: DataFrame, schemas: DataFrame,
                       .withColumn("offset", F.coalesce("__next", F.lit(0)) + F.row_number().over(order) - 1)
                       .select("event_id", "key", "schema_id", "value",
                               F.col("partition").cast("int").alias("partition"), "offset"))
-    messages = messages.checkpoint(eager=True)
+    messages = cut_lineage(messages)
     (messages.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset",
                      F.current_timestamp().alias("timestamp"),
                      F.lit(0).alias("timestampType"))

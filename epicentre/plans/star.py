@@ -27,6 +27,7 @@ from epicentre.operators.sizing import maybe_broadcast
 from epicentre.schema import (
     ACCEPTED_STATUS, ACCEPTED_TSUNAMI, FACT_FIELDS, STAGING_RENAMES, STAR_CONTRACTS, STAR_KEYS,
 )
+from epicentre.session import cut_lineage
 
 STAGING = "staging_table"
 DATE_DIM = "date_dim"
@@ -286,7 +287,8 @@ def update_star(spark: SparkSession, landed: DataFrame, star_dir: str) -> DataFr
         cand = candidates[name]
         require_contract(cand, STAR_CONTRACTS[name], name)
         keys = current.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull())
-        fresh = cand.join(keys, cand[key] == keys["__k"], "left_anti").checkpoint(eager=True)
+        fresh = cand.join(keys, cand[key] == keys["__k"], "left_anti")
+        fresh = cut_lineage(fresh)
         added = fresh.count()
         if added:
             fresh.write.mode("append").parquet(path)

@@ -103,3 +103,16 @@ def release(held: list) -> None:
     """Unpersist every frame recorded by ``keep``."""
     while held:
         held.pop().unpersist()
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it once.
+
+    An eager checkpoint of an uncached frame evaluates it twice (once to
+    count, once to write the files); persisting first makes the second pass
+    read the cached blocks.  The cache is dropped once the files exist.
+    """
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out

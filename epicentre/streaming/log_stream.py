@@ -25,12 +25,13 @@ from epicentre.plans.load import landed_rows_of
 from epicentre.schema import LOG_SCHEMA, RECORD_COLUMNS
 from epicentre.sources.landed import LandedTable
 from epicentre.sources.log import decode_log
+from epicentre.session import cut_lineage
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, schemas: DataFrame, geo: GeoIndex,
                   landed: LandedTable, quarantine_dir: str) -> None:
     """Load one micro-batch of log messages."""
-    decoded = decode_log(batch, schemas).checkpoint(eager=True)
+    decoded = cut_lineage(decode_log(batch, schemas))
     bad = decoded.where(F.col("reason").isNotNull())
     bad.select("topic", "partition", "offset", "timestamp", "key", "schema_id", "reason") \
        .write.mode("append").parquet(quarantine_dir)
