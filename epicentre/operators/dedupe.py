@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epicentre.operators.sizing import maybe_broadcast
+
 
 def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Keep, per ``key``, the row with the smallest ``order`` tuple.
@@ -29,7 +31,16 @@ def first_per_key(df: DataFrame, key: str, order: list[str]) -> DataFrame:
 def new_rows(candidates: DataFrame, existing_keys: DataFrame, key: str) -> DataFrame:
     """Candidates whose key is absent from ``existing_keys`` (left anti join).
 
-    A null key never matches, so such candidates always pass.
+    A null key never matches, so such candidates always pass.  A load batch
+    is usually far smaller than the stored table: when the batch's distinct
+    keys measure small enough, they are broadcast and the stored keys are
+    semi-joined against them inside each scan task, so the stored key column
+    is never shuffled; only the few matching keys meet the batch.  Otherwise
+    both sides shuffle on the key.
     """
     keys = existing_keys.select(F.col(key).alias("__k"))
+    batch_keys = candidates.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
+    small, fits = maybe_broadcast(batch_keys)
+    if fits:
+        keys = keys.join(small, "__k", "left_semi")
     return candidates.join(keys, F.col(key) == F.col("__k"), "left_anti")
