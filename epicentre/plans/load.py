@@ -30,6 +30,8 @@ from epicentre.session import cut_lineage, release
 from epicentre.sources.tables import path_exists
 
 DEFAULT_SCHEMA_ID = 41
+# Sub-buckets per log partition when numbering published offsets.
+OFFSET_SALT_BUCKETS = 64
 
 
 def to_landed(records: DataFrame, geo: GeoIndex, extra: list[str] | None = None,
@@ -174,7 +176,8 @@ def publish_window(spark: SparkSession, features: DataFrame, schemas: DataFrame,
     Records failing the load constraints are not published; records equal
     in all 28 fields are published once.  The partition is
     ``pmod(hash(key), partitions)``; offsets continue each partition's
-    existing offsets without gaps.  A manifest for the run is written with
+    existing offsets without gaps, numbered in salted sub-buckets so that a
+    hot key does not put a whole partition's numbering in one task.  A manifest for the run is written with
     first and last offset per partition, an idle partition getting an empty
     range (start = next offset, end = start - 1).  Returns the published
     messages.
@@ -193,9 +196,24 @@ def publish_window(spark: SparkSession, features: DataFrame, schemas: DataFrame,
             (F.max("offset") + 1).alias("__next"))
     else:
         base = spark.createDataFrame([], "partition int, __next bigint")
-    order = Window.partitionBy("partition").orderBy("event_time", "event_id", "value")
-    messages = (framed.join(F.broadcast(base), "partition", "left")
-                      .withColumn("offset", F.coalesce("__next", F.lit(0)) + F.row_number().over(order) - 1)
+    # Offsets must run without gaps per log partition, and one hot key sends
+    # all its messages to one partition.  Rows are therefore numbered inside
+    # salted sub-buckets (many tasks per partition), and each sub-bucket gets
+    # a base offset from a small table of bucket sizes.
+    salted = cut_lineage(framed.withColumn(
+        "__salt", F.pmod(F.xxhash64("event_id", "value"), F.lit(OFFSET_SALT_BUCKETS))))
+    sizes = salted.groupBy("partition", "__salt").agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy("partition").orderBy("__salt").rowsBetween(
+        Window.unboundedPreceding, -1)
+    bucket_base = (sizes.join(F.broadcast(base), "partition", "left")
+                        .select("partition", "__salt",
+                                (F.coalesce("__next", F.lit(0))
+                                 + F.coalesce(F.sum("__n").over(earlier), F.lit(0))).alias("__base")))
+    # One row per (partition, sub-bucket): bounded by configuration.
+    bucket_base = F.broadcast(bucket_base)
+    order = Window.partitionBy("partition", "__salt").orderBy("event_time", "event_id", "value")
+    messages = (salted.join(bucket_base, ["partition", "__salt"])
+                      .withColumn("offset", F.col("__base") + F.row_number().over(order) - 1)
                       .select("event_id", "key", "schema_id", "value",
                               F.col("partition").cast("int").alias("partition"), "offset"))
     messages = cut_lineage(messages)
