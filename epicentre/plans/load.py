@@ -1,9 +1,10 @@
 """Loading events into the landed table, and publishing them to the log.
 
 All loads follow one pattern: select the candidate records, keep the first
-version of each event, remove events the landed table already holds (an anti
-join on the id column only), and only then convert times and geocode the
-remaining new events.  New rows are materialised (checkpointed to the shared
+version of each event, materialise those candidates once (the selection
+includes decoding and would otherwise run again for every later action),
+remove events the landed table already holds (an anti join on the id column
+only), and only then convert times and geocode the remaining new events.  New rows are materialised (checkpointed to the shared
 checkpoint folder) before they are appended, so the anti join is never
 evaluated again against a table that already holds them; a rerun therefore
 inserts nothing.
@@ -38,9 +39,7 @@ def to_landed(records: DataFrame, geo: GeoIndex, extra: list[str] | None = None,
               held: list | None = None) -> DataFrame:
     """The 34 landed columns from 28-field records (times converted, geocoded)."""
     extra = extra or []
-    # Cut the lineage before geocoding: the geocoding steps run several
-    # actions, and each would otherwise re-plan the whole upstream selection.
-    df = cut_lineage(with_event_times(records.select(*RECORD_COLUMNS, *extra)))
+    df = with_event_times(records.select(*RECORD_COLUMNS, *extra))
     df = reverse_geocode(df, geo, held=held)
     return df.select(*LANDED_COLUMNS, *extra)
 
@@ -78,7 +77,7 @@ def load_log_batch(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo:
     missing target is no error, and a rerun inserts nothing.
     """
     batch = run_batch(log, day)
-    first = log_batch_candidates(batch, schemas, ["partition", "offset"])
+    first = cut_lineage(log_batch_candidates(batch, schemas, ["partition", "offset"]))
     fresh = new_rows(first, landed.ids(spark), "event_id")
     return append_new(spark, fresh, geo, landed)
 
@@ -93,7 +92,7 @@ def insert_if_absent(spark: SparkSession, log: DataFrame, schemas: DataFrame, ge
     valid = valid_messages(log.where(run_days_between(first_day, last_day)), schemas)
     first = first_per_key(valid.select("partition", "offset", *RECORD_COLUMNS),
                           "event_id", ["partition", "offset"])
-    candidates = accepted_rows(first)
+    candidates = cut_lineage(accepted_rows(first))
     fresh = new_rows(candidates, landed.ids(spark), "event_id")
     append_new(spark, fresh, geo, landed)
     return landed.read(spark)
@@ -112,9 +111,9 @@ def backfill(spark: SparkSession, features: DataFrame, geo: GeoIndex, landed: La
     flat = flatten_features(time_window(features, start_ms, end_ms))
     if rejects_dir:
         rejected_rows(flat).write.mode("append").parquet(rejects_dir)
-    candidates = first_per_key(
+    candidates = cut_lineage(first_per_key(
         accepted_rows(flat).select("feed_day", "fetched_at", *RECORD_COLUMNS),
-        "event_id", ["feed_day", "fetched_at", "updated_time"])
+        "event_id", ["feed_day", "fetched_at", "updated_time"]))
     fresh = new_rows(candidates, landed.ids(spark), "event_id")
     return append_new(spark, fresh, geo, landed)
 
@@ -156,7 +155,7 @@ def catch_up(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo: GeoIn
     first_day = (datetime.date.fromisoformat(start) + datetime.timedelta(days=1)).isoformat() \
         if start else "0001-01-01"
     pending = log.where(run_days_between(first_day, today))
-    first = log_batch_candidates(pending, schemas, ["run_day", "partition", "offset"])
+    first = cut_lineage(log_batch_candidates(pending, schemas, ["run_day", "partition", "offset"]))
     fresh = new_rows(first, landed.ids(spark), "event_id")
     inserted = landed_rows_of(fresh, geo, extra=["run_day"])
     landed.append(inserted.drop("run_day"))
