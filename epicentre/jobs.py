@@ -147,6 +147,14 @@ def bad_frame_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log_src.quarantined_messages(message_log(spark, tables_dir), schemas(spark, tables_dir))
 
 
+def quarantine_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Undecodable log messages per producer run and reason, to watch producer health."""
+    decoded = log_src.decode_log(message_log(spark, tables_dir), schemas(spark, tables_dir), [])
+    return (decoded.where(F.col("reason").isNotNull())
+                   .groupBy(log_src.run_day("timestamp").alias("run_day"), "reason")
+                   .agg(F.count(F.lit(1)).alias("messages")))
+
+
 def event_time_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded messages with whole-second UTC times and calendar parts."""
     valid = avro_decode_log(spark, tables_dir)

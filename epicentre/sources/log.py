@@ -94,8 +94,8 @@ def decode_log(log: DataFrame, schemas: DataFrame,
     the first two checks.  Fields resolve by name against ``reader_fields``
     (default: the 28 event record fields).
     """
-    reader_fields = reader_fields or RECORD_FIELDS
-    passthrough = passthrough or MESSAGE_COLUMNS
+    reader_fields = RECORD_FIELDS if reader_fields is None else reader_fields
+    passthrough = MESSAGE_COLUMNS if passthrough is None else passthrough
     framed = with_frame(log, schemas)
     decoded = decode_framed(framed, "value", "schema_text", reader_fields,
                             passthrough + ["schema_id", "frame_error"])

@@ -63,3 +63,9 @@ def test_late_arrivals(spark, sf01):
     got = {r.run_day: [r.messages, r.late, r.max_delay_days]
            for r in jobs.late_arrivals_per_run(spark, sf01).collect()}
     assert got == dict(agg)
+
+
+def test_quarantine_by_reason_counts_every_bad_message(spark, sf01):
+    per_reason = jobs.quarantine_by_reason(spark, sf01).collect()
+    assert sum(r.messages for r in per_reason) == jobs.bad_frame_quarantine(spark, sf01).count()
+    assert {r.reason for r in per_reason} <= {"magic", "schema", "record"}
