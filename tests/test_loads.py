@@ -147,3 +147,8 @@ def test_create_landed_table_only_when_absent(spark, sf001, scratch):
     n = spark.read.parquet(original).count()
     assert not create_if_absent(spark, original)
     assert spark.read.parquet(original).count() == n
+
+
+def test_id_scan_of_a_missing_table_is_empty(spark, scratch):
+    from epicentre.sources.landed import read_ids
+    assert read_ids(spark, os.path.join(scratch, "no-table")).count() == 0
