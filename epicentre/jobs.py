@@ -286,6 +286,11 @@ def countries_needing_regions(spark: SparkSession, tables_dir: str) -> DataFrame
     return reports.countries_needing_regions(geocoded_landed(spark, tables_dir))
 
 
+def region_fallback_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country, the reach of nearest-region fallbacks over landed events."""
+    return reports.region_fallback_distances(geocoded_landed(spark, tables_dir))
+
+
 def reverse_geocode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Country and region of every landed event, with how each was found."""
     return geocoded_landed(spark, tables_dir).select(

@@ -138,3 +138,12 @@ def test_spatial_joins_plan_no_cartesian_product(spark, sf001):
     plan = jobs.reverse_geocode(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan
     assert "NestedLoopJoin" not in plan
+
+
+def test_region_fallback_distances(spark, sf001):
+    detail = jobs.geocoded_landed(spark, sf001).where("region_source = 'nearest'").collect()
+    got = {r.country: r for r in jobs.region_fallback_distances(spark, sf001).collect()}
+    assert sum(r.events for r in got.values()) == len(detail)
+    for country in {d.country for d in detail}:
+        ds = [d.region_nearest_m for d in detail if d.country == country]
+        assert math.isclose(got[country].max_m, max(ds)) and math.isclose(got[country].min_m, min(ds))
