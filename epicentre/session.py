@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark import StorageLevel
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall times and adaptive execution, which
 # coalesces small shuffles, splits skewed join partitions and propagates
@@ -65,17 +66,16 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python tasks on every executor.
 
-    Python tasks (Arrow batch functions) refer to the package's modules, so
-    it is zipped into the shared checkpoint folder once per application and
-    added with ``addPyFile``, as ``--py-files`` would.
+    Python tasks (Arrow batch functions) refer to the package's modules.  The
+    driver zips them into a temporary file of its own, and ``addPyFile``
+    distributes that file, as ``--py-files`` would, so this works with any
+    checkpoint storage.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import zipfile
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(checkpoint_root(spark), "pylib", f"epicentre-{uuid.uuid4().hex[:8]}.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
+    target = os.path.join(tempfile.mkdtemp(prefix="epicentre-pylib-"), "epicentre.zip")
     with zipfile.ZipFile(target, "w") as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
@@ -86,6 +86,16 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet to shared storage and read back.
+
+    Later plans read the columns they need from the files, whichever
+    executors are lost meanwhile.
+    """
+    path = fresh_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def keep(df, held: list | None):
     """Persist ``df`` for reuse and record it in ``held`` for later release.
