@@ -19,6 +19,8 @@ from epicentre.session import stored
 # Parcels per shard that ordinary groups are hashed into.
 PARCELS_PER_SHARD = 400
 MEASURES = ["bytes", "tokens", "rows"]
+# How much each measure counts in the dot product: even sizes matter most.
+IMPORTANCE = np.array([16.0, 1.0, 1.0])
 
 
 def pack(parcels: np.ndarray, shards: int) -> np.ndarray:
@@ -28,7 +30,7 @@ def pack(parcels: np.ndarray, shards: int) -> np.ndarray:
     left = np.full((shards, share.shape[1]), 1 / shards)
     result = np.zeros(len(parcels), np.int64)
     for n in np.argsort(-share.max(axis=1), kind="stable"):
-        result[n] = np.argmax(left @ share[n])
+        result[n] = np.argmax(left @ (IMPORTANCE * share[n]))
         left[result[n]] -= share[n]
     return result
 
