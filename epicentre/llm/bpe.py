@@ -15,9 +15,12 @@ from __future__ import annotations
 import hashlib
 import json
 import operator
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import Broadcast
@@ -31,6 +34,9 @@ from epicentre.session import ship_package
 # Words, and pieces of them, a worker remembers before it starts afresh.
 REMEMBERED = 500_000
 REMEMBERED_PIECES = 200_000
+# ASCII and the accented Latin letters, which have one form each.
+LATIN_END = 0x17F
+LATIN = regex.compile(r"[\x21-\x7E\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u012F\u0131-\u017E]+")
 
 
 class FragmentEncoder:
@@ -50,6 +56,7 @@ class FragmentEncoder:
         self.inner = BPE(model["vocab"], merges)
         self.special = regex.compile("|".join(regex.escape(t["content"]) for t in parts["added_tokens"])
                                      or r"(?!)")
+        self.id_type = "H" if self.whole.get_vocab_size() <= 1 << 16 else "I"
         self.names = {i: t for t, i in self.whole.get_vocab(with_added_tokens=True).items()}
         self.split = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         joined = set()
@@ -57,6 +64,11 @@ class FragmentEncoder:
             symbols = token.removesuffix(self.suffix)
             joined.update(map(operator.add, symbols, symbols[1:]))
         self.joined = joined
+        # How the vocabulary writes the bytes of Latin letters as symbols.
+        self.symbols = {}
+        for letter in filter(str.isalpha, map(chr, range(0x80, LATIN_END + 1))):
+            piece = self.whole.pre_tokenizer.pre_tokenize_str(letter)[0][0]
+            self.symbols.update(zip(letter.encode(), piece))
         self.pieces: dict[str, tuple[int, ...]] = {}
 
     def fragments(self, piece: str) -> list[str]:
@@ -85,27 +97,56 @@ class FragmentEncoder:
     def word_ids(self, word: bytes) -> list[int]:
         """Token ids of one word, a run of bytes without ASCII white space."""
         text = word.decode()
-        if self.special.search(text):
+        if not text.isalpha() and self.special.search(text):
             return self.whole.encode(text, add_special_tokens=False).ids
-        if text.isascii() and text.isprintable():
-            pieces = self.split.findall(text.lower())
+        if text.isprintable() and (text.isascii() or LATIN.fullmatch(text)):
+            # Nothing here composes, so lower-casing is all that normalising does.
+            pieces = [text.lower()] if text.isalpha() else self.split.findall(text.lower())
+            if not text.isascii():
+                pieces = [p if p.isascii() else p.encode().decode("latin-1").translate(self.symbols)
+                          for p in pieces]
         else:
             normal = self.whole.normalizer.normalize_str(text)
             pieces = [p for p, _ in self.whole.pre_tokenizer.pre_tokenize_str(normal)]
+        if len(pieces) == 1:
+            return self.piece_ids(pieces[0])
         return [i for piece in pieces for i in self.piece_ids(piece)]
 
 
-_ENCODERS: dict[int, tuple[FragmentEncoder, dict]] = {}
+class Remembered(dict):
+    """Values of words, computed when first asked for; cleared when too many."""
 
+    def __init__(self, value: Callable[[bytes], Any]):
+        super().__init__()
+        self.value = value
 
-def worker_encoder(spec: Broadcast, use: str) -> tuple[FragmentEncoder, dict[bytes, Any]]:
-    """This worker's encoder for a broadcast tokenizer file, with its memory for ``use``."""
-    key = hash((spec.value, use))
+    def __missing__(self, word: bytes) -> Any:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = value = self.value(word)
+        return value
+
+
+_ENCODERS: dict[int, FragmentEncoder] = {}
+_MEMORIES: dict[tuple[int, str], Remembered] = {}
+
+
+def worker_encoder(spec: Broadcast) -> FragmentEncoder:
+    """This worker's encoder for a broadcast tokenizer file."""
+    key = hash(spec.value)
     if key not in _ENCODERS:
-        _ENCODERS[key] = (FragmentEncoder(spec.value), {})
+        _ENCODERS[key] = FragmentEncoder(spec.value)
     return _ENCODERS[key]
 
 
+def worker_memory(spec: Broadcast, value: Callable[[FragmentEncoder, bytes], Any]) -> Remembered:
+    """What this worker remembers of ``value(encoder, word)``, kept between tasks."""
+    key = (hash(spec.value), value.__name__)
+    if key not in _MEMORIES:
+        _MEMORIES[key] = Remembered(partial(value, worker_encoder(spec)))
+    return _MEMORIES[key]
+
+
 def broadcast_tokenizer(df: DataFrame, path: str) -> Broadcast:
     """The tokenizer file at ``path``, read here and sent to every executor."""
     with open(path, encoding="utf-8") as file:
@@ -121,14 +162,15 @@ def text_digests(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     null text counts as empty, and an empty text has no tokens.  Ids may be
     null or repeat; each row is encoded on its own.
     """
-    return _over_words(docs, tokenizer_path, _digests, "digests",
+    return _over_words(docs, tokenizer_path, _digests, _written,
                        "n_tokens long, ids_sha256 string, decoded_sha256 string", id_col, text_col)
 
 
 def encoded(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
             text_col: str = "text") -> DataFrame:
     """One row per document: its id and ``token_ids`` (empty for a null text)."""
-    return _over_words(docs, tokenizer_path, _arrays, "ids", "token_ids array<int>", id_col, text_col)
+    return _over_words(docs, tokenizer_path, _arrays, packed_word, "token_ids array<int>",
+                       id_col, text_col)
 
 
 def decoded(tokens: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
@@ -141,7 +183,7 @@ def decoded(tokens: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     spec = broadcast_tokenizer(tokens, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = worker_encoder(spec, "names")[0].names
+        names = worker_encoder(spec).names
         for batch in batches:
             texts = [None if ids is None else " ".join([names[i] for i in ids])
                      for ids in batch.column(1).to_pylist()]
@@ -153,16 +195,15 @@ def decoded(tokens: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
                   .mapInArrow(run, f"id {kind}, text string").withColumnRenamed("id", id_col))
 
 
-def _over_words(docs, tokenizer_path, rows, use, columns, id_col, text_col) -> DataFrame:
-    """Apply ``rows(encoder, memory, texts)`` to every batch of documents."""
+def _over_words(docs, tokenizer_path, rows, value, columns, id_col, text_col) -> DataFrame:
+    """Apply ``rows(memory, texts)`` to every batch of documents."""
     ship_package(docs.sparkSession)
     spec = broadcast_tokenizer(docs, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, memory = worker_encoder(spec, use)
+        memory = worker_memory(spec, value)
         for batch in batches:
-            texts = (text.as_py() or b"" for text in batch.column(1))
-            found = rows(encoder, memory, texts)
+            found = rows(memory, (text.as_py() or b"" for text in batch.column(1)))
             yield pa.RecordBatch.from_arrays([batch.column(0), *found.columns],
                                              ["id", *found.schema.names])
 
@@ -171,27 +212,17 @@ def _over_words(docs, tokenizer_path, rows, use, columns, id_col, text_col) -> D
                 .mapInArrow(run, f"id {kind}, {columns}").withColumnRenamed("id", id_col))
 
 
-def remember(memory: dict, words: list[bytes], value) -> None:
-    """Fill ``memory`` with ``value(word)`` for every word that it lacks."""
-    if len(memory) >= REMEMBERED:
-        memory.clear()
-    for word in set(words).difference(memory):
-        memory[word] = value(word)
-
-
-def _digests(encoder: FragmentEncoder, memory: dict, texts: Iterator[bytes]) -> pa.RecordBatch:
+def _written(encoder: FragmentEncoder, word: bytes) -> tuple[bytes, bytes] | None:
+    """A word's ids in decimal and its tokens, both joined by blanks."""
+    ids = encoder.word_ids(word)
     names = encoder.names
+    return (" ".join(map(str, ids)).encode(), " ".join([names[i] for i in ids]).encode()) if ids else None
 
-    def value(word: bytes) -> tuple[bytes, bytes] | None:
-        ids = encoder.word_ids(word)
-        return (" ".join(map(str, ids)).encode(), " ".join([names[i] for i in ids]).encode()) \
-            if ids else None
 
+def _digests(memory: Remembered, texts: Iterator[bytes]) -> pa.RecordBatch:
     counts, ids_sha, text_sha = [], [], []
     for text in texts:
-        words = text.split()
-        remember(memory, words, value)
-        found = list(filter(None, map(memory.__getitem__, words)))
+        found = list(filter(None, map(memory.__getitem__, text.split())))
         ids = b" ".join([pair[0] for pair in found])
         counts.append(ids.count(b" ") + 1 if found else 0)
         ids_sha.append(hashlib.sha256(ids).hexdigest())
@@ -201,19 +232,14 @@ def _digests(encoder: FragmentEncoder, memory: dict, texts: Iterator[bytes]) ->
         ["n_tokens", "ids_sha256", "decoded_sha256"])
 
 
-def _arrays(encoder: FragmentEncoder, memory: dict, texts: Iterator[bytes]) -> pa.RecordBatch:
-    rows = [packed_ids(encoder, memory, text) for text in texts]
-    ends = [0]
-    for row in rows:
-        ends.append(ends[-1] + len(row) // 4)
-    values = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(rows))])
-    return pa.RecordBatch.from_arrays(
-        [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)], ["token_ids"])
+def packed_word(encoder: FragmentEncoder, word: bytes) -> bytes:
+    """A word's token ids as unsigned integers of ``encoder.id_type``."""
+    return array(encoder.id_type, encoder.word_ids(word)).tobytes()
 
 
-def packed_ids(encoder: FragmentEncoder, memory: dict, text: bytes) -> bytes:
-    """The token ids of a text as little-endian unsigned 32-bit integers."""
-    words = text.split()
-    remember(memory, words, lambda word: b"".join(
-        [i.to_bytes(4, "little") for i in encoder.word_ids(word)]))
-    return b"".join(map(memory.__getitem__, words))
+def _arrays(memory: Remembered, texts: Iterator[bytes]) -> pa.RecordBatch:
+    kind = memory.value.args[0].id_type
+    rows = [np.frombuffer(b"".join(map(memory.__getitem__, text.split())), kind) for text in texts]
+    ends = np.cumsum([0, *map(len, rows)]).astype(np.int32)
+    values = np.concatenate([*rows, np.zeros(0, kind)]).astype(np.int32)
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, values)], ["token_ids"])

@@ -3,7 +3,8 @@
 A data file holds one record per document: the payload length (8 bytes), a
 masked checksum of those 8 bytes, the payload, and a masked checksum of the
 payload (4 bytes each, all little-endian).  The payload is the document id
-(8 bytes) and the token ids (4 bytes each).  Beside it, an index file holds
+(8 bytes), the bytes that each token id takes (1 byte: 2 for vocabularies up
+to 65,536 entries, else 4) and the token ids.  Beside it, an index file holds
 the position of every record, so that a training job can read records in any
 order.  The checksum is CRC-32; masking it (a rotation and a constant) keeps
 records that themselves hold checksums safe.
@@ -21,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epicentre.llm.bpe import broadcast_tokenizer, packed_ids, worker_encoder
+from epicentre.llm.bpe import broadcast_tokenizer, packed_word, worker_encoder, worker_memory
 from epicentre.session import ship_package, stored
 
 MASK = 0xA282EAD8
@@ -67,10 +68,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     """
     ship_package(docs.sparkSession)
     spec = broadcast_tokenizer(docs, tokenizer_path)
-    end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, memory = worker_encoder(spec, "packed")
+        memory = worker_memory(spec, packed_word)
+        width = np.dtype(worker_encoder(spec).id_type).itemsize
+        end = end_id.to_bytes(width, "little")
         files, root = FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
         name = f"{root}/tokens-{TaskContext.get().taskAttemptId():08d}"
@@ -78,12 +80,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         with files.open_output_stream(f"{name}.rec") as out:
             for batch in batches:
                 for doc, text in zip(batch.column(0), batch.column(1)):
-                    ids = packed_ids(encoder, memory, text.as_py() or b"") + end
+                    ids = b"".join(map(memory.__getitem__, (text.as_py() or b"").split())) + end
                     doc = doc.as_py()
                     first = doc if first is None else first
-                    tokens += len(ids) // 4
+                    tokens += len(ids) // width
                     offsets.append(at)
-                    record = framed(doc.to_bytes(8, "little", signed=True) + ids)
+                    record = framed(doc.to_bytes(8, "little", signed=True) + bytes([width]) + ids)
                     at += len(record)
                     out.write(record)
         if offsets:
@@ -120,12 +122,18 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                   .mapInArrow(run, "doc_id long, start long, n_tokens long, token_ids binary"))
 
 
+def unpacked(payload: bytes) -> tuple[int, np.ndarray]:
+    """Document id and token ids of a record."""
+    return int.from_bytes(payload[:8], "little", signed=True), np.frombuffer(payload, f"<u{payload[8]}", offset=9)
+
+
 def _documents(stream, start: int, batch_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     columns = ["doc_id", "start", "n_tokens", "token_ids"]
     rows, held = [], 0
     while (payload := read_record(stream)) is not None:
-        count = len(payload) // 4 - 2
-        rows.append((int.from_bytes(payload[:8], "little", signed=True), start, count, payload[8:]))
+        doc, ids = unpacked(payload)
+        count = len(ids)
+        rows.append((doc, start, count, ids.astype("<u4").tobytes()))
         start, held = start + count, held + len(payload)
         if held >= batch_bytes:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], columns)
@@ -142,4 +150,4 @@ def read_token_record(folder: str, file: str, number: int) -> tuple[int, np.ndar
     with files.open_input_file(file) as data:
         data.seek(offset)
         payload = read_record(data)
-    return int.from_bytes(payload[:8], "little", signed=True), np.frombuffer(payload[8:], "<u4")
+    return unpacked(payload)

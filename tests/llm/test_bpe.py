@@ -13,7 +13,7 @@ from epicentre.llm import bpe, queries, token_files
 # Made-up texts: odd characters, marks, white space and lengths.
 TEXTS = [
     None, "", " \n\t ", "Plain words, it's 12 o'clock!", "a\x1fb \x85 c d", "<|endoftext|>x <|startoftext|>",
-    "é́a ÉCOLE Ünï ﬁ ½² İx ΑΣ ǅ", "日本語のテスト 👍🏽", "x" * 3000, "ab" * 500 + " zq9" * 500, "Plain words, it's 12 o'clock!",
+    "é́a ÉCOLE Ünï ﬁ ½² İx ΑΣ ǅ Ŀx ŉ ſt ĳ÷×ß \u00ad\u00aa ÿŸ", "日本語のテスト 👍🏽", "x" * 3000, "ab" * 500 + " zq9" * 500, "Plain words, it's 12 o'clock!",
 ]
 
 
@@ -69,7 +69,7 @@ def test_token_files_round_trip(spark, library, scratch):
     part = manifest.orderBy("first_id").first()
     doc, ids = token_files.read_token_record(scratch, part["file"], part["n_docs"] - 1)
     assert doc == part["first_id"] + part["n_docs"] - 1
-    assert zlib.crc32(ids.tobytes()) == zlib.crc32(rows[doc]["token_ids"])
+    assert zlib.crc32(ids.astype("<u4").tobytes()) == zlib.crc32(rows[doc]["token_ids"])
 
 
 def test_damaged_record_is_noticed(tmp_path):
