@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epicentre.llm import bpe, line_dedup, sharding, token_files
+from epicentre.llm import (bpe, decontaminate, language_id, line_dedup, quality, secret_scan, sharding,
+                           token_files)
+from epicentre.llm.samples import in_fold
 from epicentre.session import fresh_work_dir
 from epicentre.sources.tables import read_table
 
@@ -46,3 +48,44 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharding.sharded(read_table(spark, tables_dir, "documents"), shards=40).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of every document that lie in ten-word windows of the benchmark."""
+    found = decontaminate.report(read_table(spark, tables_dir, "documents"),
+                                 read_table(spark, tables_dir, "benchmark"), length=10)
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: counts of the known forms and the places of all."""
+    found = secret_scan.secrets(read_table(spark, tables_dir, "documents"))
+    counts = [F.size(F.filter("known", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(secret_scan.KINDS[:3])]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.written("known"), 256).alias("base_sha256"),
+                        secret_scan.written("spans").alias("spans"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id") -> quality.QualityModel:
+    """A quality model from the labels outside the held-out fifth of the ids."""
+    own = labels.where(~in_fold(doc_id, 5, 0)).select(doc_id, "quality")
+    return quality.trained(docs, docs.select(doc_id, "text").join(own, doc_id), "quality")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document; a fifth of the labels is held out for testing."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = quality_model(docs, read_table(spark, tables_dir, "labels"))
+    return quality.scored(docs, model).select(
+        "doc_id", in_fold("doc_id", 5, 0).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a third of the documents is held out for testing."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_id.trained(docs.where(~in_fold("doc_id", 3, 1)))
+    return language_id.predicted(docs, model).select(
+        "doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "lang_pred", "score")
