@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epicentre.llm import (bpe, decontaminate, language_id, line_dedup, quality, secret_scan, sharding,
-                           token_files)
+from epicentre.llm import (bpe, decontaminate, language_id, line_dedup, minhash_dedup, quality, secret_scan,
+                           sharding, token_files)
 from epicentre.llm.samples import in_fold
 from epicentre.session import fresh_work_dir
 from epicentre.sources.tables import read_table
@@ -89,3 +89,8 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.trained(docs.where(~in_fold("doc_id", 3, 1)))
     return language_id.predicted(docs, model).select(
         "doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their word pairs."""
+    return minhash_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)
