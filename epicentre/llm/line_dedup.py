@@ -90,16 +90,18 @@ def long_enough(key: bytes, min_chars: int) -> bool:
 
 
 def without_repeated_lines(docs: DataFrame, min_docs: int, min_chars: int = 1,
-                           keep_first: bool = False, id_col: str = "doc_id",
-                           text_col: str = "text") -> DataFrame:
+                           keep_first: bool = False, only_changed_text: bool = False,
+                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines found in at least ``min_docs`` documents.
 
     Lines are compared without white space at their ends and with A-Z in
     lower case; shorter ones than ``min_chars`` code points always stay.
     ``keep_first`` leaves each repeated line where it comes first: in the
     document with the smallest id, at its first place there.  All columns
-    stay, with the new text in place of the old, and these are added:
-    ``n_lines`` (before) and ``n_dropped``.  A null text is one empty line and
+    stay, with the new text in place of the old, and these are added (in place
+    of columns of that name): ``n_lines`` (before) and ``n_dropped``.  With
+    ``only_changed_text`` they are not, and documents of which nothing but
+    white space is left are left out.  A null text is one empty line and
     stays null.  Equal rows count as documents of their own; so do rows
     without an id, and none of them comes first unless all lack one.
     """
@@ -159,6 +161,10 @@ def without_repeated_lines(docs: DataFrame, min_docs: int, min_chars: int = 1,
     left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__places"))
     kept = F.when(F.size("__places") > 0, F.array_join(
         F.transform(left, lambda n: F.get(lines, n)), "\n")).otherwise(F.col(text_col))
+    if only_changed_text:
+        empty = (F.size("__places") > 0) & ~kept.rlike(r"[^\x20\x09-\x0D]")
+        return joined.where(~F.coalesce(empty, F.lit(False))).select(
+            *[(kept if c == text_col else F.col(f"`{c}`")).alias(c) for c in docs.columns])
     return joined.select(
         *[(kept if c == text_col else F.col(f"`{c}`")).alias(c) for c in docs.columns
           if c not in ("n_lines", "n_dropped")],

@@ -204,3 +204,19 @@ def scored(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_co
     return (docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("hash"),
                         F.col(text_col).cast("binary").alias("text"))
                 .mapInArrow(run, f"id {kind}, hash long, score double").withColumnRenamed("id", id_col))
+
+
+def accepted(docs: DataFrame, model: QualityModel, least: float, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores ``least`` or more."""
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pooling = Pooling(shared.value.vectors)
+        for batch in batches:
+            features = [pooling.features((text.as_py() or "").encode()) for text in batch.column(place)]
+            if features:
+                yield batch.filter(pa.array(shared.value.scores(np.array(features)) >= least))
+
+    return docs.mapInArrow(run, docs.schema)

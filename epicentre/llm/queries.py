@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epicentre.llm import (bpe, decontaminate, language_id, line_dedup, minhash_dedup, quality, secret_scan,
-                           sharding, token_files)
+from epicentre.llm import (bpe, decontaminate, embedding_dedup, language_id, line_dedup,
+                           minhash_dedup, quality, secret_scan, sharding, token_files)
 from epicentre.llm.samples import in_fold
 from epicentre.session import fresh_work_dir
 from epicentre.sources.tables import read_table
@@ -94,3 +94,8 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their word pairs."""
     return minhash_dedup.near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=2)
+
+
+def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings with a cosine of 0.95 or more, counted and grouped."""
+    return embedding_dedup.similar_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.95)
