@@ -4,10 +4,11 @@ Vectors are filed in inverted lists by their nearest coarse centre, and each
 is coded by product quantisation of what is left after subtracting it.  A
 search looks into every list that can hold a neighbour, reads distances to
 the coded vectors from small tables, and confirms what is near enough by the
-exact cosine.  Two bounds make this lossless: a list is left out only if the
-plane between its centre and the nearest one is farther away than any
-neighbour may be, and a coded vector only if its table distance exceeds that
-reach by more than its own coding error.
+exact cosine.  A coded vector is left out only if its table distance exceeds
+a neighbour's reach by more than its own coding error, which loses nothing.  A
+list is left out if the plane between its centre and the nearest one is too
+far away: neighbours lie in all directions, so in many dimensions few reach
+far towards any one plane, and ``SIGMAS`` standard deviations are allowed for.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ SAMPLE = 20_000
 PER_LIST, MOST_LISTS, BLOCK = 1000, 1024, 512
 SUBSPACES, CODES = 8, 256
 SLACK = 1e-6
+SIGMAS = 3
 
 
 def centres(x: np.ndarray, count: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
@@ -74,7 +76,8 @@ class Index:
         return nearest, codes.astype(np.uint8), np.sqrt(error)
 
     def probes(self, x: np.ndarray, reach: float) -> list[np.ndarray]:
-        """The lists that can hold a vector within ``reach`` of each row."""
+        """The lists to search for vectors within ``reach`` of each row."""
+        reach *= min(1.0, SIGMAS / np.sqrt(x.shape[1]))
         away = squares(x, self.coarse)
         nearest = away.argmin(axis=1)
         between = 2 * np.sqrt(squares(self.coarse, self.coarse))[nearest]
