@@ -49,6 +49,7 @@ class LanguageModel:
                     parts[length][gram][place[lang]] += n
         self.words = self.logs(words)
         self.parts = [self.logs(part) for part in parts]
+        self.seen = WordRows(self.value, len(languages) + 1)
 
     def logs(self, table: dict[str, Counter]) -> dict[str, np.ndarray]:
         """Smoothed log frequency of every entry by language."""
@@ -64,6 +65,11 @@ class LanguageModel:
             result[key] = np.log(row / total).astype(np.float32)
         return result
 
+    def value(self, word: bytes) -> np.ndarray:
+        """The scores of a word, and whether it has letters."""
+        text = letters(word)
+        return np.append(self.score(text), 1) if text else np.zeros(len(self.languages) + 1)
+
     def score(self, word: str) -> np.ndarray:
         known = self.words.get(word)
         if known is not None:
@@ -120,13 +126,7 @@ def predicted(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
-        width = len(own.languages)
-
-        def value(word: bytes) -> np.ndarray:
-            text = letters(word)
-            return np.append(own.score(text), 1) if text else np.zeros(width + 1)
-
-        memory = WordRows(value, width + 1)
+        width, memory = len(own.languages), own.seen
         for batch in batches:
             names, scores = [], []
             for text in batch.column(1):

@@ -47,18 +47,26 @@ def slots(word: bytes) -> tuple[int, int]:
     return xxh3_64_intdigest(word) % SLOTS, xxh3_64_intdigest(b" " + shape) % SLOTS
 
 
+# Slots of the words that a worker has met, kept between tasks.
+WORD_SLOTS = WordRows(slots, 2)
+
+
+def used_slots(words: list[bytes]) -> np.ndarray:
+    """The slots of every word and of its shape, a row for each."""
+    rows = WORD_SLOTS.rows(words)
+    return WORD_SLOTS.matrix[rows].astype(np.int64)
+
+
 def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Random-indexing vectors of all slots, from every document's whole text."""
     ship_package(docs.sparkSession)
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index, total = index_vectors(), np.zeros((SLOTS, DIMENSIONS), np.float32)
-        memory = WordRows(slots, 2)
         for batch in batches:
             for text in batch.column(0):
-                rows = memory.rows((text.as_py() or b"").split())
-                if len(rows):
-                    used = memory.matrix[rows].astype(np.int64).ravel()
+                used = used_slots((text.as_py() or b"").split()).ravel()
+                if len(used):
                     context = index[used].mean(axis=0)
                     total[np.unique(used)] += context / (np.linalg.norm(context) + 1e-9)
         for piece in range(SLOTS // PIECE):
@@ -92,14 +100,15 @@ class Pooling:
     """Documents as the mean and spread of their words' and shapes' vectors."""
 
     def __init__(self, vectors: np.ndarray):
-        self.memory = WordRows(lambda word: vectors[list(slots(word))].ravel(), 2 * DIMENSIONS, most=200_000)
+        self.vectors = vectors
 
     def features(self, text: bytes | None) -> np.ndarray:
         words = (text or b"").split()
         if not words:
             return np.zeros(FEATURES, np.float32)
-        rows, counts = np.unique(self.memory.rows(words), return_counts=True)
-        found, share = self.memory.matrix[rows], (counts / len(words)).astype(np.float32)
+        rows, counts = np.unique(WORD_SLOTS.rows(words), return_counts=True)
+        found = self.vectors[WORD_SLOTS.matrix[rows].astype(np.int64)].reshape(len(rows), -1)
+        share = (counts / len(words)).astype(np.float32)
         mean = share @ found
         spread = np.sqrt(np.maximum(share @ (found * found) - mean * mean, 0))
         return np.concatenate([mean, spread, [np.log1p(len(words)) / 10, len(rows) / len(words)]]).astype(np.float32)

@@ -37,6 +37,9 @@ class WordRows(dict):
         self.value, self.most = value, most
         self.matrix = np.zeros((1024, width), np.float32)
 
+    def __reduce__(self):
+        return WordRows, (self.value, self.matrix.shape[1], self.most)
+
     def __missing__(self, word: bytes) -> int:
         row = len(self)
         if row == len(self.matrix):
