@@ -97,6 +97,8 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
         shift += 7
         if shift > 63:
             raise AvroDecodeError("varint longer than 10 bytes")
+    if acc >> 64:
+        raise AvroDecodeError("long out of range")
     return (acc >> 1) ^ -(acc & 1), pos
 
 

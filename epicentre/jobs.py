@@ -316,7 +316,8 @@ def load_log_batch(spark: SparkSession, tables_dir: str, day: str | None = None)
     work = fresh_work_dir(spark, "load")
     return load.load_log_batch(spark, message_log(spark, tables_dir), schemas(spark, tables_dir),
                                geo_index(spark, tables_dir),
-                               writable_landed(spark, tables_dir, work), day)
+                               writable_landed(spark, tables_dir, work), day,
+                               rejects_dir=os.path.join(work, "rejected"))
 
 
 def insert_if_absent_landed(spark: SparkSession, tables_dir: str, first_day: str | None = None,
@@ -328,7 +329,8 @@ def insert_if_absent_landed(spark: SparkSession, tables_dir: str, first_day: str
     work = fresh_work_dir(spark, "insert")
     return load.insert_if_absent(spark, message_log(spark, tables_dir),
                                  schemas(spark, tables_dir), geo_index(spark, tables_dir),
-                                 writable_landed(spark, tables_dir, work), first_day, last_day)
+                                 writable_landed(spark, tables_dir, work), first_day, last_day,
+                                 rejects_dir=os.path.join(work, "rejected"))
 
 
 def backfill_date_range(spark: SparkSession, tables_dir: str, first_day: str | None = None,
@@ -355,7 +357,8 @@ def catch_up_missed_runs(spark: SparkSession, tables_dir: str, last_completed: s
     work = fresh_work_dir(spark, "catchup")
     return load.catch_up(spark, message_log(spark, tables_dir), schemas(spark, tables_dir),
                          geo_index(spark, tables_dir), writable_landed(spark, tables_dir, work),
-                         os.path.join(work, "progress"), last_completed, today)
+                         os.path.join(work, "progress"), last_completed, today,
+                         rejects_dir=os.path.join(work, "rejected"))
 
 
 def stream_log_to_landed(spark: SparkSession, tables_dir: str) -> DataFrame:

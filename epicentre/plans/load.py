@@ -22,11 +22,11 @@ from epicentre.functions.avro import encode_framed
 from epicentre.functions.timeparts import with_event_times
 from epicentre.operators.dedupe import first_per_key, new_rows
 from epicentre.operators.geocode import GeoIndex, reverse_geocode
-from epicentre.operators.quality import accepted_rows, rejected_rows
+from epicentre.operators.quality import accepted_rows, rejected_rows, with_constraint_check
 from epicentre.schema import LANDED_COLUMNS, RECORD_COLUMNS
 from epicentre.sources.feed import flatten_features, time_window
 from epicentre.sources.landed import LandedTable
-from epicentre.sources.log import run_batch, run_day, run_days_between, valid_messages
+from epicentre.sources.log import decode_log, run_batch, run_day, run_days_between
 from epicentre.session import cut_lineage, release
 from epicentre.sources.tables import path_exists
 
@@ -60,36 +60,66 @@ def append_new(spark: SparkSession, records: DataFrame, geo: GeoIndex,
     return fresh
 
 
-def log_batch_candidates(log: DataFrame, schemas: DataFrame, order: list[str]) -> DataFrame:
-    """Valid messages passing the load constraints, first version per event."""
-    valid = valid_messages(log, schemas).withColumn("run_day", run_day("timestamp"))
-    records = valid.select(*order, *RECORD_COLUMNS)
+def set_aside(decoded: DataFrame, folder: str) -> None:
+    """Store the messages of a load that cannot be loaded, each once.
+
+    Keeps key, value, position and ``reasons``: why the message does not
+    decode, or the landed table's constraints that its record violates.  What
+    an earlier attempt stored already is not stored again.
+    """
+    spark = decoded.sparkSession
+    place = ["topic", "partition", "offset"]
+    checked = with_constraint_check(decoded).where(F.col("reason").isNotNull() | ~F.col("accepted"))
+    bad = checked.select(*place, "timestamp", "key", "value", "schema_id", F.when(
+        F.col("reason").isNotNull(), F.array("reason")).otherwise(F.col("reasons")).alias("reasons"))
+    if path_exists(spark, folder):
+        bad = cut_lineage(bad.join(spark.read.parquet(folder).select(*place), place, "left_anti"))
+    bad.write.mode("append").parquet(folder)
+
+
+def log_batch_candidates(log: DataFrame, schemas: DataFrame, order: list[str],
+                         rejects_dir: str | None = None) -> DataFrame:
+    """Valid messages passing the load constraints, first version per event.
+
+    The others are stored in ``rejects_dir`` when it is given.
+    """
+    decoded = decode_log(log, schemas).withColumn("run_day", run_day("timestamp"))
+    if rejects_dir:
+        decoded = cut_lineage(decoded)
+        set_aside(decoded, rejects_dir)
+    records = decoded.where(F.col("reason").isNull()).select(*order, *RECORD_COLUMNS)
     return first_per_key(accepted_rows(records), "event_id", order)
 
 
 def load_log_batch(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo: GeoIndex,
-                   landed: LandedTable, day: str) -> DataFrame:
+                   landed: LandedTable, day: str, rejects_dir: str | None = None) -> DataFrame:
     """Load one producer run; returns the inserted rows.
 
     Reads only the run's manifest offset ranges, sets aside undecodable and
-    constraint-violating messages, keeps the lowest (partition, offset) per
+    constraint-violating messages in ``rejects_dir``, keeps the lowest (partition, offset) per
     event and inserts only events the table lacks.  An empty batch or a
     missing target is no error, and a rerun inserts nothing.
     """
     batch = run_batch(log, day)
-    first = cut_lineage(log_batch_candidates(batch, schemas, ["partition", "offset"]))
+    first = cut_lineage(log_batch_candidates(
+        batch, schemas, ["partition", "offset"], rejects_dir))
     fresh = new_rows(first, landed.ids(spark), "event_id")
     return append_new(spark, fresh, geo, landed)
 
 
 def insert_if_absent(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo: GeoIndex,
-                     landed: LandedTable, first_day: str, last_day: str) -> DataFrame:
+                     landed: LandedTable, first_day: str, last_day: str,
+                     rejects_dir: str | None = None) -> DataFrame:
     """Insert first versions of runs first_day..last_day that the table lacks.
 
     Candidates are the first version per event (lowest partition, then
     offset) that pass the constraints.  Returns the whole table afterwards.
     """
-    valid = valid_messages(log.where(run_days_between(first_day, last_day)), schemas)
+    decoded = decode_log(log.where(run_days_between(first_day, last_day)), schemas)
+    if rejects_dir:
+        decoded = cut_lineage(decoded)
+        set_aside(decoded, rejects_dir)
+    valid = decoded.where(F.col("reason").isNull())
     first = first_per_key(valid.select("partition", "offset", *RECORD_COLUMNS),
                           "event_id", ["partition", "offset"])
     candidates = cut_lineage(accepted_rows(first))
@@ -138,7 +168,7 @@ def completed_runs(spark: SparkSession, progress_dir: str) -> str | None:
 
 def catch_up(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo: GeoIndex,
              landed: LandedTable, progress_dir: str, last_completed: str | None,
-             today: str) -> DataFrame:
+             today: str, rejects_dir: str | None = None) -> DataFrame:
     """Load every run after the last completed one up to ``today``.
 
     The last completed run is the later of ``last_completed`` and what
@@ -155,7 +185,8 @@ def catch_up(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo: GeoIn
     first_day = (datetime.date.fromisoformat(start) + datetime.timedelta(days=1)).isoformat() \
         if start else "0001-01-01"
     pending = log.where(run_days_between(first_day, today))
-    first = cut_lineage(log_batch_candidates(pending, schemas, ["run_day", "partition", "offset"]))
+    first = cut_lineage(log_batch_candidates(
+        pending, schemas, ["run_day", "partition", "offset"], rejects_dir))
     fresh = new_rows(first, landed.ids(spark), "event_id")
     inserted = landed_rows_of(fresh, geo, extra=["run_day"])
     landed.append(inserted.drop("run_day"))
@@ -182,7 +213,7 @@ def publish_window(spark: SparkSession, features: DataFrame, schemas: DataFrame,
     messages.
     """
     flat = flatten_features(time_window(features, F.lit(start_ms), F.lit(end_ms)))
-    records = accepted_rows(flat).select(*RECORD_COLUMNS).distinct()
+    records = accepted_rows(flat).select(*RECORD_COLUMNS)
     registry = schemas.where(F.col("schema_id") == schema_id).select("schema_id", "schema_text")
     with_schema = records.withColumn("schema_id", F.lit(schema_id).cast("bigint")).join(
         F.broadcast(registry), "schema_id")
@@ -190,6 +221,8 @@ def publish_window(spark: SparkSession, features: DataFrame, schemas: DataFrame,
                           .withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
     framed = encode_framed(with_key, "schema_id", "schema_text", RECORD_COLUMNS,
                            ["event_id", "key", "schema_id", "partition", "event_time"])
+    # Compared as bytes, since columns take -0.0 and 0.0 for equal.
+    framed = framed.dropDuplicates(["value"])
     if path_exists(spark, log_dir):
         base = spark.read.parquet(log_dir).groupBy("partition").agg(
             (F.max("offset") + 1).alias("__next"))

@@ -23,6 +23,7 @@ from epicentre.functions.avro import (
 from epicentre.functions.timeparts import utc_date
 from epicentre.operators.sizing import maybe_broadcast
 from epicentre.schema import LOG_SCHEMA, RECORD_FIELDS
+from epicentre.session import stored
 
 MESSAGE_COLUMNS = [f.name for f in LOG_SCHEMA.fields]
 
@@ -191,45 +192,22 @@ def bounds_json(bounds: DataFrame) -> tuple[str, str]:
     return json.dumps(start), json.dumps(end)
 
 
-# A manifest with at most this many ranges is also turned into scan
-# predicates, so Parquet skips row groups outside the ranges.
-PUSHDOWN_RANGES = 4096
-
-
-def range_predicate(manifest: DataFrame) -> Column | None:
-    """OR of (topic, partition, offset range) conditions of a small manifest.
-
-    Returns None when the manifest has more than ``PUSHDOWN_RANGES`` rows.
-    The manifest holds one row per partition and run, like the offset
-    options of a bounded Kafka read, so it is small by construction.
-    """
-    rows = manifest.select("topic", "partition", "start_offset", "end_offset") \
-                   .limit(PUSHDOWN_RANGES + 1).collect()
-    if len(rows) > PUSHDOWN_RANGES:
-        return None
-    if not rows:
-        return F.lit(False)
-    cond = None
-    for r in rows:
-        term = ((F.col("topic") == r["topic"]) & (F.col("partition") == r["partition"])
-                & F.col("offset").between(r["start_offset"], r["end_offset"]))
-        cond = term if cond is None else cond | term
-    return cond
-
-
 def bounded_scan(log: DataFrame, manifest: DataFrame) -> DataFrame:
     """Messages whose offset lies in a manifest range of their partition.
 
     Semi join, so a message inside two overlapping ranges appears once.  The
-    manifest (one row per partition and run) is broadcast after measuring it,
-    and a small manifest is also pushed into the scan as range predicates.
+    manifest (one row per partition and run) is computed once and broadcast
+    after measuring it.  Its lowest and highest partition and offset, four
+    numbers whatever its length, are pushed into the scan, so that Parquet
+    skips row groups outside them.
     """
-    predicate = range_predicate(manifest)
-    if predicate is not None:
-        log = log.where(predicate)
-    ranges = manifest.select(
+    ranges = stored(manifest.select(
         F.col("topic").alias("__t"), F.col("partition").alias("__p"),
-        F.col("start_offset").alias("__s"), F.col("end_offset").alias("__e"))
+        F.col("start_offset").alias("__s"), F.col("end_offset").alias("__e")), "manifest")
+    edge = ranges.agg(F.min("__p").alias("p0"), F.max("__p").alias("p1"),
+                      F.min("__s").alias("s"), F.max("__e").alias("e")).first()
+    log = log.where(F.lit(False)) if edge["p0"] is None else log.where(
+        F.col("partition").between(edge["p0"], edge["p1"]) & F.col("offset").between(edge["s"], edge["e"]))
     ranges, _ = maybe_broadcast(ranges)
     cond = ((log["topic"] == ranges["__t"]) & (log["partition"] == ranges["__p"])
             & log["offset"].between(ranges["__s"], ranges["__e"]))

@@ -21,20 +21,19 @@ from pyspark.sql import functions as F
 from epicentre.operators.dedupe import first_per_key, new_rows
 from epicentre.operators.geocode import GeoIndex
 from epicentre.operators.quality import accepted_rows
-from epicentre.plans.load import landed_rows_of
+from epicentre.plans.load import landed_rows_of, set_aside
 from epicentre.schema import LOG_SCHEMA, RECORD_COLUMNS
 from epicentre.sources.landed import LandedTable
 from epicentre.sources.log import decode_log
 from epicentre.session import cut_lineage
+from epicentre.sources.tables import is_single_file
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, schemas: DataFrame, geo: GeoIndex,
                   landed: LandedTable, quarantine_dir: str) -> None:
     """Load one micro-batch of log messages."""
     decoded = cut_lineage(decode_log(batch, schemas))
-    bad = decoded.where(F.col("reason").isNotNull())
-    bad.select("topic", "partition", "offset", "timestamp", "key", "schema_id", "reason") \
-       .write.mode("append").parquet(quarantine_dir)
+    set_aside(decoded, quarantine_dir)
     valid = decoded.where(F.col("reason").isNull())
     records = accepted_rows(valid.select("timestamp", "partition", "offset", *RECORD_COLUMNS))
     first = first_per_key(records, "event_id", ["timestamp", "partition", "offset"])
@@ -53,7 +52,7 @@ def start_log_stream(spark: SparkSession, log_path: str, schemas: DataFrame, geo
     reader = spark.readStream.schema(LOG_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(log_path):
+    if is_single_file(spark, log_path):
         # A file stream watches a folder; a single-file log is watched through
         # its folder, restricted to that file's name.
         reader = reader.option("pathGlobFilter", os.path.basename(log_path))
