@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
+from epicentre.llm.samples import in_use
 from epicentre.session import ship_package
 
 # Words, and pieces of them, a worker remembers before it starts afresh.
@@ -144,6 +145,7 @@ def worker_memory(spec: Broadcast, value: Callable[[FragmentEncoder, bytes], Any
     key = (hash(spec.value), value.__name__)
     if key not in _MEMORIES:
         _MEMORIES[key] = Remembered(partial(value, worker_encoder(spec)))
+    in_use(_MEMORIES[key])
     return _MEMORIES[key]
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epicentre.llm.samples import WordRows, labelled_sample
+from epicentre.llm.samples import WordRows, in_use, labelled_sample
 from epicentre.session import ship_package
 
 LONGEST_GRAM = 5
@@ -127,6 +127,7 @@ def predicted(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         width, memory = len(own.languages), own.seen
+        in_use(memory)
         for batch in batches:
             names, scores = [], []
             for text in batch.column(1):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from epicentre.llm.samples import WordRows, labelled_sample
+from epicentre.llm.samples import WordRows, in_use, labelled_sample
 from epicentre.session import ship_package
 
 # Words and shapes are hashed to this many vectors of this many dimensions.
@@ -62,6 +62,7 @@ def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     ship_package(docs.sparkSession)
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_use(WORD_SLOTS)
         index, total = index_vectors(), np.zeros((SLOTS, DIMENSIONS), np.float32)
         for batch in batches:
             for text in batch.column(0):
@@ -100,6 +101,7 @@ class Pooling:
     """Documents as the mean and spread of their words' and shapes' vectors."""
 
     def __init__(self, vectors: np.ndarray):
+        in_use(WORD_SLOTS)
         self.vectors = vectors
 
     def features(self, text: bytes | None) -> np.ndarray:

@@ -29,6 +29,21 @@ def in_fold(doc_id: str, folds: int, fold: int):
     return F.coalesce(F.crc32(F.col(doc_id).cast(StringType()).cast("binary")) % folds == fold, F.lit(False))
 
 
+_IN_USE: list[dict] = []
+
+
+def in_use(memory: dict) -> None:
+    """Make room for ``memory``: forget what this worker remembers for other operators.
+
+    Spark keeps Python workers between tasks and jobs, so such memories would
+    add up in a long session.
+    """
+    if not _IN_USE or _IN_USE[0] is not memory:
+        for other in _IN_USE:
+            other.clear()
+        _IN_USE[:] = [memory]
+
+
 class WordRows(dict):
     """Row numbers of words in a growing matrix of their values."""
 
