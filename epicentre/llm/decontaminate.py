@@ -18,6 +18,9 @@ from epicentre.operators.sizing import maybe_broadcast
 # A word is a run of ASCII letters and digits and of all non-ASCII characters.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
+# Words of a window that its hash covers; all of them are compared after a hit.
+HASHED_WORDS = 4
+
 
 def words(text: str | Column) -> Column:
     """The words of a text with A-Z in lower case; null has none."""
@@ -27,8 +30,8 @@ def words(text: str | Column) -> Column:
 
 
 def window_hash(of: Column, at: Column, length: int) -> Column:
-    """Hash of ``length`` words from position ``at`` on."""
-    return F.xxhash64(*[F.get(of, at + n) for n in range(length)])
+    """Hash that finds a window of ``length`` words at position ``at``, from its first words."""
+    return F.xxhash64(*[F.get(of, at + n) for n in range(min(length, HASHED_WORDS))])
 
 
 def windows(items: DataFrame, length: int, item_id: str = "item_id", text_col: str = "text") -> DataFrame:

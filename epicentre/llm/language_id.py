@@ -68,7 +68,10 @@ class LanguageModel:
     def value(self, word: bytes) -> np.ndarray:
         """The scores of a word, and whether it has letters."""
         text = letters(word)
-        return np.append(self.score(text), 1) if text else np.zeros(len(self.languages) + 1)
+        row = np.zeros(len(self.languages) + 1, np.float32)
+        if text:
+            row[:-1], row[-1] = self.score(text), 1
+        return row
 
     def score(self, word: str) -> np.ndarray:
         known = self.words.get(word)
@@ -77,7 +80,7 @@ class LanguageModel:
         for length in range(LONGEST_GRAM, 0, -1):
             found = [self.parts[length][g] for g in grams(word, length) if g in self.parts[length]]
             if found:
-                return np.mean(found, axis=0)
+                return sum(found) / len(found)
         return np.zeros(len(self.languages), np.float32)
 
 
