@@ -65,8 +65,9 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, length: int = 10, id_col:
         table, _ = maybe_broadcast(known.where(F.col("span") == span).select(
             window_hash(F.col("window"), F.lit(0), span).alias("h"), "window", "items"),
             entries=F.size("items") + span)
-        scanned = own.where(F.size("w") >= span).select(
-            "id", "hash", "w", F.explode(F.sequence(F.lit(0), F.size("w") - span)).alias("at"))
+        # An outer explode, since the planner guards an inner one by a filter that splits every text anew.
+        scanned = own.select("id", "hash", "w", F.explode_outer(
+            F.when(F.size("w") >= span, F.sequence(F.lit(0), F.size("w") - span))).alias("at"))
         hits = (scanned.withColumn("h", window_hash(F.col("w"), F.col("at"), span)).join(table, "h")
                        .where(F.slice("w", F.col("at") + 1, F.lit(span)) == F.col("window"))
                        .select("id", "hash", F.struct("at", F.lit(span).alias("span")).alias("place"), "items"))
