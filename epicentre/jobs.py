@@ -12,6 +12,7 @@ table they extend is the given ``quake_landed`` snapshot plus that folder.
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,12 +83,18 @@ def writable_landed(spark: SparkSession, tables_dir: str, work: str) -> landed_s
                                   base=[table_path(tables_dir, "quake_landed")])
 
 
+def _span(first: datetime.date | None, last: datetime.date | None) -> tuple[str, str]:
+    """Both days as text; without rows the first day of the epoch, on which nothing happened."""
+    nothing = datetime.date(1970, 1, 1)
+    return (first or nothing).isoformat(), (last or nothing).isoformat()
+
+
 def run_day_span(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     """First and last producer run day present in the log."""
     row = message_log(spark, tables_dir).agg(
         F.min(log_src.run_day("timestamp")).alias("a"),
         F.max(log_src.run_day("timestamp")).alias("b")).first()
-    return row["a"].isoformat(), row["b"].isoformat()
+    return _span(row["a"], row["b"])
 
 
 def feed_day_span(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
@@ -96,7 +103,7 @@ def feed_day_span(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
     row = features(spark, tables_dir).agg(
         F.to_date(F.min(epoch_ms_to_ntz(t))).alias("a"),
         F.to_date(F.max(epoch_ms_to_ntz(t))).alias("b")).first()
-    return row["a"].isoformat(), row["b"].isoformat()
+    return _span(row["a"], row["b"])
 
 
 def _required_present(df: DataFrame) -> DataFrame:
@@ -348,7 +355,6 @@ def backfill_date_range(spark: SparkSession, tables_dir: str, first_day: str | N
 def catch_up_missed_runs(spark: SparkSession, tables_dir: str, last_completed: str | None = None,
                          today: str | None = None) -> DataFrame:
     """Load every run after the last completed one (default: all runs)."""
-    import datetime
     checkpoint_root(spark)
     first, last = run_day_span(spark, tables_dir)
     if last_completed is None:
@@ -391,12 +397,13 @@ def schema_evolution_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     checkpoint_root(spark)
     lg, sc = message_log(spark, tables_dir), schemas(spark, tables_dir)
     v2_fields = log_src.schema_fields(sc, SCHEMA_V2)
-    decoded = log_src.decode_log(lg, sc, v2_fields).where(F.col("reason").isNull())
+    # Each message is decoded once, under its own schema.
+    schema_id = log_src.frame_schema_id(F.col("value"))
     target = os.path.join(fresh_work_dir(spark, "evolve"), "messages")
-    old = decoded.where(F.col("schema_id") == SCHEMA_V1).select(
+    old = log_src.valid_messages(lg.where(schema_id == SCHEMA_V1), sc).select(
         "partition", "offset", *RECORD_COLUMNS)
     old.write.parquet(target)
-    batch = decoded.where(F.col("schema_id") == SCHEMA_V2).select(
+    batch = log_src.valid_messages(lg.where(schema_id == SCHEMA_V2), sc, v2_fields).select(
         "partition", "offset", *[n for n, _ in v2_fields])
     from epicentre.operators.incremental import append_widening
     return append_widening(spark, batch, target)

@@ -111,13 +111,19 @@ def fact_table(staging: DataFrame, dates: DataFrame, networks: DataFrame,
         F.col("__lk").alias("location_key"), *measures)
 
 
+DIMENSIONS = {DATE_DIM: date_dim, NETWORK_DIM: network_dim, LOCATION_DIM: location_dim,
+              EVENT_INFO_DIM: event_info_dim}
+
+
+def fact_of(staging: DataFrame) -> DataFrame:
+    """The fact rows of staged events, with keys from their own dimensions."""
+    return fact_table(staging, date_dim(staging), network_dim(staging), location_dim(staging))
+
+
 def build_models(landed: DataFrame) -> dict[str, DataFrame]:
     """All six models as lazy DataFrames from landed rows."""
     stg = staging_model(landed)
-    out = {STAGING: stg, DATE_DIM: date_dim(stg), NETWORK_DIM: network_dim(stg),
-           LOCATION_DIM: location_dim(stg), EVENT_INFO_DIM: event_info_dim(stg)}
-    out[FACT] = fact_table(stg, out[DATE_DIM], out[NETWORK_DIM], out[LOCATION_DIM])
-    return out
+    return {STAGING: stg, **{name: model(stg) for name, model in DIMENSIONS.items()}, FACT: fact_of(stg)}
 
 
 # ---------------------------------------------------------------- tests
@@ -238,7 +244,6 @@ def build_star(spark: SparkSession, landed: DataFrame, star_dir: str,
     failed: set[str] = set()
     skipped: set[str] = set()
     written: dict[str, DataFrame] = {}
-    models = build_models(landed)
     for name in BUILD_ORDER:
         if skip_downstream and any(up in failed or up in skipped for up in UPSTREAM[name]):
             skipped.add(name)
@@ -249,10 +254,9 @@ def build_star(spark: SparkSession, landed: DataFrame, star_dir: str,
             df = fact_table(written[STAGING], written[DATE_DIM], written[NETWORK_DIM],
                             written[LOCATION_DIM])
         elif name == STAGING:
-            df = models[STAGING]
+            df = staging_model(landed)
         else:
-            df = {DATE_DIM: date_dim, NETWORK_DIM: network_dim, LOCATION_DIM: location_dim,
-                  EVENT_INFO_DIM: event_info_dim}[name](written[STAGING])
+            df = DIMENSIONS[name](written[STAGING])
         require_contract(df, STAR_CONTRACTS[name], name)
         df.write.mode(mode).parquet(table_dir(star_dir, name))
         written[name] = spark.read.parquet(table_dir(star_dir, name))
@@ -274,20 +278,23 @@ def update_star(spark: SparkSession, landed: DataFrame, star_dir: str) -> DataFr
     Candidates are the models built from ``landed``; a candidate with a null
     key is always added, stored rows never change, and dimensions are written
     before the fact.  New rows are materialised before each append, so the
-    anti join is not evaluated again after the table has grown.  Returns
+    anti join is not evaluated again after the table has grown.  Fact rows are
+    built only for events that the fact lacks.  Returns
     (table_name, rows_before, rows_added, rows_after).
     """
-    candidates = build_models(landed)
+    staging = staging_model(landed)
     stats = []
     for name in BUILD_ORDER:
         path = table_dir(star_dir, name)
         key = STAR_KEYS[name]
         current = spark.read.parquet(path)
         before = current.count()
-        cand = candidates[name]
-        require_contract(cand, STAR_CONTRACTS[name], name)
         keys = current.select(F.col(key).alias("__k")).where(F.col("__k").isNotNull())
+        cand = staging if name in (STAGING, FACT) else DIMENSIONS[name](staging)
         fresh = cand.join(keys, cand[key] == keys["__k"], "left_anti")
+        if name == FACT:
+            fresh = fact_of(cut_lineage(fresh))
+        require_contract(fresh, STAR_CONTRACTS[name], name)
         fresh = cut_lineage(fresh)
         added = fresh.count()
         if added:
