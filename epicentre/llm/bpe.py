@@ -127,6 +127,11 @@ class Remembered(dict):
         self[word] = value = self.value(word)
         return value
 
+    def clear(self) -> None:
+        """Forget all words, and the encoder's pieces of them."""
+        super().clear()
+        self.value.args[0].pieces.clear()
+
 
 _ENCODERS: dict[int, FragmentEncoder] = {}
 _MEMORIES: dict[tuple[int, str], Remembered] = {}
