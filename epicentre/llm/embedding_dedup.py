@@ -1,14 +1,12 @@
 """Find embeddings that point in nearly the same direction.
 
-Vectors are filed in inverted lists by their nearest coarse centre, and each
-is coded by product quantisation of what is left after subtracting it.  A
-search looks into every list that can hold a neighbour, reads distances to
-the coded vectors from small tables, and confirms what is near enough by the
-exact cosine.  A coded vector is left out only if its table distance exceeds
-a neighbour's reach by more than its own coding error, which loses nothing.  A
-list is left out if the plane between its centre and the nearest one is too
-far away: neighbours lie in all directions, so in many dimensions few reach
-far towards any one plane, and ``SIGMAS`` standard deviations are allowed for.
+Vectors are filed in inverted lists by their nearest centre.  A search looks
+into every list that can hold a neighbour and compares all cosines there in
+blocks, as matrix products.  A list is left out only if the plane between its
+centre and the nearest one, or the ball around its centre that holds all its
+vectors, is out of reach.  Neither loses a neighbour, however the vectors are
+spread.  Two lists are compared from one side only, and what is found counts
+for both.
 """
 
 from __future__ import annotations
@@ -24,13 +22,11 @@ from pyspark.sql import functions as F
 from epicentre.operators.components import connected_components
 from epicentre.session import ship_package, stored
 
-# Distinct vectors that the centres and codes are fitted on, at most about so many.
+# Distinct vectors that the centres are fitted on, at most about so many.
 SAMPLE = 20_000
 # Vectors meant for one list, lists at most, and vectors compared at a time.
 PER_LIST, MOST_LISTS, BLOCK = 1000, 1024, 512
-SUBSPACES, CODES = 8, 256
 SLACK = 1e-6
-SIGMAS = 3
 
 
 def centres(x: np.ndarray, count: int, rng: np.random.Generator, rounds: int = 12) -> np.ndarray:
@@ -50,44 +46,32 @@ def squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Index:
-    """Coarse centres and, for each subspace, the vectors that codes stand for."""
+    """Centres of the inverted lists."""
 
     coarse: np.ndarray
-    codebooks: list[np.ndarray]
-    cuts: np.ndarray
 
     @classmethod
     def fitted(cls, x: np.ndarray, lists: int) -> Index:
-        rng = np.random.default_rng(3)
-        coarse = centres(x, lists, rng)
-        rest = x - coarse[squares(x, coarse).argmin(axis=1)]
-        cuts = np.linspace(0, x.shape[1], min(SUBSPACES, x.shape[1]) + 1).astype(int)
-        return cls(coarse, [centres(rest[:, a:b], CODES, rng) for a, b in zip(cuts, cuts[1:])], cuts)
-
-    def parts(self, x: np.ndarray) -> list[np.ndarray]:
-        return [x[:, a:b] for a, b in zip(self.cuts, self.cuts[1:])]
-
-    def filed(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """List, codes and coding error of every vector."""
-        nearest = squares(x, self.coarse).argmin(axis=1)
-        parts = self.parts(x - self.coarse[nearest])
-        codes = np.stack([squares(p, book).argmin(axis=1) for p, book in zip(parts, self.codebooks)], axis=1)
-        error = sum(((p - book[c]) ** 2).sum(axis=1) for p, book, c in zip(parts, self.codebooks, codes.T))
-        return nearest, codes.astype(np.uint8), np.sqrt(error)
-
-    def probes(self, x: np.ndarray, reach: float) -> list[np.ndarray]:
-        """The lists to search for vectors within ``reach`` of each row."""
-        reach *= min(1.0, SIGMAS / np.sqrt(x.shape[1]))
+        return cls(centres(x, lists, np.random.default_rng(3)))
+
+    def filed(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """List of every vector and distance to its centre."""
         away = squares(x, self.coarse)
-        nearest = away.argmin(axis=1)
-        between = 2 * np.sqrt(squares(self.coarse, self.coarse))[nearest]
-        ahead = away - away[np.arange(len(x)), nearest][:, None]
-        return [np.flatnonzero(row) for row in ahead <= between * reach + SLACK]
+        return away.argmin(axis=1), np.sqrt(away.min(axis=1))
+
+    def probes(self, x: np.ndarray, own: np.ndarray, radii: np.ndarray, reach: float) -> list[np.ndarray]:
+        """The lists to search for vectors within ``reach`` of each row, which is filed in list ``own``.
 
-    def distances(self, x: np.ndarray, which: int, codes: np.ndarray) -> np.ndarray:
-        """Distance of every row to every coded vector of a list, read from tables."""
-        parts = zip(self.parts(x - self.coarse[which]), self.codebooks, codes.T)
-        return np.sqrt(sum(squares(part, book)[:, code] for part, book, code in parts))
+        ``radii`` has the largest distance to its centre in each list.  Of two
+        different lists only one is searched for the rows of the other.
+        """
+        away = squares(x, self.coarse)
+        between = 2 * np.sqrt(squares(self.coarse, self.coarse))[own]
+        ahead = away - away[np.arange(len(x)), own][:, None]
+        near = (ahead <= between * reach + SLACK) & (np.sqrt(away) <= radii + reach + SLACK)
+        lists, own = np.arange(len(self.coarse))[None, :], own[:, None]
+        turn = (own == lists) | ((own < lists) == ((own + lists) % 2 == 0))
+        return [np.flatnonzero(row) for row in near & turn]
 
 
 def unit_rows(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -186,16 +170,26 @@ def linked_blocks(equal: DataFrame, count: int, cosine: float, reach: float) ->
             if not batch.num_rows:
                 continue
             x = np.stack([np.frombuffer(v.as_py()) for v in batch.column(2)])
-            nearest, codes, error = index.value.filed(x)
-            probes = index.value.probes(x, reach)
+            nearest, away = index.value.filed(x)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), batch.column(2), pa.array(nearest.astype(np.int32)),
-                 pa.array([c.tobytes() for c in codes]), pa.array(error),
-                 pa.array([p.astype(np.int32) for p in probes], pa.list_(pa.int32()))],
-                ["id", "copies", "unit", "list", "code", "error", "probes"])
+                 pa.array(away)], ["id", "copies", "unit", "list", "away"])
 
     placed = stored(equal.select(F.col("first").alias("id"), "copies", "unit").mapInArrow(
-        filed, "id long, copies long, unit binary, list int, code binary, error double, probes array<int>"), "filed-vectors")
+        filed, "id long, copies long, unit binary, list int, away double"), "filed-vectors")
+    radii = np.full(len(index.value.coarse), -np.inf)
+    for r in placed.groupBy("list").agg(F.max("away").alias("radius")).collect():
+        radii[r["list"]] = r["radius"]
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            x = np.stack([np.frombuffer(v.as_py()) for v in batch.column(2)])
+            probes = index.value.probes(x, batch.column(3).to_numpy(), radii, reach)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array([p.astype(np.int32) for p in probes], pa.list_(pa.int32()))],
+                ["id", "copies", "unit", "home", "probes"])
 
     def blocks(frame: DataFrame, columns: list[str], suffix: str) -> DataFrame:
         """Rows of each list packed into blocks of about ``BLOCK``."""
@@ -204,8 +198,11 @@ def linked_blocks(equal: DataFrame, count: int, cosine: float, reach: float) ->
                      .groupBy("list", F.pmod(F.xxhash64("id"), "n").alias("block"))
                      .agg(F.collect_list(F.struct(*columns)).alias(f"rows{suffix}")).drop("block"))
 
-    members = blocks(placed, ["id", "copies", "unit", "code", "error"], "_m")
-    queries = blocks(placed.select("id", "unit", F.explode("probes").alias("list")), ["id", "unit"], "_q")
+    members = blocks(placed, ["id", "copies", "unit"], "_m")
+    searches = placed.select("id", "copies", "unit", F.col("list").alias("home")).mapInArrow(
+        asked, "id long, copies long, unit binary, home int, probes array<int>")
+    queries = blocks(searches.select("id", "copies", "unit", "home", F.explode("probes").alias("list")),
+                     ["id", "copies", "unit", "home"], "_q")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,9 +210,7 @@ def linked_blocks(equal: DataFrame, count: int, cosine: float, reach: float) ->
                 member, query = found.values, asked.values
                 ids, asking = (s.field("id").to_numpy() for s in (member, query))
                 x, y = (np.stack([np.frombuffer(v.as_py()) for v in s.field("unit")]) for s in (query, member))
-                codes = np.stack([np.frombuffer(c.as_py(), np.uint8) for c in member.field("code")])
-                near = (index.value.distances(x, which, codes)
-                        <= reach + SLACK + member.field("error").to_numpy()[None, :])
+                near = x @ y.T >= cosine - SLACK
                 near &= asking[:, None] != ids[None, :]
                 q, m = np.nonzero(near)
                 hit = np.zeros_like(near)
@@ -225,9 +220,11 @@ def linked_blocks(equal: DataFrame, count: int, cosine: float, reach: float) ->
                 low_q, low_m = joined_labels(hit, asking, ids)
                 rows, columns = hit.any(axis=1), hit.any(axis=0)
                 links = hit @ member.field("copies").to_numpy()
+                # Vectors of one list meet in both orders, those of two lists only here.
+                back = np.where(query.field("home").to_numpy() != which, query.field("copies").to_numpy(), 0) @ hit
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.concatenate([asking[rows], ids[columns]])),
-                     pa.array(np.concatenate([links[rows], np.zeros(columns.sum(), np.int64)])),
+                     pa.array(np.concatenate([links[rows], back[columns]])),
                      pa.array(np.concatenate([low_q[rows], low_m[columns]]))], ["id", "links", "low"])
 
     return members.join(queries, "list").select("list", "rows_m", "rows_q").mapInArrow(

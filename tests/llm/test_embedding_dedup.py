@@ -42,6 +42,17 @@ def test_matches_all_cosines(spark, monkeypatch):
     assert found(similar_vectors(table)) == brute(rows)
 
 
+def test_uneven_variance_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PER_LIST", 60)
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 40)
+    # Nearly all variance lies in 4 of 64 directions, so neighbours often lie across a list's border.
+    spread = np.concatenate([np.ones(4), np.full(60, 0.03)])
+    x = np.random.default_rng(4).normal(size=(1500, 64)) * spread
+    rows = [(n, [float(v) for v in row]) for n, row in enumerate(x)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert found(similar_vectors(table)) == brute(rows)
+
+
 def test_repeated_rows_missing_ids_and_no_rows(spark):
     table = spark.createDataFrame([(1, [1.0, 0.0]), (1, [1.0, 0.0]), (None, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0])],
                                   "vec_id long, embedding array<float>")
