@@ -15,6 +15,8 @@ from epicentre.session import stored
 from epicentre.sources.tables import read_table
 
 LEAST_QUALITY = 0.3
+# Words from which a line counts as a passage of its own, not as a heading or a notice.
+PASSAGE_WORDS = 50
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -25,14 +27,24 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that ten or more share; the first document keeps them."""
-    kept = line_dedup.without_repeated_lines(docs, min_docs=10, keep_first=True, only_changed_text=True)
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
-        if "n_chars" in docs.columns else kept
+    return sized(line_dedup.without_repeated_lines(docs, min_docs=10, keep_first=True, only_changed_text=True))
+
+
+def sized(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``n_chars``, if there is one, of the text as it is now."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
+        if "n_chars" in docs.columns else docs
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return minhash_dedup.without_near_duplicates(docs)
+    """One document of each group of near copies, and every long line once.
+
+    Long lines go last: a copy that had lost them would no longer be like its
+    original, and the rest of it would stay.
+    """
+    kept = stored(minhash_dedup.without_near_duplicates(docs), "without-near-copies")
+    return sized(line_dedup.without_repeated_lines(
+        kept, min_docs=2, min_words=PASSAGE_WORDS, keep_first=True, only_changed_text=True))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -89,13 +89,14 @@ def long_enough(key: bytes, min_chars: int) -> bool:
     return len(key) >= min_chars and (min_chars <= 1 or len(key.decode()) >= min_chars)
 
 
-def without_repeated_lines(docs: DataFrame, min_docs: int, min_chars: int = 1,
+def without_repeated_lines(docs: DataFrame, min_docs: int, min_chars: int = 1, min_words: int = 0,
                            keep_first: bool = False, only_changed_text: bool = False,
                            id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the lines found in at least ``min_docs`` documents.
 
     Lines are compared without white space at their ends and with A-Z in
-    lower case; shorter ones than ``min_chars`` code points always stay.
+    lower case; shorter ones than ``min_chars`` code points always stay, and so
+    do those of fewer than ``min_words`` words between ASCII white space.
     ``keep_first`` leaves each repeated line where it comes first: in the
     document with the smallest id, at its first place there.  All columns
     stay, with the new text in place of the old, and these are added (in place
@@ -107,6 +108,7 @@ def without_repeated_lines(docs: DataFrame, min_docs: int, min_chars: int = 1,
     """
     ship_package(docs.sparkSession)
     spark = docs.sparkSession
+    min_chars = max(min_chars, 2 * min_words - 1)  # a letter for each word and the blanks between
     own = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     again = spark.sparkContext.broadcast(repeated_hashes(own, "text", min_chars))
 
@@ -145,8 +147,10 @@ def without_repeated_lines(docs: DataFrame, min_docs: int, min_chars: int = 1,
         own.select("id", F.xxhash64("text").alias("hash"), F.col("text").cast("binary").alias("text"))
            .mapInArrow(suspected, f"id {kind}, hash long, key binary, places array<int>"), "repeated-lines")
     common = (suspects.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
-                      .where(F.col("n") >= min_docs).select("key", "first"))
-    dropped = suspects.join(common, "key")
+                      .where(F.col("n") >= min_docs))
+    if min_words:
+        common = common.where(F.size(F.split(F.col("key").cast("string"), r"[\x20\x09-\x0D]+")) >= min_words)
+    dropped = suspects.join(common.select("key", "first"), "key")
     if keep_first:
         dropped = dropped.withColumn("places", F.when(
             F.col("id").eqNullSafe(F.col("first")), F.expr("slice(places, 2, size(places))"))

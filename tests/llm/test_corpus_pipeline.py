@@ -35,6 +35,20 @@ def test_stages_take_effect(spark, sf01):
     assert all(r["n_tokens"] == len(r["token_ids"]) for r in kept["encode"].values())
 
 
+def test_long_lines_stay_once_and_copies_go_whole(spark, sf001):
+    def line(name, words):
+        return " ".join(f"{name}{n}" for n in range(words))
+
+    # Made-up documents: two that share only a passage and a heading, and a copy of the first.
+    passage, heading = line("shared", 60), line("heading", 5)
+    first = "\n".join([heading, passage, line("a", 40), line("b", 40)])
+    docs = spark.createDataFrame([(1, first), (2, "\n".join([heading, line("c", 80), passage])), (3, first)],
+                                 "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_repeated_lines, corpus_pipeline.drop_near_copies):
+        docs = stored(stage(spark, docs, sf001), "stage")
+    assert {r["doc_id"]: r["text"] for r in docs.collect()} == {1: first, 2: f"{heading}\n{line('c', 80)}"}
+
+
 def test_no_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(0)
     assert all(not rows for rows in staged(spark, docs, sf001).values())

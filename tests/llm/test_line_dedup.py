@@ -50,6 +50,13 @@ def test_keeps_first_occurrence(spark):
     assert found[6] == "étude\nx" and found[7] == "" and found[3] is None
 
 
+def test_only_lines_of_enough_words(spark):
+    long, short = " ".join("abcdef"), "one two three four  five"
+    docs = spark.createDataFrame([(n, f"{long}\n{short}\n{n}") for n in range(2)], "doc_id long, text string")
+    found = {r["doc_id"]: r["text"] for r in without_repeated_lines(docs, 2, min_words=6, keep_first=True).collect()}
+    assert found == {0: f"{long}\n{short}\n0", 1: f"{short}\n1"}
+
+
 def test_repeated_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "a\nb"), (1, "a\nb"), (None, "a\nc"), (None, None)], "doc_id long, text string")
     rows = sorted((r["doc_id"] or 0, r["text"] or "", r["n_dropped"]) for r in without_repeated_lines(docs, 3).collect())
