@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epicentre.llm import (bpe, decontaminate, embedding_dedup, language_id, line_dedup,
-                           minhash_dedup, quality, secret_scan, sharding, token_files)
+from epicentre.llm import (alignment, bpe, decontaminate, embedding_dedup, hard_negatives, language_id, line_dedup,
+                           minhash_dedup, quality, secret_scan, sharding, token_files, warc)
 from epicentre.llm.samples import in_fold
 from epicentre.session import fresh_work_dir
 from epicentre.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_TOKENIZER_FILE = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 2
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(file: str = TOKENIZER_FILE) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
 def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,3 +102,33 @@ def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeddings with a cosine of 0.95 or more, counted and grouped."""
     return embedding_dedup.similar_vectors(read_table(spark, tables_dir, "embeddings"), cosine=0.95)
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document, and how common their links are."""
+    found = alignment.aligned_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path(BYTE_TOKENIZER_FILE),
+                                     tokenizer_path(PIECE_TOKENIZER_FILE))
+    return found.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(
+        F.sha2(F.col("groups").cast("binary"), 256))).drop("groups")
+
+
+def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, equal ones as revisits, and list what the archives hold."""
+    warc.register(spark)
+    folder = fresh_work_dir(spark, "web-archive")
+    now = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    warc.archived(read_table(spark, tables_dir, "pages"), now).write.format("warc").mode("append").save(folder)
+    records = (spark.read.format("warc").option("verify", "true")
+                    .schema("record_id string, record_type string, payload_digest string, refers_to string, "
+                            "payload_bytes long").load(folder)
+                    .where(F.col("record_type").isin("response", "revisit")))
+    page_id = [F.element_at(F.split(c, ":"), -1).cast("long") for c in ("record_id", "refers_to")]
+    return records.select(page_id[0].alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          page_id[1].alias("refers_to"))
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh has the next label instead of its own."""
+    vectors = read_table(spark, tables_dir, "embeddings").withColumn(
+        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
+    return hard_negatives.hard_negatives(vectors)
