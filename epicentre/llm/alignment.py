@@ -9,27 +9,24 @@ indexed by it, and the vectors are summed as a tree.  Each place keeps its
 pair, so that a foreign pair is never taken for its own.  A second pass aligns
 the documents again and looks the counts up.
 
-No token of either kind runs from a letter or mark into the white space after
-it, so texts are aligned piece by piece between such places.  Pieces repeat a
-great deal; each Python worker remembers the short ones.
+Texts are encoded once and their ids stored; alignments are computed from the
+ids, many documents at a time.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
+import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from epicentre.llm.samples import in_use
 from epicentre.session import ship_package, stored
 
 # Pairs whose counts are looked up at a time; more take further passes.
@@ -37,119 +34,126 @@ SLICE_PAIRS = 1 << 21
 # Entries of a count vector that travel together, and branches of the first sum.
 PART = 1 << 16
 BRANCHES = 16
-# Pieces a worker remembers, and those it counts before it adds them up.
-REMEMBERED = 200_000
-REMEMBERED_LENGTH = 64
-COUNTED = 300_000
+# Bytes of token ids that are aligned together; a longer document is aligned alone.
+BLOCK_BYTES = 1 << 20
 BLANK = "▁"
+# How byte-level vocabularies of this kind split texts before merging bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@dataclass
-class Aligned:
-    """A piece of text in both tokenizers; ``pairs`` has an entry for each link."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    pairs: np.ndarray
-    groups: str
+def byte_vocabulary(spec: str) -> dict[bytes, int]:
+    """The tokens of a byte-level BPE file as bytes, with their ids.
 
-
-class Aligner:
+    Printable bytes are written as themselves, the others as characters from
+    256 on.  Ids are in the order of merging, so they serve as ranks.
+    """
+    parts = json.loads(spec)
+    level = parts["pre_tokenizer"]
+    if parts["normalizer"] is not None or level["type"] != "ByteLevel" or level["add_prefix_space"]:
+        raise ValueError("a plain byte-level BPE file is needed")
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in plain]
+    byte = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(other)}
+    special = {t["content"] for t in parts["added_tokens"]}
+    return {bytes(map(byte.__getitem__, t)): i for t, i in parts["model"]["vocab"].items() if t not in special}
+
+
+class Encoders:
     """Both tokenizers, with the bytes that each of their ids stands for."""
 
     def __init__(self, spec_a: str, model_b: bytes):
-        self.a = Tokenizer.from_str(spec_a)
-        self.a.no_truncation()
-        self.a.no_padding()
-        self.a.encode_special_tokens = True
-        # Byte-level vocabularies write printable bytes as themselves and the others from 256 on.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        other = [b for b in range(256) if b not in plain]
-        byte = {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(other)}
-        self.bytes_a = {i: bytes(map(byte.__getitem__, t))
-                        for t, i in self.a.get_vocab(with_added_tokens=False).items() if set(t) <= byte.keys()}
+        ranks = byte_vocabulary(spec_a)
+        self.a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=model_b)
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        self.bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.bytes_a[i] = token
+        pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(BLANK, " ").encode()
                         for i, p in enumerate(pieces)]
-        # White space that no piece of B has after another character; A never has any there.
-        cuts = [c for c in " \n\t" if not any(re.search(rf"\S{c}", p.replace(BLANK, " ")) for p in pieces)]
-        self.cut = re.compile(rf"(?=[{''.join(cuts)}])(?<=\S)" if cuts else r"(?!)")
-        # B puts a blank before every text; a letter takes it and is left out again.
-        self.lead = len(self.b.encode("x"))
-        self.memory: dict[str, Aligned | None] = {}
-
-    def pieces(self, text: str) -> list[str]:
-        """``text``, after a blank, in pieces that both tokenizers cut off."""
-        return self.cut.split(" " + text)
-
-    def aligned(self, piece: str) -> Aligned | None:
-        """The alignment of a piece; None where tokens do not give its bytes back."""
-        if piece in self.memory:
-            return self.memory[piece]
-        found = self.compared(piece)
-        if len(piece) <= REMEMBERED_LENGTH:
-            if len(self.memory) >= REMEMBERED:
-                self.memory.clear()
-            self.memory[piece] = found
-        return found
+        self.lengths_a, self.lengths_b = (np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
+        # Ids as text, each with the mark that may follow it: A's before "," and "|", B's before "," and ";".
+        self.written = [f"{i}{mark}" for size, marks in ((len(self.bytes_a), ",|"), (len(self.bytes_b), ",;"))
+                        for mark in marks for i in range(size)]
 
-    def compared(self, piece: str) -> Aligned | None:
-        a = self.a.encode(piece, add_special_tokens=False).ids
-        b = self.b.encode("x" + piece)[self.lead:]
-        own = piece.encode()
-        bytes_a, bytes_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
-        if b"".join(bytes_a) != own or b"".join(bytes_b) != own:
-            return None
-        ends_a, ends_b = np.cumsum([len(t) for t in bytes_a]), np.cumsum([len(t) for t in bytes_b])
-        # Two tokens overlap in exactly one stretch between neighbouring ends of any token.
-        ends = np.union1d(ends_a, ends_b)
-        pairs = (np.array(a, np.uint64)[np.searchsorted(ends_a, ends)] << np.uint64(32)) \
-            | np.array(b, np.uint64)[np.searchsorted(ends_b, ends)]
-        shared = np.intersect1d(ends_a, ends_b)
-        to_a, to_b = np.searchsorted(ends_a, shared) + 1, np.searchsorted(ends_b, shared) + 1
-        groups, from_a, from_b = [], 0, 0
-        for i, j in zip(to_a.tolist(), to_b.tolist()):
-            groups.append(f"{','.join(map(str, a[from_a:i]))}|{','.join(map(str, b[from_b:j]))}")
-            from_a, from_b = i, j
-        return Aligned(len(a), len(b), len(groups), pairs, ";".join(groups))
+    def encoded(self, text: str | None) -> tuple[bytes, bytes]:
+        """Packed ids of a blank and ``text`` in both tokenizers; none if its bytes do not come back."""
+        if not text:
+            return b"", b""
+        a, b, own = self.a.encode_ordinary(" " + text), self.b.encode(text), (" " + text).encode()
+        if b"".join(map(self.bytes_a.__getitem__, a)) != own or b"".join(map(self.bytes_b.__getitem__, b)) != own:
+            return b"", b""
+        return np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()
 
 
-_ALIGNERS: dict[int, Aligner] = {}
+_ENCODERS: dict[int, Encoders] = {}
 
 
-def worker_aligner(files: Broadcast) -> Aligner:
-    """This worker's aligner for the two broadcast tokenizer files."""
+def worker_encoders(files: Broadcast) -> Encoders:
+    """This worker's encoders for the two broadcast tokenizer files."""
     key = hash(files.value)
-    if key not in _ALIGNERS:
-        _ALIGNERS[key] = Aligner(*files.value)
-    in_use(_ALIGNERS[key].memory)
-    return _ALIGNERS[key]
-
-
-def counted_links(aligner: Aligner, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of ids linked in the texts of ``batches``, with how often; pairs may repeat."""
-    counts: Counter[str] = Counter()
-
-    def added_up() -> tuple[np.ndarray, np.ndarray]:
-        found = [aligner.aligned(piece).pairs for piece in counts]
-        times = np.repeat(np.fromiter(counts.values(), np.int64, len(counts)), [len(p) for p in found])
-        counts.clear()
-        return np.concatenate(found), times
-
-    for batch in batches:
-        for text in batch.column(0):
-            text = text.as_py()
-            if not text:
-                continue
-            pieces = aligner.pieces(text)
-            if all(aligner.aligned(piece) is not None for piece in set(pieces)):
-                counts.update(pieces)
-            if len(counts) >= COUNTED:
-                yield added_up()
-    if counts:
-        yield added_up()
+    if key not in _ENCODERS:
+        _ENCODERS[key] = Encoders(*files.value)
+    return _ENCODERS[key]
+
+
+class Alignment:
+    """The links and groups of several documents that have tokens, from their ids."""
+
+    def __init__(self, encoders: Encoders, a: list[np.ndarray], b: list[np.ndarray]):
+        self.encoders, self.a, self.b = encoders, np.concatenate(a), np.concatenate(b)
+        self.n_a, self.n_b = (np.array([len(ids) for ids in x]) for x in (a, b))
+        # Both tokenizers cover the same bytes, so documents end together.
+        ends_a, ends_b = np.cumsum(encoders.lengths_a[self.a]), np.cumsum(encoders.lengths_b[self.b])
+        of_a, of_b = np.zeros(ends_a[-1] + 1, bool), np.zeros(ends_a[-1] + 1, bool)
+        of_a[ends_a], of_b[ends_b] = True, True
+        # Two tokens overlap in exactly one stretch between neighbouring ends of any token.
+        ends = np.flatnonzero(of_a | of_b)
+        self.ends_a, self.ends_b = of_a[ends], of_b[ends]
+        self.link_a, self.link_b = np.cumsum(self.ends_a) - self.ends_a, np.cumsum(self.ends_b) - self.ends_b
+        self.starts = np.searchsorted(self.link_a, np.cumsum(self.n_a) - self.n_a)
+
+    def pairs(self) -> np.ndarray:
+        """A's and B's id of every link, as one number."""
+        return (self.a[self.link_a].astype(np.uint64) << np.uint64(32)) | self.b[self.link_b].astype(np.uint64)
+
+    def per_document(self, values: np.ndarray) -> np.ndarray:
+        """``values`` of links summed for each document."""
+        return np.add.reduceat(values.astype(np.int64), self.starts)
+
+    def groups(self) -> list[str]:
+        """The ids of every document's groups as text."""
+        last = self.ends_a & self.ends_b
+        after_a, after_b = self.link_a[last] + 1, self.link_b[last] + 1
+        group_a = np.repeat(np.arange(len(after_a)), np.diff(after_a, prepend=0))
+        group_b = np.repeat(np.arange(len(after_b)), np.diff(after_b, prepend=0))
+        ends_a, ends_b = np.zeros(len(self.a), bool), np.zeros(len(self.b), bool)
+        ends_a[after_a - 1], ends_b[after_b - 1] = True, True
+        size_a, size_b = len(self.encoders.bytes_a), len(self.encoders.bytes_b)
+        # In every group A's ids come first, then B's.
+        codes = np.empty(len(self.a) + len(self.b), np.int64)
+        codes[np.arange(len(self.a)) + np.concatenate([[0], after_b])[group_a]] = self.a + size_a * ends_a
+        codes[np.arange(len(self.b)) + after_a[group_b]] = 2 * size_a + self.b + size_b * ends_b
+        written, ends = self.encoders.written, np.cumsum(self.n_a + self.n_b)
+        return ["".join(map(written.__getitem__, codes[end - n:end].tolist()))[:-1]
+                for end, n in zip(ends.tolist(), (self.n_a + self.n_b).tolist())]
+
+
+def aligned_blocks(encoders: Encoders, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Alignment]]:
+    """Row numbers and the alignment of documents with tokens, some at a time; columns ``a`` and ``b``."""
+    rows, a, b, held = [], [], [], 0
+    for n, (own_a, own_b) in enumerate(zip(batch.column("a"), batch.column("b"))):
+        own_a = own_a.as_py()
+        if own_a:
+            rows.append(n)
+            a.append(np.frombuffer(own_a, np.int32))
+            b.append(np.frombuffer(own_b.as_py(), np.int32))
+            held += len(own_a)
+        if held >= BLOCK_BYTES:
+            yield np.array(rows), Alignment(encoders, a, b)
+            rows, a, b, held = [], [], [], 0
+    if rows:
+        yield np.array(rows), Alignment(encoders, a, b)
 
 
 def mixed(keys: np.ndarray, level: int) -> np.ndarray:
@@ -193,18 +197,40 @@ class PairHash:
         return found
 
 
-def distinct_pairs(docs: DataFrame, files: Broadcast) -> DataFrame:
-    """Every pair of ids that is linked anywhere in ``docs`` (text), once."""
+def encoded(docs: DataFrame, files: Broadcast) -> DataFrame:
+    """(id, a, b) with the packed token ids of every text of ``docs`` (id, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs, _ in counted_links(worker_aligner(files), batches):
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(pairs).astype(np.int64))], ["pair"])
+        encoders = worker_encoders(files)
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                ids = [encoders.encoded(text.as_py()) for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *(pa.array(c, pa.binary()) for c in zip(*ids))], ["id", "a", "b"])
 
-    return stored(docs.select("text").mapInArrow(run, "pair long").distinct(), "token-pairs")
+    kind = docs.schema["id"].dataType.simpleString()
+    return stored(docs.mapInArrow(run, f"id {kind}, a binary, b binary"), "token-ids")
 
 
-def link_counts(docs: DataFrame, files: Broadcast, places: Broadcast) -> np.ndarray:
-    """How often every hashed pair is linked in ``docs``, in the order of places."""
+def distinct_pairs(tokens: DataFrame, files: Broadcast) -> DataFrame:
+    """Every pair of ids that is linked anywhere, once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)
+        for batch in batches:
+            for _, alignment in aligned_blocks(worker_encoders(files), batch):
+                seen = np.union1d(seen, alignment.pairs())
+                if len(seen) >= SLICE_PAIRS:
+                    yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int64))], ["pair"])
+                    seen = seen[:0]
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int64))], ["pair"])
+
+    return stored(tokens.select("a", "b").mapInArrow(run, "pair long").distinct(), "token-pairs")
+
+
+def link_counts(tokens: DataFrame, files: Broadcast, places: Broadcast) -> np.ndarray:
+    """How often every hashed pair is linked, in the order of places."""
     size = len(places.value.pairs)
     kind = "part int, branch int, counts binary"
 
@@ -214,9 +240,10 @@ def link_counts(docs: DataFrame, files: Broadcast, places: Broadcast) -> np.ndar
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for pairs, times in counted_links(worker_aligner(files), batches):
-            place = places.value.places(pairs)
-            np.add.at(total, place[place >= 0], times[place >= 0])
+        for batch in batches:
+            for _, alignment in aligned_blocks(worker_encoders(files), batch):
+                place = places.value.places(alignment.pairs())
+                np.add.at(total, place[place >= 0], 1)
         branch = TaskContext.get().partitionId() % BRANCHES
         for part in range(0, size, PART):
             if total[part:part + PART].any():
@@ -230,7 +257,7 @@ def link_counts(docs: DataFrame, files: Broadcast, places: Broadcast) -> np.ndar
         for part, counts in total.items():
             yield packed(part, 0, counts)
 
-    vectors = docs.select("text").mapInArrow(counted, kind)
+    vectors = tokens.select("a", "b").mapInArrow(counted, kind)
     for keys in (("part", "branch"), ("part",)):
         vectors = vectors.repartition(*keys).mapInArrow(summed, kind)
     result, seen = np.zeros(size, np.int64), set()
@@ -259,49 +286,35 @@ class LinkTable:
         return LinkTable(places, counts, counts == highest[b])
 
 
-RESULT = ("n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
+RESULT = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
-def with_links(docs: DataFrame, files: Broadcast, table: Broadcast) -> DataFrame:
-    """``docs`` (id, text, best, total) with counts looked up, and all result columns."""
-    columns = [c.split()[0] for c in RESULT.split(",")]
+def with_links(tokens: DataFrame, files: Broadcast, table: Broadcast) -> DataFrame:
+    """``tokens`` with the result columns; counts add to those that an earlier slice gave."""
+    before = [c for c in RESULT[4:] if c in tokens.columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, links = worker_aligner(files), table.value
-        memory: dict[str, tuple | None] = {}
-
-        def looked_up(piece: str) -> tuple | None:
-            found = aligner.aligned(piece)
-            if found is None:
-                return None
-            place = links.places.places(found.pairs)
-            place = place[place >= 0]
-            return (found.n_a, found.n_b, found.n_groups, len(found.pairs), int(links.best[place].sum()),
-                    int(links.counts[place].sum()), found.groups)
-
-        def document(text: str | None) -> tuple:
-            pieces = aligner.pieces(text) if text else []
-            if len(memory) >= REMEMBERED:
-                memory.clear()
-            for piece in set(pieces).difference(memory):
-                memory[piece] = looked_up(piece)
-            rows = [memory[piece] for piece in pieces]
-            if not rows or None in rows:
-                return 0, 0, 0, 0, 0, 0, ""
-            *numbers, groups = zip(*rows)
-            return *map(sum, numbers), ";".join(groups)
-
-        for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                rows = [document(text.as_py()) for text in part.column(1)]
-                made = [pa.array(c) for c in zip(*rows)]
-                for n, before in ((4, "best"), (5, "total")):
-                    made[n] = pa.compute.add(made[n], part.column(part.schema.get_field_index(before)))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *made], ["id", "text", *columns])
-
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"id {kind}, text string, {RESULT}")
+        encoders, links = worker_encoders(files), table.value
+        for batch in (b.slice(start, 1024) for b in batches for start in range(0, b.num_rows, 1024)):
+            numbers = np.zeros((len(RESULT), batch.num_rows), np.int64)
+            groups = np.full(batch.num_rows, "", object)
+            for rows, found in aligned_blocks(encoders, batch):
+                place = links.places.places(found.pairs())
+                known = place >= 0
+                numbers[:, rows] = [found.n_a, found.n_b, found.per_document(found.ends_a & found.ends_b),
+                                    found.per_document(np.ones(len(place))),
+                                    found.per_document(known & links.best[place]),
+                                    found.per_document(np.where(known, links.counts[place], 0))]
+                groups[rows] = found.groups()
+            for c in before:
+                numbers[RESULT.index(c)] += batch.column(c).to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("id", "a", "b")), *map(pa.array, numbers), pa.array(groups, pa.string())],
+                ["id", "a", "b", *RESULT, "groups"])
+
+    kind = ", ".join([f"id {tokens.schema['id'].dataType.simpleString()}", "a binary", "b binary",
+                      *(f"{c} long" for c in RESULT), "groups string"])
+    return tokens.mapInArrow(run, kind)
 
 
 def aligned_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id_col: str = "doc_id",
@@ -318,27 +331,24 @@ def aligned_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id_col:
     text.  Ids may be null or repeat; every row counts.
 
     Lookups take ``slice_pairs`` pairs at a time, so their memory does not
-    grow with the corpus; a corpus with more distinct pairs is read once more
-    for each further slice.
+    grow with the corpus; the stored ids are read twice more for each further
+    slice.
     """
     ship_package(docs.sparkSession)
     context = docs.sparkSession.sparkContext
     with open(tokenizer_a, encoding="utf-8") as a, open(tokenizer_b, "rb") as b:
         files = context.broadcast((a.read(), b.read()))
-    result = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                         F.lit(0).cast("long").alias("best"), F.lit(0).cast("long").alias("total"))
-    texts = docs.select(F.col(text_col).alias("text"))
-    pairs = distinct_pairs(texts, files)
+    tokens = encoded(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), files)
+    pairs = distinct_pairs(tokens, files)
     slices = max(1, -(-pairs.count() // slice_pairs))
     # All pairs of a B id are in one slice, which therefore knows its highest count.
     number = F.pmod(F.xxhash64(F.col("pair").bitwiseAND(0xFFFFFFFF)), F.lit(slices))
+    result = tokens
     for n in range(slices):
         own = pairs.where(number == n).toArrow().column("pair").to_numpy().astype(np.uint64)
         places = context.broadcast(PairHash(own))
-        table = context.broadcast(LinkTable.of(places.value, link_counts(texts, files, places)))
-        found = with_links(result, files, table)
+        table = context.broadcast(LinkTable.of(places.value, link_counts(tokens, files, places)))
+        result = with_links(result, files, table)
         if n < slices - 1:
-            found = stored(found, "aligned-documents")
-        result = found.withColumnsRenamed({"n_best": "best", "count_sum": "total"}) \
-                      .select("id", "text", "best", "total") if n < slices - 1 else found
-    return result.drop("text").withColumnRenamed("id", id_col)
+            result = stored(result.select("id", "a", "b", *RESULT[4:]), "aligned-documents")
+    return result.drop("a", "b").withColumnRenamed("id", id_col)

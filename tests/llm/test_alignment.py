@@ -62,7 +62,7 @@ def plain(encoders, texts):
 # Made-up texts: odd white space, marks that tokenizers treat in their own way, and long runs.
 TEXTS = [None, "", " ", "a", "the cat  sat\n on\tthe mat.\r\n x;\r\n", "▁ is no blank", "<s>a</s> <0x41> <|endoftext|>",
          "日本語のテキスト は 空白 を 持たない", "é  x   y", "\n\n  indented\n\tcode() {\r", "a\x00b \x1c c",
-         "the cat sat", "the cat sat", "👍🏽 ok", "x" * 1500, "don't we'll I'M", "long words " * 100]
+         "the cat sat", "the cat sat", "👍🏽 ok", "x" * 1500, "don't we'll I'M", "long words " * 100, "  ", "a" + " " * 50 + "b "]
 
 
 def test_matches_whole_text_encoding(spark, encoders):
@@ -75,6 +75,14 @@ def test_matches_whole_text_encoding(spark, encoders):
     assert aligned_tokens(docs.limit(0), *FILES).count() == 0
 
 
+def test_very_long_texts(spark):
+    # Made-up texts without a place to cut, and one of many words.
+    texts = ["x" * 200_000, " " * 200_000 + "y", "some words and more " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = aligned_tokens(docs, *FILES).collect()
+    assert all(r["n_a"] > 0 and r["n_b"] > 0 and r["n_links"] >= max(r["n_a"], r["n_b"]) for r in found)
+
+
 def test_repeated_rows_and_missing_ids_count(spark, encoders):
     docs = spark.createDataFrame([(None, "the cat"), (1, "the cat"), (1, "the cat")], "doc_id long, text string")
     found = sorted(tuple(r)[1:] for r in aligned_tokens(docs, *FILES).collect())
