@@ -71,6 +71,7 @@ class Encoders:
         pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(BLANK, " ").encode()
                         for i, p in enumerate(pieces)]
+        self.packed = np.dtype("<u2" if max(len(self.bytes_a), len(self.bytes_b)) <= 1 << 16 else "<i4")
         self.lengths_a, self.lengths_b = (np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
         # Ids as text, each with the mark that may follow it: A's before "," and "|", B's before "," and ";".
         self.written = [f"{i}{mark}" for size, marks in ((len(self.bytes_a), ",|"), (len(self.bytes_b), ",;"))
@@ -83,7 +84,7 @@ class Encoders:
         a, b, own = self.a.encode_ordinary(" " + text), self.b.encode(text), (" " + text).encode()
         if b"".join(map(self.bytes_a.__getitem__, a)) != own or b"".join(map(self.bytes_b.__getitem__, b)) != own:
             return b"", b""
-        return np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()
+        return np.array(a, self.packed).tobytes(), np.array(b, self.packed).tobytes()
 
 
 _ENCODERS: dict[int, Encoders] = {}
@@ -101,7 +102,7 @@ class Alignment:
     """The links and groups of several documents that have tokens, from their ids."""
 
     def __init__(self, encoders: Encoders, a: list[np.ndarray], b: list[np.ndarray]):
-        self.encoders, self.a, self.b = encoders, np.concatenate(a), np.concatenate(b)
+        self.encoders, self.a, self.b = encoders, np.concatenate(a).astype(np.int64), np.concatenate(b).astype(np.int64)
         self.n_a, self.n_b = (np.array([len(ids) for ids in x]) for x in (a, b))
         # Both tokenizers cover the same bytes, so documents end together.
         ends_a, ends_b = np.cumsum(encoders.lengths_a[self.a]), np.cumsum(encoders.lengths_b[self.b])
@@ -146,8 +147,8 @@ def aligned_blocks(encoders: Encoders, batch: pa.RecordBatch) -> Iterator[tuple[
         own_a = own_a.as_py()
         if own_a:
             rows.append(n)
-            a.append(np.frombuffer(own_a, np.int32))
-            b.append(np.frombuffer(own_b.as_py(), np.int32))
+            a.append(np.frombuffer(own_a, encoders.packed))
+            b.append(np.frombuffer(own_b.as_py(), encoders.packed))
             held += len(own_a)
         if held >= BLOCK_BYTES:
             yield np.array(rows), Alignment(encoders, a, b)
@@ -289,8 +290,11 @@ class LinkTable:
 RESULT = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
 
 
-def with_links(tokens: DataFrame, files: Broadcast, table: Broadcast) -> DataFrame:
-    """``tokens`` with the result columns; counts add to those that an earlier slice gave."""
+def with_links(tokens: DataFrame, files: Broadcast, table: Broadcast, last: bool) -> DataFrame:
+    """The result columns of ``tokens``; counts add to those that an earlier slice gave.
+
+    Before the ``last`` slice the token ids are handed on instead of the groups.
+    """
     before = [c for c in RESULT[4:] if c in tokens.columns]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -305,15 +309,16 @@ def with_links(tokens: DataFrame, files: Broadcast, table: Broadcast) -> DataFra
                                     found.per_document(np.ones(len(place))),
                                     found.per_document(known & links.best[place]),
                                     found.per_document(np.where(known, links.counts[place], 0))]
-                groups[rows] = found.groups()
+                if last:
+                    groups[rows] = found.groups()
             for c in before:
                 numbers[RESULT.index(c)] += batch.column(c).to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("id", "a", "b")), *map(pa.array, numbers), pa.array(groups, pa.string())],
-                ["id", "a", "b", *RESULT, "groups"])
+            handed_on = [pa.array(groups, pa.string())] if last else [batch.column("a"), batch.column("b")]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, numbers), *handed_on], columns)
 
-    kind = ", ".join([f"id {tokens.schema['id'].dataType.simpleString()}", "a binary", "b binary",
-                      *(f"{c} long" for c in RESULT), "groups string"])
+    columns = ["id", *RESULT, *(["groups"] if last else ["a", "b"])]
+    kind = ", ".join([f"id {tokens.schema['id'].dataType.simpleString()}", *(f"{c} long" for c in RESULT),
+                      "groups string" if last else "a binary, b binary"])
     return tokens.mapInArrow(run, kind)
 
 
@@ -348,7 +353,8 @@ def aligned_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str, id_col:
         own = pairs.where(number == n).toArrow().column("pair").to_numpy().astype(np.uint64)
         places = context.broadcast(PairHash(own))
         table = context.broadcast(LinkTable.of(places.value, link_counts(tokens, files, places)))
-        result = with_links(result, files, table)
-        if n < slices - 1:
+        last = n == slices - 1
+        result = with_links(result, files, table, last)
+        if not last:
             result = stored(result.select("id", "a", "b", *RESULT[4:]), "aligned-documents")
-    return result.drop("a", "b").withColumnRenamed("id", id_col)
+    return result.withColumnRenamed("id", id_col)
