@@ -24,10 +24,11 @@ ASSIGNED = (r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\
 ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 KINDS = ["assign", "access", "hex", "random"]
-# Long strings with a digit among letters, put to the tests.
-CANDIDATE = r"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+# Long strings; those with a digit among letters are put to the tests.
+CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 FALSE_DISCOVERIES = 0.05
-P_STEPS = 1000
+# Chances are rounded up to steps of their logarithm, so many to a factor of e.
+P_STEPS = 20
 LENGTH_BAND = 8
 
 SPAN = "struct<start:int,kind:int,end:int>"
@@ -36,12 +37,15 @@ SPAN = "struct<start:int,kind:int,end:int>"
 def matches(text: Column, pattern: str, kind: int, keep: Column | None = None) -> Column:
     """Spans of all matches, from the lengths of the matches and of what lies between them.
 
-    ``keep`` is an array saying for each match whether it counts.
+    ``keep`` is an array saying for each match whether it counts.  The arrays
+    are zipped, since a lambda would compute any other array anew for each
+    element, and a text may hold thousands.
     """
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    lengths = F.transform(found, lambda m, n: F.struct(
-        F.length(F.get(between, n)).alias("gap"), F.length(m).alias("own"),
-        (F.lit(True) if keep is None else F.get(keep, n)).alias("keep")))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    between = F.transform(F.split(text, pattern, -1), F.length)
+    counts = F.transform(found, lambda m: F.lit(True)) if keep is None else keep
+    lengths = F.filter(F.arrays_zip(between.alias("gap"), F.transform(found, F.length).alias("own"),
+                                    counts.alias("keep")), lambda m: m["own"].isNotNull())
     none = F.array().cast(f"array<{SPAN}>")
     start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
@@ -84,12 +88,17 @@ def randomness(value: Column) -> Column:
     letter = F.when(size == 62, 26 / size).otherwise(1 - digit)
     change = 1 - digit * digit - F.when(size == 62, 2.0).otherwise(1.0) * letter * letter
     runs = (F.length(kinds) - 1 - (n - 1) * change) / F.sqrt((n - 1) * change * (1 - change))
+    # Sums of the symbols' codes, their squares and the products of neighbours, in one pass.
     codes = F.transform(chars, lambda c: F.ascii(c).cast("double"))
-    mean = F.aggregate(codes, F.lit(0.0), lambda s, c: s + c) / n
-    spread = F.aggregate(codes, F.lit(0.0), lambda s, c: s + (c - mean) * (c - mean))
-    lagged = F.aggregate(F.sequence(F.lit(0), F.length(value) - 2), F.lit(0.0), lambda s, i: s + (
-        F.get(codes, i) - mean) * (F.get(codes, i + 1) - mean))
-    serial = F.when(spread > 0, lagged / spread * F.sqrt(n)).otherwise(F.sqrt(n))
+    zero = F.struct(*[F.lit(0.0).alias(c) for c in ("sum", "squares", "products", "last")])
+    sums = F.aggregate(codes, zero, lambda s, c: F.struct(
+        (s["sum"] + c).alias("sum"), (s["squares"] + c * c).alias("squares"),
+        (s["products"] + s["last"] * c).alias("products"), c.alias("last")))
+    mean = sums["sum"] / n
+    spread = sums["squares"] - n * mean * mean
+    ends = F.ascii(value) + sums["last"]
+    lagged = sums["products"] - mean * (2 * sums["sum"] - ends) + (n - 1) * mean * mean
+    serial = F.when(spread > 1e-6 * n, lagged / spread * F.sqrt(n)).otherwise(F.sqrt(n))
     # Only an uneven alphabet speaks against randomness, not a too even one.
     total = F.pow(F.greatest(uniform, F.lit(0.0)), F.lit(2.0)) + runs * runs + serial * serial
     # The sum of three squares as a normal value (cube-root approximation).
@@ -98,21 +107,22 @@ def randomness(value: Column) -> Column:
 
 def random_spans(docs: DataFrame) -> DataFrame:
     """(id, hash, spans) of the candidates that pass for random, for (id, text) rows."""
-    places = docs.where(F.col("text").rlike(CANDIDATE)).select(
-        "id", F.xxhash64("text").alias("hash"), "text",
-        F.explode(matches(F.col("text"), CANDIDATE, KINDS.index("random"))).alias("span"))
-    value = F.substring("text", F.col("span.start") + 1, F.col("span.end") - F.col("span.start"))
-    tested = stored(places.select("id", "hash", "span", value.alias("value")).select(
+    text, found = F.col("text"), F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))
+    mixed = F.transform(found, lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]"))
+    spans = matches(text, CANDIDATE, KINDS.index("random"), mixed)
+    places = docs.where(text.rlike(CANDIDATE)).select("id", F.xxhash64("text").alias("hash"), F.explode(F.arrays_zip(
+        spans.alias("span"), F.filter(found, lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]")).alias("value"))).alias("m"))
+    tested = stored(places.select("id", "hash", "m.span", "m.value").select(
         "id", "hash", "span", F.floor(F.length("value") / LENGTH_BAND).cast("int").alias("band"),
-        F.ceil(randomness(F.col("value")) * P_STEPS).cast("int").alias("step")), "secret-candidates")
-    # At most P_STEPS rows for each band of lengths, whatever the corpus holds.
+        F.ceil(F.log(randomness(F.col("value"))) * P_STEPS).cast("int").alias("step")), "secret-candidates")
+    # Some thousand rows at most for each band of lengths, whatever the corpus holds.
     steps = tested.groupBy("band", "step").agg(F.count(F.lit(1)).alias("n"))
     up = Window.partitionBy("band").orderBy("step")
     whole = Window.partitionBy("band")
     limits = (steps.select("band", "step", F.sum("n").over(up).alias("below"), F.sum("n").over(whole).alias("all"))
-                   .where(F.col("step") / P_STEPS <= FALSE_DISCOVERIES * F.col("below") / F.col("all"))
+                   .where(F.exp(F.col("step") / P_STEPS) <= FALSE_DISCOVERIES * F.col("below") / F.col("all"))
                    .groupBy("band").agg(F.max("step").alias("limit")))
-    return (tested.join(limits, "band", "left").where(F.col("step") > F.coalesce("limit", F.lit(0)))
+    return (tested.join(limits, "band", "left").where(F.col("limit").isNull() | (F.col("step") > F.col("limit")))
                   .groupBy("id", "hash").agg(F.collect_set("span").alias("spans")))
 
 
