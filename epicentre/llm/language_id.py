@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epicentre.llm.samples import WordRows, in_use, labelled_sample
@@ -84,12 +84,13 @@ class LanguageModel:
         return np.zeros(len(self.languages), np.float32)
 
 
-def trained(docs: DataFrame, per_language: int = 2000, most_words: int = 60_000, text_col: str = "text",
+def trained(docs: DataFrame, per_language: int = 2000, most_words: int = 20_000, text_col: str = "text",
             lang_col: str = "lang") -> LanguageModel:
     """A model of the languages in ``docs``, learned from rows with a language.
 
-    Learns from about ``per_language`` documents of each language, and of
-    their words knows the ``most_words`` most frequent; both bound the model.
+    Learns from about ``per_language`` documents of each language, and knows
+    the ``most_words`` most frequent words of each; both bound the model, and
+    no language takes another's words away.
     """
     ship_package(docs.sparkSession)
 
@@ -112,7 +113,8 @@ def trained(docs: DataFrame, per_language: int = 2000, most_words: int = 60_000,
     counts = (sample.select("lang", F.col("text").cast("binary").alias("text"))
                     .mapInArrow(count, "word string, lang string, n long")
                     .groupBy("word", "lang").agg(F.sum("n").alias("n"))
-                    .orderBy(F.desc("n"), "word", "lang").limit(most_words).collect())
+                    .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
+                    .where(F.col("rank") <= most_words).drop("rank").orderBy(F.desc("n"), "word", "lang").collect())
     return LanguageModel(sorted({r["lang"] for r in counts}), [tuple(r) for r in counts])
 
 
