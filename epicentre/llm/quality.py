@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from epicentre.llm.samples import WordRows, in_use, labelled_sample
+from epicentre.llm.samples import WordRows, in_use
 from epicentre.session import ship_package
 
 # Words and shapes are hashed to this many vectors of this many dimensions.
@@ -41,7 +41,7 @@ def index_vectors() -> np.ndarray:
 
 def slots(word: bytes) -> tuple[int, int]:
     """The slots of a word and of its shape."""
-    shape = word[:40]
+    shape = word
     for pattern, sign in SHAPES:
         shape = pattern.sub(sign, shape)
     return xxh3_64_intdigest(word) % SLOTS, xxh3_64_intdigest(b" " + shape) % SLOTS
@@ -167,13 +167,13 @@ def fitted(vectors: np.ndarray, x: np.ndarray, y: np.ndarray, hidden: int = 32,
     return model
 
 
-def trained(docs: DataFrame, labelled: DataFrame, label: str, per_label: int = 5000,
-            text_col: str = "text") -> QualityModel:
+def trained(docs: DataFrame, labelled: DataFrame, label: str, text_col: str = "text") -> QualityModel:
     """A model whose word vectors come from all of ``docs``.
 
-    The network learns ``label`` (0 or 1) from about ``per_label`` rows of
-    each value in ``labelled``, which has the texts too.  Rows without a label
-    are left out; without any row the score is one half for every text.
+    The network learns ``label`` (0 or 1) from all rows of ``labelled``, a
+    bounded sample that has the texts too: their features, not their texts,
+    are gathered in one place.  Rows without a label are left out; without any
+    row the score is one half for every text.
     """
     vectors = word_vectors(docs, text_col)
     shared = docs.sparkSession.sparkContext.broadcast(vectors)
@@ -184,9 +184,8 @@ def trained(docs: DataFrame, labelled: DataFrame, label: str, per_label: int = 5
             rows = [pooling.features(text.as_py()).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["label", "features"])
 
-    sample = labelled_sample(labelled.select(F.col(label).cast("int").alias("label"), F.col(text_col).alias("text")),
-                             "label", "text", per_label)
-    rows = (sample.select("label", F.col("text").cast("binary").alias("text"))
+    rows = (labelled.where(F.col(label).isNotNull())
+                    .select(F.col(label).cast("int").alias("label"), F.col(text_col).cast("binary").alias("text"))
                   .mapInArrow(pooled, "label int, features binary").orderBy("features").collect())
     if not rows:
         return QualityModel(vectors, np.zeros(FEATURES), np.ones(FEATURES),
@@ -218,7 +217,10 @@ def scored(docs: DataFrame, model: QualityModel, id_col: str = "doc_id", text_co
 
 
 def accepted(docs: DataFrame, model: QualityModel, least: float, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text scores ``least`` or more."""
+    """The rows of ``docs``, unchanged, whose text scores ``least`` or more.
+
+    Null and empty texts all get one score, so all of them stay or all go.
+    """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     place = docs.columns.index(text_col)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from epicentre.llm import (alignment, bpe, decontaminate, embedding_dedup, hard_negatives, language_id, line_dedup,
                            minhash_dedup, quality, secret_scan, sharding, token_files, warc)
-from epicentre.llm.samples import in_fold
+from epicentre.llm.samples import in_fold, labelled_sample
 from epicentre.session import fresh_work_dir
 from epicentre.sources.tables import read_table
 
@@ -72,9 +72,13 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id") -> quality.QualityModel:
-    """A quality model from the labels outside the held-out fifth of the ids."""
-    own = labels.where(~in_fold(doc_id, 5, 0)).select(doc_id, "quality")
-    return quality.trained(docs, docs.select(doc_id, "text").join(own, doc_id), "quality")
+    """A quality model from about 5,000 documents of each label, outside the held-out fifth of the ids.
+
+    They are chosen from the labels alone, by a hash of the id, so that no
+    text moves for it; their ids are few enough to be broadcast.
+    """
+    own = labelled_sample(labels.where(~in_fold(doc_id, 5, 0)).select(doc_id, "quality"), "quality", doc_id, 5000)
+    return quality.trained(docs, docs.select(doc_id, "text").join(F.broadcast(own), doc_id), "quality")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

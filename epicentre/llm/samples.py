@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def labelled_sample(docs: DataFrame, label: str, text: str, per_label: int) -> DataFrame:
-    """About ``per_label`` rows of each label, all of a rare one, chosen by a hash of the text.
+def labelled_sample(docs: DataFrame, label: str, key: str, per_label: int) -> DataFrame:
+    """About ``per_label`` rows of each label, all of a rare one, chosen by a hash of ``key``.
 
-    The same texts are chosen whatever the order or partitioning of the rows.
+    The same keys are chosen whatever the order or partitioning of the rows.
     Labels are few, such as languages or grades.
     """
     counts = {r[label]: r["count"] for r in docs.where(F.col(label).isNotNull()).groupBy(label).count().collect()}
     if not counts:
         return docs.limit(0)
     share = F.create_map(*[x for k, n in counts.items() for x in (F.lit(k), F.lit(min(1.0, per_label / n)))])
-    place = F.pmod(F.xxhash64(text, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
+    place = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     return docs.where(F.col(label).isNotNull() & (place < F.element_at(share, F.col(label))))
 
 

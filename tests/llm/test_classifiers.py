@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 
 from epicentre.llm import language_id, quality, queries
+from epicentre.llm.samples import labelled_sample
 
 
 def fold(doc_id, folds):
@@ -53,3 +54,21 @@ def test_quality_of_odd_texts(spark):
         scores = [r["score"] for r in quality.scored(docs, model).collect()]
         assert len(scores) == 5 and all(0 <= s <= 1 for s in scores)
     assert quality.scored(docs.limit(0), model).count() == 0
+
+
+def test_small_language_keeps_its_words_beside_a_large_one(spark):
+    # Made-up words: a language of 3 documents beside one of 300 with far more frequent words.
+    rows = [(n, " ".join(f"big{chr(97 + k % 26)}{chr(97 + k // 26)}" for k in range(60)), "aa") for n in range(300)]
+    rows += [(1000 + n, "kleen woord daar", "bb") for n in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.trained(docs, most_words=10)
+    asked = spark.createDataFrame([(1, "kleen daar"), (2, "bigaa bigba")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language_id.predicted(asked, model).collect()} == {1: "bb", 2: "aa"}
+
+
+def test_training_rows_are_chosen_without_moving_texts(spark, sf01):
+    docs, labels = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("documents", "labels"))
+    own = labelled_sample(labels.select("doc_id", "quality"), "quality", "doc_id", 50)
+    counts = {r["quality"]: r["count"] for r in own.groupBy("quality").count().collect()}
+    assert all(20 < n < 90 for n in counts.values())
+    assert docs.join(own, "doc_id").count() <= sum(counts.values())
