@@ -22,11 +22,12 @@ from epicentre.functions.avro import decode_framed, encode_framed
 from epicentre.functions.mollweide import with_mollweide
 from epicentre.functions.timeparts import epoch_ms_to_ntz, with_event_times
 from epicentre.operators import quality
+from epicentre.operators.decluster import declustered
 from epicentre.operators.dedupe import first_per_key
 from epicentre.operators.geocode import GeoIndex, build_index, geocode_detail
-from epicentre.plans import load, reports, star
+from epicentre.plans import geography, history, load, reports, star
 from epicentre.schema import (
-    ACCEPTED_STATUS, ACCEPTED_TSUNAMI, FEED_SCHEMA, RECORD_COLUMNS, RECORD_FIELDS,
+    ACCEPTED_STATUS, ACCEPTED_TSUNAMI, FEED_SCHEMA, LANDED_SCHEMA, RECORD_COLUMNS, RECORD_FIELDS,
     REQUIRED_RECORD_FIELDS,
 )
 from epicentre.session import checkpoint_root, fresh_work_dir
@@ -34,6 +35,7 @@ from epicentre.sources import landed as landed_src
 from epicentre.sources import layers as layer_src
 from epicentre.sources import log as log_src
 from epicentre.sources.feed import flatten_features
+from epicentre.sources.snapshots import SnapshotTable
 from epicentre.sources.tables import read_table, table_path
 from epicentre.streaming.log_stream import start_log_stream, stream_dirs
 
@@ -64,16 +66,18 @@ def landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "quake_landed")
 
 
-_GEO_INDEXES: dict[tuple[str, str], GeoIndex] = {}
+_GEO_INDEXES: dict[tuple, GeoIndex] = {}
 
 
 def geo_index(spark: SparkSession, tables_dir: str) -> GeoIndex:
-    """The boundary index of a tables folder, built once per application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir))
+    """The index of the boundary layers, built once per application for each content."""
+    layers = [read_table(spark, tables_dir, name) for name in ("admin0_shapes", "admin1_shapes")]
+    content = [layer.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*layer.columns).cast("decimal(38,0)"))).first()
+               for layer in layers]
+    key = (spark.sparkContext.applicationId, *map(tuple, content))
     if key not in _GEO_INDEXES:
         checkpoint_root(spark)
-        _GEO_INDEXES[key] = build_index(read_table(spark, tables_dir, "admin0_shapes"),
-                                        read_table(spark, tables_dir, "admin1_shapes"))
+        _GEO_INDEXES[key] = build_index(*layers)
     return _GEO_INDEXES[key]
 
 
@@ -409,6 +413,38 @@ def schema_evolution_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return append_widening(spark, batch, target)
 
 
+def event_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All versions of all events from the landed table and the log, with validity intervals."""
+    checkpoint_root(spark)
+    table = history.history_table(fresh_work_dir(spark, "history"))
+    received = history.landed_versions(landed_rows(spark, tables_dir)).unionByName(
+        history.logged_versions(message_log(spark, tables_dir), schemas(spark, tables_dir)))
+    return history.add_versions(spark, table, received)
+
+
+def refresh_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed events whose country or region the current layers change, with both places."""
+    checkpoint_root(spark)
+    work = fresh_work_dir(spark, "geography")
+    landed = SnapshotTable(os.path.join(work, "landed"), LANDED_SCHEMA)
+    landed.append(landed_rows(spark, tables_dir))
+    star_dir = os.path.join(work, "star")
+    star.build_star(spark, landed.read(spark), star_dir, skip_downstream=False)
+    return geography.refresh_geography(spark, landed, geo_index(spark, tables_dir), star_dir)
+
+
+# ---------------------------------------------------------------- catalogue
+
+def decluster_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mainshocks, foreshocks and aftershocks among the earthquakes of the landed table."""
+    checkpoint_root(spark)
+    magnitude = F.col("magnitude")
+    quakes = landed_rows(spark, tables_dir).where(
+        (F.col("event_type") == "earthquake") & magnitude.isNotNull() & ~F.isnan(magnitude)
+        & (F.abs(magnitude) != float("inf")))
+    return declustered(quakes.select("event_id", "magnitude", "event_time", "latitude", "longitude"))
+
+
 # ---------------------------------------------------------------- quality
 
 def dq_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:

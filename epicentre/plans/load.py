@@ -26,7 +26,7 @@ from epicentre.operators.quality import accepted_rows, rejected_rows, with_const
 from epicentre.schema import LANDED_COLUMNS, RECORD_COLUMNS
 from epicentre.sources.feed import flatten_features, time_window
 from epicentre.sources.landed import LandedTable
-from epicentre.sources.log import decode_log, run_batch, run_day, run_days_between
+from epicentre.sources.log import decode_log, read_log, run_batch, run_day, run_days_between
 from epicentre.session import cut_lineage, release
 from epicentre.sources.tables import path_exists
 
@@ -60,6 +60,11 @@ def append_new(spark: SparkSession, records: DataFrame, geo: GeoIndex,
     return fresh
 
 
+def stored_places(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions of the messages stored in ``folder``; none if it holds only an interrupted write."""
+    return spark.read.schema("topic string, partition int, offset bigint").parquet(folder)
+
+
 def set_aside(decoded: DataFrame, folder: str) -> None:
     """Store the messages of a load that cannot be loaded, each once.
 
@@ -73,7 +78,7 @@ def set_aside(decoded: DataFrame, folder: str) -> None:
     bad = checked.select(*place, "timestamp", "key", "value", "schema_id", F.when(
         F.col("reason").isNotNull(), F.array("reason")).otherwise(F.col("reasons")).alias("reasons"))
     if path_exists(spark, folder):
-        bad = cut_lineage(bad.join(spark.read.parquet(folder).select(*place), place, "left_anti"))
+        bad = cut_lineage(bad.join(stored_places(spark, folder), place, "left_anti"))
     bad.write.mode("append").parquet(folder)
 
 
@@ -162,7 +167,7 @@ def completed_runs(spark: SparkSession, progress_dir: str) -> str | None:
     """Last completed run day recorded in ``progress_dir`` (None if none)."""
     if not path_exists(spark, progress_dir):
         return None
-    row = spark.read.parquet(progress_dir).agg(F.max("run_day").alias("d")).first()
+    row = spark.read.schema("run_day date").parquet(progress_dir).agg(F.max("run_day").alias("d")).first()
     return None if row["d"] is None else row["d"].isoformat()
 
 
@@ -224,7 +229,7 @@ def publish_window(spark: SparkSession, features: DataFrame, schemas: DataFrame,
     # Compared as bytes, since columns take -0.0 and 0.0 for equal.
     framed = framed.dropDuplicates(["value"])
     if path_exists(spark, log_dir):
-        base = spark.read.parquet(log_dir).groupBy("partition").agg(
+        base = read_log(spark, log_dir).groupBy("partition").agg(
             (F.max("offset") + 1).alias("__next"))
     else:
         base = spark.createDataFrame([], "partition int, __next bigint")

@@ -23,16 +23,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any Hadoop file system."""
-    fs, hpath = _located(spark, path)
+    fs, hpath = located(spark, path)
     return bool(fs.exists(hpath))
 
 
 def is_single_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file, not a folder, on any Hadoop file system."""
-    fs, hpath = _located(spark, path)
+    fs, hpath = located(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def _located(spark: SparkSession, path: str):
+def located(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it knows it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
