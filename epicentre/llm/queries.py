@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epicentre.llm import (alignment, bpe, decontaminate, embedding_dedup, hard_negatives, language_id, line_dedup,
+from epicentre.llm import (alignment, bpe, decontaminate, embedding_dedup, language_id, line_dedup,
                            minhash_dedup, quality, secret_scan, sharding, token_files, warc)
 from epicentre.llm.samples import in_fold, labelled_sample
 from epicentre.session import fresh_work_dir
@@ -129,10 +129,3 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     page_id = [F.element_at(F.split(c, ":"), -1).cast("long") for c in ("record_id", "refers_to")]
     return records.select(page_id[0].alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page_id[1].alias("refers_to"))
-
-
-def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hard negatives of every hundredth embedding; every seventh has the next label instead of its own."""
-    vectors = read_table(spark, tables_dir, "embeddings").withColumn(
-        "label", F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")))
-    return hard_negatives.hard_negatives(vectors)

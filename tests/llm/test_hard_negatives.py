@@ -5,7 +5,6 @@ import math
 import numpy as np
 import pytest
 
-from epicentre.llm import queries
 from epicentre.llm.hard_negatives import hard_negatives
 
 
@@ -57,10 +56,3 @@ def test_odd_rows(spark):
     assert got(hard_negatives(frame)) == plain(rows)
     assert hard_negatives(frame.limit(0)).count() == 0
     assert hard_negatives(spark.createDataFrame([(0, [1e300], 1)], frame.schema)).count() == 0
-
-
-def test_whole_embeddings_table(spark, sf01, odd):
-    for folder in (sf01, odd):
-        rows = [(r["vec_id"], r["embedding"], (r["label"] + 1) % 10 if r["vec_id"] % 7 == 0 and r["label"] is not None
-                 else r["label"]) for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect()]
-        assert got(queries.mined_negatives(spark, folder)) == plain(rows)
