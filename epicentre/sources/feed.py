@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epicentre.schema import FEED_PROPERTIES_SCHEMA, FEED_PROPERTY_OF, FEED_SCHEMA, RECORD_FIELDS
+from epicentre.session import stored
+from epicentre.sources.tables import path_exists
 
 _DOCUMENT_SCHEMA = T.StructType([
     T.StructField("features", T.ArrayType(T.StructType([
@@ -28,19 +30,33 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
-def read_feed_documents(spark: SparkSession, path: str, feed_day: str | None = None) -> DataFrame:
-    """Raw GeoJSON feed documents exploded to one feature per row.
+def read_feed_documents(spark: SparkSession, path: str) -> DataFrame:
+    """(document, text) of every file in a folder of raw feed responses."""
+    return spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("document"),
+                                                        F.col("value").alias("text"))
 
-    ``feed_day`` labels the request window when the files do not carry it;
-    ``fetched_at`` is the file's modification time.
+
+def ingest_documents(docs: DataFrame, unreadable_dir: str) -> DataFrame:
+    """The 28 record fields of every feature in readable documents (document, text).
+
+    A document that is no complete, valid JSON or has no array of features is
+    stored whole in ``unreadable_dir``, once however often it is ingested, and
+    gives no row.  Missing fields are null and unknown ones ignored; numbers
+    that are not finite become null.
     """
-    docs = (spark.read.schema(_DOCUMENT_SCHEMA).option("multiLine", True).json(path)
-            .select(F.explode("features").alias("f"),
-                    F.col("_metadata.file_modification_time").alias("fetched_at")))
-    day = F.lit(feed_day).cast("date") if feed_day else F.to_date("fetched_at")
-    return docs.select(F.col("f.id").alias("id"), day.alias("feed_day"), "fetched_at",
-                       F.col("f.properties").alias("properties"),
-                       F.col("f.geometry").alias("geometry"))
+    spark = docs.sparkSession
+    parsed = stored(docs.select("document", "text", F.from_json("text", _DOCUMENT_SCHEMA).alias("parsed"),
+                                F.try_parse_json("text").isNotNull().alias("valid")), "feed-documents")
+    readable = F.col("valid") & F.col("parsed.features").isNotNull()
+    known = (spark.read.schema("document string").parquet(unreadable_dir) if path_exists(spark, unreadable_dir)
+             else spark.createDataFrame([], "document string"))
+    bad = parsed.where(~F.coalesce(readable, F.lit(False))).select("document", "text")
+    stored(bad.join(known, "document", "left_anti"), "unreadable-documents").write.mode("append").parquet(unreadable_dir)
+    rows = parsed.where(readable).select(F.explode("parsed.features").alias("f")).select(
+        "f.id", "f.properties", "f.geometry", F.lit(None).alias("feed_day"), F.lit(None).alias("fetched_at"))
+    flat = flatten_features(rows)
+    return flat.select(*[F.when(~F.isnan(n) & (F.abs(n) != float("inf")), F.col(n)).alias(n)
+                         if isinstance(t, T.DoubleType) else F.col(n) for n, t in RECORD_FIELDS])
 
 
 def time_window(features: DataFrame, start_ms: Column | int, end_ms: Column | int) -> DataFrame:
