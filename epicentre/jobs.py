@@ -25,7 +25,7 @@ from epicentre.operators import quality
 from epicentre.operators.decluster import declustered
 from epicentre.operators.dedupe import first_per_key
 from epicentre.operators.geocode import GeoIndex, build_index, geocode_detail
-from epicentre.plans import geography, history, load, reports, star
+from epicentre.plans import daily, geography, history, load, reports, star
 from epicentre.schema import (
     ACCEPTED_STATUS, ACCEPTED_TSUNAMI, FEED_SCHEMA, LANDED_SCHEMA, RECORD_COLUMNS, RECORD_FIELDS,
     REQUIRED_RECORD_FIELDS,
@@ -384,6 +384,17 @@ def stream_log_to_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed_src.LandedTable(target=landed.target).read(spark)
 
 
+def daily_feed_to_star(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """Run one day (default: the feed's last) from the feed to the star; the fact rows it adds."""
+    checkpoint_root(spark)
+    day = day or feed_day_span(spark, tables_dir)[1]
+    work = fresh_work_dir(spark, "daily")
+    landed = writable_landed(spark, tables_dir, work)
+    star.build_star(spark, landed.read(spark), os.path.join(work, "star"), skip_downstream=False)
+    return daily.run_day(spark, features(spark, tables_dir), schemas(spark, tables_dir),
+                         geo_index(spark, tables_dir), landed, work, day)
+
+
 def create_landed_table(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
     """Create the landed table if absent; describe its columns afterwards."""
     location = location or table_path(tables_dir, "quake_landed")

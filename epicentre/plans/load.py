@@ -27,12 +27,10 @@ from epicentre.schema import LANDED_COLUMNS, RECORD_COLUMNS
 from epicentre.sources.feed import flatten_features, time_window
 from epicentre.sources.landed import LandedTable
 from epicentre.sources.log import decode_log, read_log, run_batch, run_day, run_days_between
-from epicentre.session import cut_lineage, release
+from epicentre.session import cut_lineage, release, stored
 from epicentre.sources.tables import path_exists
 
 DEFAULT_SCHEMA_ID = 41
-# Sub-buckets per log partition when numbering published offsets.
-OFFSET_SALT_BUCKETS = 64
 
 
 def to_landed(records: DataFrame, geo: GeoIndex, extra: list[str] | None = None,
@@ -105,7 +103,12 @@ def load_log_batch(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo:
     event and inserts only events the table lacks.  An empty batch or a
     missing target is no error, and a rerun inserts nothing.
     """
-    batch = run_batch(log, day)
+    return load_messages(spark, run_batch(log, day), schemas, geo, landed, rejects_dir)
+
+
+def load_messages(spark: SparkSession, batch: DataFrame, schemas: DataFrame, geo: GeoIndex,
+                  landed: LandedTable, rejects_dir: str | None = None) -> DataFrame:
+    """Load the messages of one run, as ``load_log_batch`` does; returns the inserted rows."""
     first = cut_lineage(log_batch_candidates(
         batch, schemas, ["partition", "offset"], rejects_dir))
     fresh = new_rows(first, landed.ids(spark), "event_id")
@@ -211,48 +214,45 @@ def publish_window(spark: SparkSession, features: DataFrame, schemas: DataFrame,
     Records failing the load constraints are not published; records equal
     in all 28 fields are published once.  The partition is
     ``pmod(hash(key), partitions)``; offsets continue each partition's
-    existing offsets without gaps, numbered in salted sub-buckets so that a
-    hot key does not put a whole partition's numbering in one task.  A manifest for the run is written with
+    existing offsets without gaps.  The versions of an event follow each other
+    by feed day, fetch time, update time and value, so that a load keeps the
+    first.  A manifest for the run is written with
     first and last offset per partition, an idle partition getting an empty
     range (start = next offset, end = start - 1).  Returns the published
     messages.
     """
     flat = flatten_features(time_window(features, F.lit(start_ms), F.lit(end_ms)))
-    records = accepted_rows(flat).select(*RECORD_COLUMNS)
+    records = accepted_rows(flat)
     registry = schemas.where(F.col("schema_id") == schema_id).select("schema_id", "schema_text")
     with_schema = records.withColumn("schema_id", F.lit(schema_id).cast("bigint")).join(
         F.broadcast(registry), "schema_id")
     with_key = with_schema.withColumn("key", F.encode("event_id", "UTF-8")) \
                           .withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
     framed = encode_framed(with_key, "schema_id", "schema_text", RECORD_COLUMNS,
-                           ["event_id", "key", "schema_id", "partition", "event_time"])
+                           ["event_id", "key", "schema_id", "partition", "feed_day", "fetched_at", "updated_time"])
     # Compared as bytes, since columns take -0.0 and 0.0 for equal.
-    framed = framed.dropDuplicates(["value"])
+    framed = framed.groupBy("value", "event_id", "key", "schema_id", "partition", "updated_time").agg(
+        F.min(F.struct("feed_day", "fetched_at")).alias("fetched"))
     if path_exists(spark, log_dir):
         base = read_log(spark, log_dir).groupBy("partition").agg(
             (F.max("offset") + 1).alias("__next"))
     else:
         base = spark.createDataFrame([], "partition int, __next bigint")
-    # Offsets must run without gaps per log partition, and one hot key sends
-    # all its messages to one partition.  Rows are therefore numbered inside
-    # salted sub-buckets (many tasks per partition), and each sub-bucket gets
-    # a base offset from a small table of bucket sizes.
-    salted = cut_lineage(framed.withColumn(
-        "__salt", F.pmod(F.xxhash64("event_id", "value"), F.lit(OFFSET_SALT_BUCKETS))))
-    sizes = salted.groupBy("partition", "__salt").agg(F.count(F.lit(1)).alias("__n"))
-    earlier = Window.partitionBy("partition").orderBy("__salt").rowsBetween(
-        Window.unboundedPreceding, -1)
-    bucket_base = (sizes.join(F.broadcast(base), "partition", "left")
-                        .select("partition", "__salt",
-                                (F.coalesce("__next", F.lit(0))
-                                 + F.coalesce(F.sum("__n").over(earlier), F.lit(0))).alias("__base")))
-    # One row per (partition, sub-bucket): bounded by configuration.
-    bucket_base = F.broadcast(bucket_base)
-    order = Window.partitionBy("partition", "__salt").orderBy("event_time", "event_id", "value")
-    messages = (salted.join(bucket_base, ["partition", "__salt"])
-                      .withColumn("offset", F.col("__base") + F.row_number().over(order) - 1)
-                      .select("event_id", "key", "schema_id", "value",
-                              F.col("partition").cast("int").alias("partition"), "offset"))
+    # Sorted by partition, event and version over all tasks, even a hot event is
+    # dealt to several.  Within a task a partition's messages follow each other
+    # without gaps, so their places need only a base from a small table with one
+    # row per partition and task.
+    order = ["partition", "event_id", "fetched", "updated_time", "value"]
+    placed = stored(framed.repartitionByRange(*order).sortWithinPartitions(*order).select(
+        "*", F.spark_partition_id().alias("__task"), F.monotonically_increasing_id().alias("__place")), "placed-messages")
+    sizes = placed.groupBy("partition", "__task").agg(F.count(F.lit(1)).alias("__n"), F.min("__place").alias("__first"))
+    earlier = Window.partitionBy("partition").orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
+    task_base = sizes.join(F.broadcast(base), "partition", "left").select(
+        "partition", "__task", (F.coalesce("__next", F.lit(0)) + F.coalesce(F.sum("__n").over(earlier), F.lit(0))
+                                - F.col("__first")).alias("__base"))
+    messages = placed.join(F.broadcast(task_base), ["partition", "__task"]).select(
+        "event_id", "key", "schema_id", "value", F.col("partition").cast("int").alias("partition"),
+        (F.col("__base") + F.col("__place")).alias("offset"))
     messages = cut_lineage(messages)
     (messages.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset",
                      F.current_timestamp().alias("timestamp"),
@@ -268,6 +268,10 @@ def publish_window(spark: SparkSession, features: DataFrame, schemas: DataFrame,
                                   .alias("start_offset"),
                                  F.coalesce("end_offset", F.coalesce("__next", F.lit(0)) - 1)
                                   .alias("end_offset")))
-    run_id = f"{start_ms}-{end_ms}"
-    manifest.coalesce(1).write.mode("overwrite").json(os.path.join(manifest_dir, f"run={run_id}"))
+    manifest.coalesce(1).write.mode("overwrite").json(window_manifest(manifest_dir, start_ms, end_ms))
     return messages
+
+
+def window_manifest(manifest_dir: str, start_ms: int, end_ms: int) -> str:
+    """Where the manifest of a published window lies."""
+    return os.path.join(manifest_dir, f"run={start_ms}-{end_ms}")
