@@ -25,7 +25,7 @@ from epicentre.operators import quality
 from epicentre.operators.decluster import declustered
 from epicentre.operators.dedupe import first_per_key
 from epicentre.operators.geocode import GeoIndex, build_index, geocode_detail
-from epicentre.plans import daily, geography, history, load, reports, star
+from epicentre.plans import daily, geography, history, load, reports, star, withdraw
 from epicentre.schema import (
     ACCEPTED_STATUS, ACCEPTED_TSUNAMI, FEED_SCHEMA, LANDED_SCHEMA, RECORD_COLUMNS, RECORD_FIELDS,
     REQUIRED_RECORD_FIELDS,
@@ -424,6 +424,29 @@ def schema_evolution_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     return append_widening(spark, batch, target)
 
 
+def _landed_after_all_runs(spark: SparkSession, tables_dir: str, work: str) -> landed_src.LandedTable:
+    """The landed table with every producer run of the log loaded."""
+    landed = writable_landed(spark, tables_dir, work)
+    load.catch_up(spark, message_log(spark, tables_dir), schemas(spark, tables_dir), geo_index(spark, tables_dir),
+                  landed, os.path.join(work, "progress"), None, run_day_span(spark, tables_dir)[1])
+    return landed
+
+
+def landed_as_of_run(spark: SparkSession, tables_dir: str, day: str = "2026-04-15") -> DataFrame:
+    """The landed table as it was after the last run up to ``day``, though all runs are loaded by now."""
+    checkpoint_root(spark)
+    return _landed_after_all_runs(spark, tables_dir, fresh_work_dir(spark, "as-of")).read(spark, as_of=day)
+
+
+def withdraw_run(spark: SparkSession, tables_dir: str, day: str = "2026-03-09") -> DataFrame:
+    """Take the run of ``day`` out of the landed table and the star; what became of each of its events."""
+    checkpoint_root(spark)
+    work = fresh_work_dir(spark, "withdraw")
+    landed = _landed_after_all_runs(spark, tables_dir, work)
+    return withdraw.withdraw_run(spark, message_log(spark, tables_dir), schemas(spark, tables_dir),
+                                 geo_index(spark, tables_dir), landed, day, os.path.join(work, "star"))
+
+
 def event_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All versions of all events from the landed table and the log, with validity intervals."""
     checkpoint_root(spark)

@@ -25,7 +25,7 @@ from epicentre.operators.geocode import GeoIndex, reverse_geocode
 from epicentre.operators.quality import accepted_rows, rejected_rows, with_constraint_check
 from epicentre.schema import LANDED_COLUMNS, RECORD_COLUMNS
 from epicentre.sources.feed import flatten_features, time_window
-from epicentre.sources.landed import LandedTable
+from epicentre.sources.landed import RUN, LandedTable
 from epicentre.sources.log import decode_log, read_log, run_batch, run_day, run_days_between
 from epicentre.session import cut_lineage, release, stored
 from epicentre.sources.tables import path_exists
@@ -52,10 +52,19 @@ def landed_rows_of(records: DataFrame, geo: GeoIndex, extra: list[str] | None =
 
 def append_new(spark: SparkSession, records: DataFrame, geo: GeoIndex,
                landed: LandedTable) -> DataFrame:
-    """Build landed rows of ``records``, materialise, append and return them."""
-    fresh = landed_rows_of(records, geo)
+    """Build landed rows of ``records``, materialise, append and return them.
+
+    A ``run_day`` of the records is stored with the rows.
+    """
+    fresh = landed_rows_of(records, geo, [RUN] if RUN in records.columns else None)
     landed.append(fresh)
-    return fresh
+    return fresh.select(*LANDED_COLUMNS)
+
+
+def pending_messages(spark: SparkSession, log: DataFrame, landed: LandedTable) -> DataFrame:
+    """The messages of all runs that have not been withdrawn from the landed table."""
+    withdrawn = landed.loaded.content(spark).withdrawn
+    return log.where(~run_day("timestamp").isin(*[F.lit(d).cast("date") for d in withdrawn])) if withdrawn else log
 
 
 def stored_places(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +110,8 @@ def load_log_batch(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo:
     Reads only the run's manifest offset ranges, sets aside undecodable and
     constraint-violating messages in ``rejects_dir``, keeps the lowest (partition, offset) per
     event and inserts only events the table lacks.  An empty batch or a
-    missing target is no error, and a rerun inserts nothing.
+    missing target is no error, a rerun inserts nothing, and a run that was
+    withdrawn from the table is not loaded again.
     """
     return load_messages(spark, run_batch(log, day), schemas, geo, landed, rejects_dir)
 
@@ -110,7 +120,7 @@ def load_messages(spark: SparkSession, batch: DataFrame, schemas: DataFrame, geo
                   landed: LandedTable, rejects_dir: str | None = None) -> DataFrame:
     """Load the messages of one run, as ``load_log_batch`` does; returns the inserted rows."""
     first = cut_lineage(log_batch_candidates(
-        batch, schemas, ["partition", "offset"], rejects_dir))
+        pending_messages(spark, batch, landed), schemas, ["partition", "offset", RUN], rejects_dir))
     fresh = new_rows(first, landed.ids(spark), "event_id")
     return append_new(spark, fresh, geo, landed)
 
@@ -123,13 +133,14 @@ def insert_if_absent(spark: SparkSession, log: DataFrame, schemas: DataFrame, ge
     Candidates are the first version per event (lowest partition, then
     offset) that pass the constraints.  Returns the whole table afterwards.
     """
-    decoded = decode_log(log.where(run_days_between(first_day, last_day)), schemas)
+    log = pending_messages(spark, log, landed)
+    decoded = decode_log(log.where(run_days_between(first_day, last_day)), schemas).withColumn(RUN, run_day("timestamp"))
     if rejects_dir:
         decoded = cut_lineage(decoded)
         set_aside(decoded, rejects_dir)
     valid = decoded.where(F.col("reason").isNull())
-    first = first_per_key(valid.select("partition", "offset", *RECORD_COLUMNS),
-                          "event_id", ["partition", "offset"])
+    order = ["partition", "offset", RUN]
+    first = first_per_key(valid.select(*order, *RECORD_COLUMNS), "event_id", order)
     candidates = cut_lineage(accepted_rows(first))
     fresh = new_rows(candidates, landed.ids(spark), "event_id")
     append_new(spark, fresh, geo, landed)
@@ -192,13 +203,13 @@ def catch_up(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo: GeoIn
     rd = run_day("timestamp")
     first_day = (datetime.date.fromisoformat(start) + datetime.timedelta(days=1)).isoformat() \
         if start else "0001-01-01"
-    pending = log.where(run_days_between(first_day, today))
+    pending = pending_messages(spark, log, landed).where(run_days_between(first_day, today))
     first = cut_lineage(log_batch_candidates(
-        pending, schemas, ["run_day", "partition", "offset"], rejects_dir))
+        pending, schemas, [RUN, "partition", "offset"], rejects_dir))
     fresh = new_rows(first, landed.ids(spark), "event_id")
-    inserted = landed_rows_of(fresh, geo, extra=["run_day"])
-    landed.append(inserted.drop("run_day"))
-    runs = pending.select(rd.alias("run_day")).distinct()
+    inserted = landed_rows_of(fresh, geo, extra=[RUN])
+    landed.append(inserted)
+    runs = pending.select(rd.alias(RUN)).distinct()
     runs.write.mode("append").parquet(progress_dir)
     return inserted
 

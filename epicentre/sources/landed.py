@@ -1,10 +1,10 @@
 """The landed event table: create, scan ids, append new rows.
 
-A landed table is one or more Parquet folders read as one table: an
-optional read-only base snapshot plus the folder that loads append to.  New
-rows are always written as new files, existing files are never rewritten, so
-a load never updates a stored event.  A missing folder reads as an empty
-table.
+A landed table is an optional read-only base plus the rows that loads added.
+Those lie in a snapshot table divided by producer run: a load's rows appear all
+at once, the state after every earlier run stays readable, and one run can be
+taken out again.  A load never updates a stored event.  A missing folder reads
+as an empty table.
 """
 
 from __future__ import annotations
@@ -13,33 +13,48 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from epicentre.schema import LANDED_COLUMNS, LANDED_REQUIRED, LANDED_SCHEMA
+from epicentre.sources.snapshots import SnapshotTable
 from epicentre.sources.tables import path_exists
 
 
+# Stored beside the landed columns: the producer run that delivered a row, null for other loads.
+RUN = "run_day"
+STORED_SCHEMA = T.StructType([*LANDED_SCHEMA.fields, T.StructField(RUN, T.DateType())])
+
+
 @dataclass
 class LandedTable:
-    """Landed rows: ``target`` (appended to) plus read-only ``base`` folders."""
+    """Landed rows: ``target``, the folder of a snapshot table, plus read-only ``base`` folders."""
 
     target: str
     base: list[str] = field(default_factory=list)
 
-    def paths(self, spark: SparkSession) -> list[str]:
-        return [p for p in self.base + [self.target] if path_exists(spark, p)]
+    @property
+    def loaded(self) -> SnapshotTable:
+        """The rows that loads have added, divided by producer run."""
+        return SnapshotTable(self.target, STORED_SCHEMA, divided_by=RUN)
+
+    def read(self, spark: SparkSession, as_of: str | None = None) -> DataFrame:
+        """The table now, or as it was right after the last producer run up to day ``as_of``.
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        paths = self.paths(spark)
-        if not paths:
-            return spark.createDataFrame([], LANDED_SCHEMA)
-        return spark.read.schema(LANDED_SCHEMA).parquet(*paths)
+        The earlier state holds the base and what those runs inserted, not the
+        rows of loads that belong to no run.
+        """
+        wanted = None if as_of is None else lambda run: run is not None and run <= as_of
+        loaded = self.loaded.read(spark, wanted=wanted).select(*LANDED_COLUMNS)
+        base = [p for p in self.base if path_exists(spark, p)]
+        return spark.read.schema(LANDED_SCHEMA).parquet(*base).unionByName(loaded) if base else loaded
 
     def ids(self, spark: SparkSession) -> DataFrame:
         """Event ids already stored; only that column is scanned."""
         return self.read(spark).select("event_id")
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*LANDED_COLUMNS).write.mode("append").parquet(self.target)
+        """Add rows, which become visible all at once; ``run_day`` may name the run of each."""
+        self.loaded.append(rows if RUN in rows.columns else rows.withColumn(RUN, F.lit(None).cast("date")))
 
 
 def create_if_absent(spark: SparkSession, location: str) -> bool:

@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from epicentre.operators.dedupe import first_per_key, new_rows
 from epicentre.operators.geocode import GeoIndex
 from epicentre.operators.quality import accepted_rows
-from epicentre.plans.load import landed_rows_of, set_aside
+from epicentre.plans.load import append_new, pending_messages, set_aside
 from epicentre.schema import LOG_SCHEMA, RECORD_COLUMNS
-from epicentre.sources.landed import LandedTable
-from epicentre.sources.log import decode_log
+from epicentre.sources.landed import RUN, LandedTable
+from epicentre.sources.log import decode_log, run_day
 from epicentre.session import cut_lineage
 from epicentre.sources.tables import is_single_file
 
@@ -32,13 +32,13 @@ from epicentre.sources.tables import is_single_file
 def process_batch(spark: SparkSession, batch: DataFrame, schemas: DataFrame, geo: GeoIndex,
                   landed: LandedTable, quarantine_dir: str) -> None:
     """Load one micro-batch of log messages."""
-    decoded = cut_lineage(decode_log(batch, schemas))
+    decoded = cut_lineage(decode_log(pending_messages(spark, batch, landed), schemas))
     set_aside(decoded, quarantine_dir)
     valid = decoded.where(F.col("reason").isNull())
     records = accepted_rows(valid.select("timestamp", "partition", "offset", *RECORD_COLUMNS))
     first = first_per_key(records, "event_id", ["timestamp", "partition", "offset"])
     fresh = new_rows(first, landed.ids(spark), "event_id")
-    landed.append(landed_rows_of(fresh, geo))
+    append_new(spark, fresh.withColumn(RUN, run_day("timestamp")), geo, landed)
 
 
 def start_log_stream(spark: SparkSession, log_path: str, schemas: DataFrame, geo: GeoIndex,

@@ -13,7 +13,7 @@ from epicentre.plans import geography, history, load, star
 from epicentre.schema import LANDED_SCHEMA, RECORD_COLUMNS
 from epicentre.sources.landed import LandedTable
 from epicentre.sources.log import run_day, valid_messages
-from epicentre.sources.snapshots import CommitTaken, SnapshotTable
+from epicentre.sources.snapshots import Commit, CommitTaken, SnapshotTable
 
 
 def received(spark, tables):
@@ -88,7 +88,7 @@ def test_snapshots_show_whole_changes_only(spark, scratch):
     table.replace(table.read(spark).where("id > 2"))
     assert table.read(spark).count() == 2 and table.read(spark, commit=1).count() == 3
     with pytest.raises(CommitTaken):
-        table._commit(spark, 2, [])
+        table._commit(spark, 2, Commit())
 
 
 def test_loads_go_on_after_an_interrupted_write(spark, sf001, scratch):
