@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from epicentre.functions.mollweide import with_mollweide
 from epicentre.operators.geometry import (
-    BandIndex, band_index, canonical_edges, containing_parts, edges_of, nearest_edges,
-    root_candidates,
+    BandIndex, FiledEdges, band_index, canonical_edges, containing_parts, edges_of, file_edges, nearest_edges,
 )
 from epicentre.session import cut_lineage, keep
 from epicentre.sources.layers import country_layer, region_layer
@@ -49,10 +48,8 @@ class GeoIndex:
     regions: BandIndex            # degrees; payload region, country; named only
     countries_m: BandIndex        # metres; payload country
     regions_m: BandIndex          # metres; group __grp (country); payload region
-    country_edges_m: DataFrame    # country, x1.. (metres, canonical)
-    region_edges_m: DataFrame     # __grp (country), region, x1.. (metres, canonical)
-    country_root: DataFrame | None = None   # all country edges as one candidate list
-    region_root: DataFrame | None = None    # region edges per country
+    country_edges_m: FiledEdges   # metres
+    region_edges_m: FiledEdges    # metres; grouped by country
 
 
 def _project_edges(edges: DataFrame) -> DataFrame:
@@ -67,8 +64,8 @@ def _project_edges(edges: DataFrame) -> DataFrame:
 def build_index(admin0: DataFrame, admin1: DataFrame, materialize: bool = True) -> GeoIndex:
     """Parse both layers and build the containment and distance indexes.
 
-    With ``materialize`` every index table is checkpointed and its size
-    measured once, so lookups reuse them without rebuilding or measuring.
+    With ``materialize`` the containment indexes are checkpointed too and their
+    size measured once, so lookups reuse them without rebuilding or measuring.
     The layers are bounded (administrative boundaries), so the indexes are
     small next to the event tables.
     """
@@ -84,18 +81,14 @@ def build_index(admin0: DataFrame, admin1: DataFrame, materialize: bool = True)
                            ["region", "country"], DEGREE_BAND),
         countries_m=band_index(c_edges_m, ["country"], METRE_BAND),
         regions_m=band_index(r_edges_m, ["region"], METRE_BAND, group_cols=["__grp"]),
-        country_edges_m=c_edges_m.select("country", "x1", "y1", "x2", "y2"),
-        region_edges_m=r_edges_m.select("__grp", "region", "x1", "y1", "x2", "y2"),
+        country_edges_m=file_edges(c_edges_m, "country"),
+        region_edges_m=file_edges(r_edges_m, "region", "__grp"),
     )
-    index.country_root = root_candidates(index.country_edges_m, "country", None)
-    index.region_root = root_candidates(index.region_edges_m, "region", "__grp")
     if materialize:
         index.countries = index.countries.materialized()
         index.regions = index.regions.materialized()
         index.countries_m = index.countries_m.materialized()
         index.regions_m = index.regions_m.materialized()
-        index.country_root = cut_lineage(index.country_root)
-        index.region_root = cut_lineage(index.region_root)
     return index
 
 
@@ -128,12 +121,12 @@ def _pick(hits: Column, payload: str, best: Column) -> Column:
 
 def nearest_country(points: DataFrame, index: GeoIndex, mx: str, my: str, need: Column,
                     out: str = "country_nearest", out_d: str = "country_nearest_m",
-                    held: list | None = None) -> DataFrame:
+                    held: list | None = None, places: DataFrame | None = None) -> DataFrame:
     """Add the nearest country by projected planar distance (0 inside)."""
     df = containing_parts(points, index.countries_m, mx, my, "__hits")
     df = df.withColumn("__hits", F.when(need, F.col("__hits")).otherwise(F.array()))
-    df = nearest_edges(df, index.country_edges_m, mx, my, "country", need, out="__best",
-                       root=index.country_root, held=held)
+    df = nearest_edges(df, index.country_edges_m, mx, my, need, out="__best", held=held,
+                       places=places)
     pick = _pick(F.col("__hits"), "country", F.col("__best"))
     return (df.withColumn("__pick", F.when(need, pick))
               .withColumn(out, F.col("__pick.name"))
@@ -152,8 +145,7 @@ def nearest_region(points: DataFrame, index: GeoIndex, mx: str, my: str, country
     df = points.withColumn("__grp", F.col(country))
     df = containing_parts(df, index.regions_m, mx, my, "__hits")
     df = df.withColumn("__hits", F.when(need, F.col("__hits")).otherwise(F.array()))
-    df = nearest_edges(df, index.region_edges_m, mx, my, "region", need,
-                       group_col="__grp", out="__best", root=index.region_root, held=held)
+    df = nearest_edges(df, index.region_edges_m, mx, my, need, group_col="__grp", out="__best", held=held)
     pick = _pick(F.col("__hits"), "region", F.col("__best"))
     name = F.col("__pick.name")
     return (df.withColumn("__pick", F.when(need, pick))
@@ -174,9 +166,10 @@ def geocode_detail(points: DataFrame, index: GeoIndex, lon: str = "longitude",
     persisted frames are recorded in ``held`` so the caller can release
     them once it has materialised its result.
     """
-    df = exact_country(points, index, lon, lat)
-    df = with_mollweide(df, lon, lat, "__mx", "__my")
-    df = nearest_country(df, index, "__mx", "__my", F.col("country_exact").isNull(), held=held)
+    df = with_mollweide(points, lon, lat, "__mx", "__my")
+    places = df.select("__mx", "__my")
+    df = exact_country(df, index, lon, lat)
+    df = nearest_country(df, index, "__mx", "__my", F.col("country_exact").isNull(), held=held, places=places)
     df = (df.withColumn("country", F.coalesce("country_exact", "country_nearest"))
             .withColumn("country_source", F.when(F.col("country_exact").isNotNull(), SOURCE_EXACT)
                         .when(F.col("country_nearest").isNotNull(), SOURCE_NEAREST)))

@@ -15,13 +15,16 @@ Point in polygon
     on an edge or vertex counts as inside.
 
 Nearest polygon
-    Exact, with no distance cap.  Space is cut into a quadtree of square
-    cells.  For an occupied cell with centre c and half-diagonal h, let d be
-    the distance from c to its nearest edge; any point p of the cell has its
-    nearest edge within d + 2h of c (triangle inequality), so edges farther
-    than that are pruned.  The pruning runs coarse to fine, each cell
-    starting from its parent's list, and only for cells holding points.  At
-    the finest level each point scans its cell's short list.
+    Exact, with no distance cap.  Edges are filed under the coarse square
+    cells they touch.  A coarse cell holding points looks only into the edge
+    cells that may hold a nearest edge: those not farther away than the
+    farthest corner of some cell that surely holds one.  For a cell with
+    centre c and half-diagonal h, let d be the distance from c to its nearest
+    edge; any point p of the cell has its nearest edge within d + 2h of c
+    (triangle inequality), so edges farther than that are pruned.  The pruning
+    runs coarse to fine, each cell starting from its parent's list, and only
+    for cells holding points.  At the finest level each point scans its cell's
+    short list.
 """
 
 from __future__ import annotations
@@ -184,87 +187,147 @@ def containing_parts(points: DataFrame, index: BandIndex, x: str, y: str,
 
 # ------------------------------------------------------------ nearest edge
 
-# Quadtree geometry for projected metres: the level-0 cell spans 2 * 2^25 m,
-# which covers the whole Mollweide plane, and level k cells are 2^k times
-# smaller.  Candidate lists are refined at the levels of the schedule; the
-# last one (cells of 65 km) is where points scan their lists.  Coarse
-# levels are cheap (code-generated pair rows); layers far larger than
-# administrative boundaries would add intermediate levels.
+# Cells in projected metres: level k cells are 2^k times smaller than 2 * 2^25 m,
+# which covers the whole Mollweide plane.  Edges are filed at the first level of
+# the schedule, and candidate lists are refined at all; the last one (cells of
+# 131 km) is where points scan their lists.  Coarse levels are cheap
+# (code-generated pair rows); layers far larger than administrative boundaries
+# would add intermediate levels.
 ROOT_HALF_SIZE = float(2 ** 25)
-DEFAULT_SCHEDULE = (5, 9)
+SCHEDULE = (5, 9)
 _SLACK = 1e-9
+_GROUP = "__nn_group"
 
 
-def root_candidates(edges: DataFrame, name: str, group_col: str | None) -> DataFrame:
-    """All edges of each group as one candidate list: the quadtree's root."""
-    g = "__nn_group"
-    edges = edges.withColumn(g, F.col(group_col) if group_col else F.lit(0))
-    edge_struct = F.struct(F.col(name).alias("name"), "x1", "y1", "x2", "y2")
-    return edges.groupBy(g).agg(F.collect_list(edge_struct).alias("cands"))
+def cell_size(level: int) -> float:
+    return 2 * ROOT_HALF_SIZE / 2 ** level
 
 
-def nearest_edges(points: DataFrame, edges: DataFrame, x: str, y: str,
-                  name: str, need: Column, group_col: str | None = None,
-                  out: str = "best", schedule: tuple[int, ...] = DEFAULT_SCHEDULE,
-                  checkpoint: bool = False, root: DataFrame | None = None,
-                  held: list | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class FiledEdges:
+    """Polygon edges by coarse cell, within groups if there are any."""
+
+    table: DataFrame            # group, ei, ej, cands: array<struct<name, x1, y1, x2, y2>>
+    filled: DataFrame | Column  # which cells hold edges: per group, or of all edges as a constant
+
+    @property
+    def keys(self) -> list[str]:
+        return [_GROUP] if _GROUP in self.table.columns else []
+
+
+def file_edges(edges: DataFrame, name: str, group_col: str | None = None) -> FiledEdges:
+    """File canonical ``edges`` (``name``, x1, y1, x2, y2) under every coarse cell that they may touch.
+
+    The cells of edges without groups are read to the driver: at most one for
+    each cell of the plane, 1,024, however many edges there are.
+    """
+    size = cell_size(SCHEDULE[0])
+    keys = [_GROUP] if group_col else []
+    if group_col:
+        edges = edges.withColumn(_GROUP, F.col(group_col)).where(F.col(_GROUP).isNotNull())
+    edge = F.struct(F.col(name).alias("name"), "x1", "y1", "x2", "y2").alias("e")
+
+    def cells(a: str, b: str) -> Column:
+        return F.explode(F.sequence(F.floor(F.least(a, b) / size), F.floor(F.greatest(a, b) / size)))
+
+    filed = edges.select(*keys, edge, "y1", "y2", cells("x1", "x2").alias("ei")) \
+                 .select(*keys, "e", "ei", cells("y1", "y2").alias("ej"))
+    # The box of an edge can reach into cells that the edge misses; its first end is surely in one.
+    starts = (F.floor(F.col("e.x1") / size) == F.col("ei")) & (F.floor(F.col("e.y1") / size) == F.col("ej"))
+    table = cut_lineage(filed.groupBy(*keys, "ei", "ej").agg(
+        F.collect_list("e").alias("cands"), F.max(starts).alias("sure")))
+    cell = F.struct("ei", "ej", "sure")
+    if group_col:
+        return FiledEdges(table, cut_lineage(table.groupBy(*keys).agg(F.collect_list(cell).alias("filled"))))
+    known = table.select("ei", "ej", "sure").collect()
+    return FiledEdges(table, F.array(*[F.struct(*map(F.lit, r)) for r in known])
+                      .cast("array<struct<ei:bigint,ej:bigint,sure:boolean>>"))
+
+
+def coarse_candidates(cells: DataFrame, filed: FiledEdges) -> DataFrame:
+    """Edges that may be the nearest of some point in each coarse cell (i, j): (group, i, j, cands)."""
+    def apart(e: Column, more: int) -> Column:
+        """Distance of both cells in cell widths: at least with ``more`` -1, at most with 1."""
+        dx = F.greatest(F.abs(e.ei - F.col("i")) + more, F.lit(0))
+        dy = F.greatest(F.abs(e.ej - F.col("j")) + more, F.lit(0))
+        return F.sqrt((dx * dx + dy * dy).cast("double"))
+
+    if filed.keys:
+        cells = cells.join(filed.filled, filed.keys)
+    else:
+        cells = cells.withColumn("filled", filed.filled)
+    reach = F.array_min(F.transform(F.filter("filled", lambda e: e.sure), lambda e: apart(e, 1)))
+    near = cells.withColumn("reach", reach * (1 + _SLACK)).select(*filed.keys, "i", "j", F.explode(
+        F.filter("filled", lambda e: apart(e, -1) <= F.col("reach"))).alias("e"))
+    return near.select(*filed.keys, "i", "j", "e.ei", "e.ej").join(
+        filed.table.drop("sure"), [*filed.keys, "ei", "ej"]).drop("ei", "ej")
+
+
+def nearest_edges(points: DataFrame, filed: FiledEdges, x: str, y: str, need: Column,
+                  group_col: str | None = None, out: str = "best", held: list | None = None,
+                  places: DataFrame | None = None) -> DataFrame:
     """Add ``out``: the nearest edge of each point that ``need``s one.
 
-    Exact, with no distance cap.  ``edges`` has ``name``, x1, y1, x2, y2
-    (canonical) and, when given, ``group_col``; a point is matched only to
-    edges of its own group.  ``out`` is struct<d, null_name, name> of the
-    closest edge, ties broken by name with nulls last; it is null for rows
-    not needing a search, with a null coordinate, or whose group has no
-    edges.  One output row per input row.
+    Exact, with no distance cap.  When the edges were filed in groups, a point
+    is matched only to edges of its own, named by ``group_col``.  ``out`` is
+    struct<d, null_name, name> of the closest edge, ties broken by name with
+    nulls last; it is null for rows not needing a search, with a null
+    coordinate, or whose group has no edges.  One output row per input row.
+
+    ``places`` may hold ``x`` and ``y`` of all points, when they can be had
+    without what ``points`` went through before; then that runs only once.
     """
-    g = "__nn_group"
-    points = points.withColumn(g, F.col(group_col) if group_col else F.lit(0))
-    edges = edges.withColumn(g, F.col(group_col) if group_col else F.lit(0))
-    finest = schedule[-1]
-    size_f = 2 * ROOT_HALF_SIZE / (2 ** finest)
-    wanted = need & F.col(x).isNotNull() & F.col(y).isNotNull() & F.col(g).isNotNull()
-    pts = (points.withColumn("__ci", F.when(wanted, F.floor(F.col(x) / size_f)).cast("long"))
-                 .withColumn("__cj", F.when(wanted, F.floor(F.col(y) / size_f)).cast("long")))
-    occupied = pts.where(F.col("__ci").isNotNull()).select(
-        g, F.col("__ci").alias("ci"), F.col("__cj").alias("cj")).distinct()
+    keys = filed.keys
+    wanted = need & F.col(x).isNotNull() & F.col(y).isNotNull()
+    if keys:
+        points = points.withColumn(_GROUP, F.col(group_col))
+        wanted = wanted & F.col(_GROUP).isNotNull()
+    finest = SCHEDULE[-1]
+
+    def with_cell(df: DataFrame, where: Column) -> DataFrame:
+        return df.withColumns({c: F.when(where, F.floor(F.col(v) / cell_size(finest))).cast("long")
+                               for c, v in (("__ci", x), ("__cj", y))})
+
+    pts = with_cell(points, wanted)
+    located = pts if places is None else with_cell(places, F.col(x).isNotNull() & F.col(y).isNotNull())
+    occupied = located.where(F.col("__ci").isNotNull()).select(
+        *keys, F.col("__ci").alias("ci"), F.col("__cj").alias("cj")).distinct()
     occupied = keep(occupied, held)
 
-    current = root if root is not None else root_candidates(edges, name, g)
-    previous = None
-    for level in schedule:
+    current = None
+    for previous, level in zip((None, *SCHEDULE), SCHEDULE):
         shift = finest - level
-        size = 2 * ROOT_HALF_SIZE / (2 ** level)
+        size = cell_size(level)
         half_diag = size * math.sqrt(2) / 2
         cells = occupied.select(
-            g, F.shiftright("ci", shift).alias("i"), F.shiftright("cj", shift).alias("j")).distinct()
-        if previous is not None:
+            *keys, F.shiftright("ci", shift).alias("i"), F.shiftright("cj", shift).alias("j")).distinct()
+        if previous is None:
+            joined = coarse_candidates(cells, filed)
+        else:
             step = level - previous
             cells = (cells.withColumn("pi", F.shiftright("i", step))
                           .withColumn("pj", F.shiftright("j", step)))
             parent = current.withColumnRenamed("i", "pi").withColumnRenamed("j", "pj")
-            joined = cells.join(parent, [g, "pi", "pj"])
-        else:
-            joined = cells.join(current, [g])
-        previous = level
+            joined = cells.join(parent, [*keys, "pi", "pj"])
         cx = (F.col("i") + 0.5) * size
         cy = (F.col("j") + 0.5) * size
         # One row per (cell, candidate edge): the distance is a plain,
         # code-generated expression; one grouped aggregate per level then
         # keeps the edges within d + 2h of the cell centre.
-        pairs = joined.select(g, "i", "j", F.explode("cands").alias("e"))
+        pairs = joined.select(*keys, "i", "j", F.explode("cands").alias("e"))
         pairs = pairs.withColumn("d", segment_distance(F.col("e"), cx, cy))
-        grouped = pairs.groupBy(g, "i", "j").agg(
+        grouped = pairs.groupBy(*keys, "i", "j").agg(
             F.min("d").alias("dmin"), F.collect_list(F.struct("e", "d")).alias("ds"))
         limit = (F.col("dmin") + 2 * half_diag) * (1 + _SLACK) + 1e-6
         kept = F.transform(F.filter("ds", lambda x: x.d <= limit), lambda x: x.e)
-        current = grouped.select(g, "i", "j", kept.alias("cands"))
-    current = cut_lineage(current) if checkpoint else keep(current, held)
+        current = grouped.select(*keys, "i", "j", kept.alias("cands"))
+    current = keep(current, held)
 
     cell_table = (current.withColumnRenamed("i", "__ci").withColumnRenamed("j", "__cj"))
     cell_table, _ = maybe_broadcast(cell_table, F.size("cands"))
-    joined = pts.join(cell_table, [g, "__ci", "__cj"], "left")
+    joined = pts.join(cell_table, [*keys, "__ci", "__cj"], "left")
     px, py = F.col(x), F.col(y)
     scored = F.transform("cands", lambda e: F.struct(
         segment_distance(e, px, py).alias("d"), e["name"].isNull().alias("null_name"),
         e["name"].alias("name")))
-    return joined.withColumn(out, F.array_min(scored)).drop("cands", g, "__ci", "__cj")
+    return joined.withColumn(out, F.array_min(scored)).drop("cands", "__ci", "__cj", *keys)
