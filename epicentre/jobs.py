@@ -25,9 +25,10 @@ from epicentre.operators import quality
 from epicentre.operators.decluster import declustered
 from epicentre.operators.dedupe import first_per_key
 from epicentre.operators.geocode import GeoIndex, build_index, geocode_detail
-from epicentre.plans import daily, geography, history, load, reports, star, withdraw
+from epicentre.plans import daily, geography, history, load, relog, reports, seismicity, star, withdraw
+from epicentre.plans.quarantine import quarantine_table
 from epicentre.schema import (
-    ACCEPTED_STATUS, ACCEPTED_TSUNAMI, FEED_SCHEMA, LANDED_SCHEMA, RECORD_COLUMNS, RECORD_FIELDS,
+    ACCEPTED_STATUS, ACCEPTED_TSUNAMI, FEED_SCHEMA, LANDED_SCHEMA, LOG_SCHEMA, RECORD_COLUMNS, RECORD_FIELDS,
     REQUIRED_RECORD_FIELDS,
 )
 from epicentre.session import checkpoint_root, fresh_work_dir
@@ -236,6 +237,16 @@ def publish_window_to_log(spark: SparkSession, tables_dir: str, start_ms: int |
                                os.path.join(work, "manifests"))
 
 
+def repartition_log(spark: SparkSession, tables_dir: str, partitions: int = 12) -> DataFrame:
+    """Move the log to a topic with other partitions and the newest schema; the new messages."""
+    checkpoint_root(spark)
+    work = fresh_work_dir(spark, "relog")
+    return relog.repartition_log(
+        spark, message_log(spark, tables_dir), schemas(spark, tables_dir), SCHEMA_V2, partitions, "quake-events-v2",
+        SnapshotTable(os.path.join(work, "log"), LOG_SCHEMA), os.path.join(work, "manifests"),
+        quarantine_table(os.path.join(work, "quarantine")))
+
+
 # ---------------------------------------------------------------- geography
 
 def boundary_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -469,14 +480,25 @@ def refresh_geography(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- catalogue
 
+def _earthquakes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed earthquakes of known magnitude."""
+    magnitude = F.col("magnitude")
+    return landed_rows(spark, tables_dir).where(
+        (F.col("event_type") == "earthquake") & magnitude.isNotNull() & ~F.isnan(magnitude)
+        & (F.abs(magnitude) != float("inf"))).select("event_id", "magnitude", "event_time", "latitude", "longitude")
+
+
 def decluster_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mainshocks, foreshocks and aftershocks among the earthquakes of the landed table."""
     checkpoint_root(spark)
-    magnitude = F.col("magnitude")
-    quakes = landed_rows(spark, tables_dir).where(
-        (F.col("event_type") == "earthquake") & magnitude.isNotNull() & ~F.isnan(magnitude)
-        & (F.abs(magnitude) != float("inf")))
-    return declustered(quakes.select("event_id", "magnitude", "event_time", "latitude", "longitude"))
+    return declustered(_earthquakes(spark, tables_dir))
+
+
+def smoothed_seismicity_map(spark: SparkSession, tables_dir: str, least_magnitude: float = 2.0) -> DataFrame:
+    """Mainshocks of at least a magnitude per cell of a fine grid, counted and smoothed."""
+    mains = decluster_catalogue(spark, tables_dir).where("role = 'mainshock'").select("event_id")
+    strong = _earthquakes(spark, tables_dir).where(F.col("magnitude") >= least_magnitude)
+    return seismicity.smoothed_map(spark, strong.join(mains, "event_id", "left_semi"))
 
 
 # ---------------------------------------------------------------- quality

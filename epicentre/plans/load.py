@@ -15,19 +15,20 @@ from __future__ import annotations
 import datetime
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epicentre.functions.avro import encode_framed
 from epicentre.functions.timeparts import with_event_times
 from epicentre.operators.dedupe import first_per_key, new_rows
 from epicentre.operators.geocode import GeoIndex, reverse_geocode
+from epicentre.operators.numbering import numbered
 from epicentre.operators.quality import accepted_rows, rejected_rows, with_constraint_check
 from epicentre.schema import LANDED_COLUMNS, RECORD_COLUMNS
 from epicentre.sources.feed import flatten_features, time_window
 from epicentre.sources.landed import RUN, LandedTable
 from epicentre.sources.log import decode_log, read_log, run_batch, run_day, run_days_between
-from epicentre.session import cut_lineage, release, stored
+from epicentre.session import cut_lineage, release
 from epicentre.sources.tables import path_exists
 
 DEFAULT_SCHEMA_ID = 41
@@ -249,21 +250,10 @@ def publish_window(spark: SparkSession, features: DataFrame, schemas: DataFrame,
             (F.max("offset") + 1).alias("__next"))
     else:
         base = spark.createDataFrame([], "partition int, __next bigint")
-    # Sorted by partition, event and version over all tasks, even a hot event is
-    # dealt to several.  Within a task a partition's messages follow each other
-    # without gaps, so their places need only a base from a small table with one
-    # row per partition and task.
-    order = ["partition", "event_id", "fetched", "updated_time", "value"]
-    placed = stored(framed.repartitionByRange(*order).sortWithinPartitions(*order).select(
-        "*", F.spark_partition_id().alias("__task"), F.monotonically_increasing_id().alias("__place")), "placed-messages")
-    sizes = placed.groupBy("partition", "__task").agg(F.count(F.lit(1)).alias("__n"), F.min("__place").alias("__first"))
-    earlier = Window.partitionBy("partition").orderBy("__task").rowsBetween(Window.unboundedPreceding, -1)
-    task_base = sizes.join(F.broadcast(base), "partition", "left").select(
-        "partition", "__task", (F.coalesce("__next", F.lit(0)) + F.coalesce(F.sum("__n").over(earlier), F.lit(0))
-                                - F.col("__first")).alias("__base"))
-    messages = placed.join(F.broadcast(task_base), ["partition", "__task"]).select(
+    placed = numbered(framed, "partition", ["event_id", "fetched", "updated_time", "value"], "place")
+    messages = placed.join(F.broadcast(base), "partition", "left").select(
         "event_id", "key", "schema_id", "value", F.col("partition").cast("int").alias("partition"),
-        (F.col("__base") + F.col("__place")).alias("offset"))
+        (F.coalesce("__next", F.lit(0)) + F.col("place")).alias("offset"))
     messages = cut_lineage(messages)
     (messages.select("key", "value", F.lit(topic).alias("topic"), "partition", "offset",
                      F.current_timestamp().alias("timestamp"),
