@@ -6,7 +6,8 @@ checked with Spark expressions and the writer schema is attached by a
 broadcast join with the schema registry table, so no registry content passes
 through the Spark driver.  Only the record body is handled in Python, inside
 Arrow batches (``mapInArrow``): Spark has no built-in Avro codec without the
-external ``spark-avro`` package, and the record layout is sequential.
+external ``spark-avro`` package.  A batch's records are read and written field
+by field, all of them at once (``avro_bodies``).
 
 The codec covers flat records whose fields are primitives (null, boolean,
 int, long, float, double, bytes, string) or unions of them, which is what
@@ -19,11 +20,13 @@ import json
 import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epicentre.functions.avro_bodies import Scattered, decode_bodies, encode_bodies
 from epicentre.session import ship_package
 
 MAGIC_BYTE = 0
@@ -47,10 +50,6 @@ _ARROW_TYPE = {
 }
 
 
-class AvroDecodeError(ValueError):
-    """A record body that does not decode completely under its schema."""
-
-
 def parse_record_schema(schema_text: str) -> list[tuple[str, list[str]]]:
     """Return (field name, union branches) pairs of a flat record schema.
 
@@ -83,126 +82,6 @@ def spark_fields(schema_text: str) -> list[tuple[str, T.DataType]]:
     return out
 
 
-# ---------------------------------------------------------------- decoding
-
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = 0
-    acc = 0
-    while True:
-        byte = buf[pos]
-        pos += 1
-        acc |= (byte & 0x7F) << shift
-        if not byte & 0x80:
-            break
-        shift += 7
-        if shift > 63:
-            raise AvroDecodeError("varint longer than 10 bytes")
-    if acc >> 64:
-        raise AvroDecodeError("long out of range")
-    return (acc >> 1) ^ -(acc & 1), pos
-
-
-def _read_value(kind: str, buf: bytes, pos: int):
-    if kind == "null":
-        return None, pos
-    if kind in ("long", "int"):
-        value, pos = _read_long(buf, pos)
-        if kind == "int" and not -(1 << 31) <= value < (1 << 31):
-            raise AvroDecodeError("int out of range")
-        return value, pos
-    if kind == "double":
-        if pos + 8 > len(buf):
-            raise AvroDecodeError("truncated double")
-        return struct.unpack_from("<d", buf, pos)[0], pos + 8
-    if kind == "float":
-        if pos + 4 > len(buf):
-            raise AvroDecodeError("truncated float")
-        return struct.unpack_from("<f", buf, pos)[0], pos + 4
-    if kind == "boolean":
-        byte = buf[pos]
-        if byte > 1:
-            raise AvroDecodeError("bad boolean")
-        return byte == 1, pos + 1
-    size, pos = _read_long(buf, pos)
-    if size < 0 or pos + size > len(buf):
-        raise AvroDecodeError("truncated bytes")
-    raw = bytes(buf[pos:pos + size])
-    if kind == "string":
-        try:
-            return raw.decode("utf-8"), pos + size
-        except UnicodeDecodeError as exc:
-            raise AvroDecodeError("string is not UTF-8") from exc
-    return raw, pos + size
-
-
-def decode_body(buf: bytes, fields: list[tuple[str, list[str]]], start: int = 0) -> dict:
-    """Decode one record body from ``start``; every byte must be consumed."""
-    pos = start
-    out = {}
-    try:
-        for name, branches in fields:
-            if len(branches) == 1:
-                out[name], pos = _read_value(branches[0], buf, pos)
-            else:
-                index, pos = _read_long(buf, pos)
-                if not 0 <= index < len(branches):
-                    raise AvroDecodeError("union branch out of range")
-                out[name], pos = _read_value(branches[index], buf, pos)
-    except IndexError as exc:
-        raise AvroDecodeError("truncated record") from exc
-    if pos != len(buf):
-        raise AvroDecodeError("bytes left over after the record")
-    return out
-
-
-# ---------------------------------------------------------------- encoding
-
-def _write_long(out: bytearray, value: int) -> None:
-    value = (value << 1) ^ (value >> 63)
-    while value & ~0x7F:
-        out.append((value & 0x7F) | 0x80)
-        value >>= 7
-    out.append(value)
-
-
-def _write_value(kind: str, value, out: bytearray) -> None:
-    if kind in ("long", "int"):
-        _write_long(out, int(value))
-    elif kind == "double":
-        out += struct.pack("<d", value)
-    elif kind == "float":
-        out += struct.pack("<f", value)
-    elif kind == "boolean":
-        out.append(1 if value else 0)
-    elif kind == "string":
-        raw = value.encode("utf-8")
-        _write_long(out, len(raw))
-        out += raw
-    elif kind == "bytes":
-        _write_long(out, len(value))
-        out += value
-
-
-def encode_body(record: dict, fields: list[tuple[str, list[str]]]) -> bytes:
-    """Avro binary encoding of one record; a null needs a null branch."""
-    out = bytearray()
-    for name, branches in fields:
-        value = record.get(name)
-        if len(branches) == 1:
-            if value is None:
-                raise ValueError(f"required field {name} is null")
-            _write_value(branches[0], value, out)
-            continue
-        if value is None:
-            index = branches.index("null")
-            _write_long(out, index)
-            continue
-        index = next(i for i, b in enumerate(branches) if b != "null")
-        _write_long(out, index)
-        _write_value(branches[index], value, out)
-    return bytes(out)
-
-
 def frame_header(schema_id: int) -> bytes:
     return bytes([MAGIC_BYTE]) + struct.pack(">I", schema_id)
 
@@ -223,16 +102,14 @@ def frame_is_well_formed(value: Column) -> Column:
         F.substring(value, 1, 1) == F.lit(bytearray([MAGIC_BYTE])))
 
 
-def _schema_cache():
-    cache: dict[str, list] = {}
-
-    def fields_of(text: str):
-        parsed = cache.get(text)
-        if parsed is None:
-            parsed = parse_record_schema(text)
-            cache[text] = parsed
-        return parsed
-    return fields_of
+def _by_schema(texts: pa.Array, usable: np.ndarray) -> Iterator[tuple[list, np.ndarray]]:
+    """The parsed schemas of a batch, each with the usable rows that have it."""
+    distinct = texts.dictionary_encode()
+    codes = distinct.indices.fill_null(-1).to_numpy(zero_copy_only=False)
+    for code, text in enumerate(distinct.dictionary.to_pylist()):
+        rows = np.flatnonzero((codes == code) & usable)
+        if len(rows):
+            yield parse_record_schema(text), rows
 
 
 def decode_framed(df: DataFrame, value_col: str, schema_text_col: str,
@@ -254,33 +131,22 @@ def decode_framed(df: DataFrame, value_col: str, schema_text_col: str,
         + [T.StructField("decode_error", T.StringType())]
         + [T.StructField(n, t) for n, t in reader_fields]
     )
-    names = [n for n, _ in reader_fields]
-    arrow_types = [pa.from_numpy_dtype(_numpy_dtype(t)) if not isinstance(
-        t, (T.StringType, T.BinaryType)) else _ARROW_TYPE[
-        "string" if isinstance(t, T.StringType) else "bytes"] for _, t in reader_fields]
+    wanted = {n: _arrow_type(t) for n, t in reader_fields}
     n_pass = len(passthrough)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields_of = _schema_cache()
         for batch in batches:
-            values = batch.column(n_pass).to_pylist()
-            texts = batch.column(n_pass + 1).to_pylist()
-            errors = []
-            columns = [[] for _ in names]
-            for value, text in zip(values, texts):
-                record = None
-                error = None
-                if text is not None and value is not None:
-                    try:
-                        record = decode_body(value, fields_of(text), FRAME_BYTES)
-                    except AvroDecodeError:
-                        error = REASON_RECORD
-                errors.append(error)
-                for i, name in enumerate(names):
-                    columns[i].append(None if record is None else record.get(name))
+            values = batch.column(n_pass)
+            failed = np.zeros(batch.num_rows, bool)
+            parts: dict[str, Scattered] = {n: Scattered(batch.num_rows, t) for n, t in wanted.items()}
+            for fields, rows in _by_schema(batch.column(n_pass + 1), values.is_valid().to_numpy(zero_copy_only=False)):
+                whole, columns = decode_bodies(values.take(pa.array(rows)), fields, wanted, FRAME_BYTES)
+                failed[rows[~whole]] = True
+                for name, column in columns.items():
+                    parts[name].put(rows, column)
             arrays = [batch.column(i) for i in range(n_pass)]
-            arrays.append(pa.array(errors, type=pa.string()))
-            arrays += [pa.array(col, type=t) for col, t in zip(columns, arrow_types)]
+            arrays.append(pa.array(np.where(failed, REASON_RECORD, None), pa.string()))
+            arrays += [part.array() for part in parts.values()]
             yield pa.RecordBatch.from_arrays(arrays, schema=_arrow_schema(out_schema, batch, n_pass))
 
     return df.select(*passthrough, value_col, schema_text_col).mapInArrow(run, out_schema)
@@ -301,42 +167,25 @@ def encode_framed(df: DataFrame, schema_id_col: str, schema_text_col: str,
     n_pass = len(passthrough)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fields_of = _schema_cache()
-        headers: dict[int, bytes] = {}
         for batch in batches:
-            ids = batch.column(n_pass).to_pylist()
-            texts = batch.column(n_pass + 1).to_pylist()
-            data = [batch.column(n_pass + 2 + i).to_pylist() for i in range(len(record_cols))]
-            values = []
-            for row, (sid, text) in enumerate(zip(ids, texts)):
-                header = headers.get(sid)
-                if header is None:
-                    header = headers[sid] = frame_header(sid)
-                record = {name: data[i][row] for i, name in enumerate(record_cols)}
-                values.append(header + encode_body(record, fields_of(text)))
+            ids = batch.column(n_pass).to_numpy(zero_copy_only=False)
+            framed = Scattered(batch.num_rows, pa.binary())
+            for fields, rows in _by_schema(batch.column(n_pass + 1), np.ones(batch.num_rows, bool)):
+                place = pa.array(rows)
+                headers = pa.array([frame_header(int(i)) for i in ids[rows]], pa.binary())
+                record = {name: batch.column(n_pass + 2 + i).take(place) for i, name in enumerate(record_cols)}
+                framed.put(rows, encode_bodies(record, fields, headers))
             arrays = [batch.column(i) for i in range(n_pass)]
-            arrays.append(pa.array(values, type=pa.binary()))
+            arrays.append(framed.array())
             yield pa.RecordBatch.from_arrays(arrays, schema=_arrow_schema(out_schema, batch, n_pass))
 
     return df.select(*cols).mapInArrow(run, out_schema)
 
 
-def _numpy_dtype(dtype: T.DataType):
-    import numpy as np
-    return {
-        T.BooleanType: np.bool_, T.IntegerType: np.int32, T.LongType: np.int64,
-        T.FloatType: np.float32, T.DoubleType: np.float64,
-    }[type(dtype)]
+def _arrow_type(dtype: T.DataType) -> pa.DataType:
+    return next(_ARROW_TYPE[kind] for kind, spark_type in _SPARK_TYPE.items() if spark_type == dtype)
 
 
 def _arrow_schema(out_schema: T.StructType, batch: pa.RecordBatch, n_pass: int) -> pa.Schema:
-    fields = [batch.schema.field(i) for i in range(n_pass)]
-    for f in out_schema.fields[n_pass:]:
-        if isinstance(f.dataType, T.StringType):
-            at = pa.string()
-        elif isinstance(f.dataType, T.BinaryType):
-            at = pa.binary()
-        else:
-            at = pa.from_numpy_dtype(_numpy_dtype(f.dataType))
-        fields.append(pa.field(f.name, at))
-    return pa.schema(fields)
+    return pa.schema([batch.schema.field(i) for i in range(n_pass)]
+                     + [pa.field(f.name, _arrow_type(f.dataType)) for f in out_schema.fields[n_pass:]])

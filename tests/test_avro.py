@@ -6,14 +6,17 @@ import json
 import math
 import struct
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epicentre import jobs
 from epicentre.functions import avro
+from epicentre.functions.avro_bodies import decode_bodies, encode_bodies
 from epicentre.schema import RECORD_COLUMNS
 from epicentre.sources import log as log_src
+from plain_avro import AvroDecodeError, decode_body, encode_body
 
 SMALL_SCHEMA = json.dumps({"type": "record", "name": "Small", "fields": [
     {"name": "id", "type": "string"},
@@ -25,21 +28,21 @@ SMALL_SCHEMA = json.dumps({"type": "record", "name": "Small", "fields": [
 
 def test_known_encodings():
     fields = avro.parse_record_schema(SMALL_SCHEMA)
-    one = avro.encode_body({"id": "ev1", "mag": 4.5, "t": 1704067199999, "felt": None}, fields)
+    one = encode_body({"id": "ev1", "mag": 4.5, "t": 1704067199999, "felt": None}, fields)
     assert one.hex() == "06657631020000000000001240fecf8fa5986300"
-    two = avro.encode_body({"id": "ev2", "mag": None, "t": -1500, "felt": 3}, fields)
+    two = encode_body({"id": "ev2", "mag": None, "t": -1500, "felt": 3}, fields)
     assert two.hex() == "0665763200b7170206"
     assert avro.frame_header(7).hex() == "0000000007"
 
 
 def test_decode_checks_leftover_and_truncation():
     fields = avro.parse_record_schema(SMALL_SCHEMA)
-    body = avro.encode_body({"id": "ev2", "mag": None, "t": -1500, "felt": 3}, fields)
-    assert avro.decode_body(body, fields) == {"id": "ev2", "mag": None, "t": -1500, "felt": 3}
+    body = encode_body({"id": "ev2", "mag": None, "t": -1500, "felt": 3}, fields)
+    assert decode_body(body, fields) == {"id": "ev2", "mag": None, "t": -1500, "felt": 3}
     for bad in (body + b"\x00", body[:-1], body[:3]):
         try:
-            avro.decode_body(bad, fields)
-        except avro.AvroDecodeError:
+            decode_body(bad, fields)
+        except AvroDecodeError:
             continue
         raise AssertionError(f"decoded bad body {bad.hex()}")
 
@@ -56,12 +59,42 @@ record = st.fixed_dictionaries({
 @given(record)
 def test_decode_inverts_encode(rec):
     fields = avro.parse_record_schema(SMALL_SCHEMA)
-    assert avro.decode_body(avro.encode_body(rec, fields), fields) == rec
+    assert decode_body(encode_body(rec, fields), fields) == rec
+
+
+EVERY_KIND = [("id", ["string"]), ("mag", ["null", "double"]), ("t", ["long"]), ("felt", ["int", "null"]),
+              ("flag", ["boolean"]), ("raw", ["null", "bytes"]), ("small", ["float"])]
+KIND_TYPES = {"id": pa.string(), "mag": pa.float64(), "t": pa.int64(), "felt": pa.int32(), "flag": pa.bool_(),
+              "raw": pa.binary(), "small": pa.float32()}
+wide_record = st.builds(lambda r, flag, raw, small: {**r, "flag": flag, "raw": raw, "small": small}, record,
+                        st.booleans(), st.one_of(st.none(), st.binary(max_size=200)), st.floats(width=32, allow_nan=False))
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(wide_record, max_size=12), st.data())
+def test_batches_match_one_by_one(records, data):
+    columns = {n: pa.array([r[n] for r in records], t) for n, t in KIND_TYPES.items()}
+    values = encode_bodies(columns, EVERY_KIND, pa.array([b"12345"] * len(records), pa.binary())).to_pylist()
+    assert values == [b"12345" + encode_body(r, EVERY_KIND) for r in records]
+    # Made-up damage: some records are cut off, have bytes changed or bytes too many.
+    for n, value in enumerate(values):
+        damage = data.draw(st.sampled_from(["none", "cut", "change", "more"]))
+        at = data.draw(st.integers(5, len(value) - 1))
+        values[n] = {"none": value, "cut": value[:at], "more": value + b"\0",
+                     "change": value[:at] + data.draw(st.binary(min_size=1, max_size=12)) + value[at + 1:]}[damage]
+    whole, got = decode_bodies(pa.array(values, pa.binary()), EVERY_KIND, KIND_TYPES, 5)
+    for n, value in enumerate(values):
+        try:
+            expected = decode_body(value, EVERY_KIND, 5)
+        except AvroDecodeError:
+            expected = None
+        assert whole[n] == (expected is not None)
+        assert repr({c: got[c][n].as_py() for c in got}) == repr(expected or dict.fromkeys(KIND_TYPES))
 
 
 def test_frame_checks_on_planted_messages(spark):
     fields = avro.parse_record_schema(SMALL_SCHEMA)
-    good = avro.frame_header(7) + avro.encode_body(
+    good = avro.frame_header(7) + encode_body(
         {"id": "ev1", "mag": 1.0, "t": 5, "felt": None}, fields)
     # Made-up messages for the test: valid, wrong magic byte, too short,
     # unregistered schema id, truncated record, bytes left over.
