@@ -5,8 +5,9 @@ into every list that can hold a neighbour and compares all cosines there in
 blocks, as matrix products.  A list is left out only if the plane between its
 centre and the nearest one, or the ball around its centre that holds all its
 vectors, is out of reach.  Neither loses a neighbour, however the vectors are
-spread.  Two lists are compared from one side only, and what is found counts
-for both.
+spread.  Two blocks are compared once, and what is found counts for both.  The
+blocks lie on shared storage, where tasks read them, so vectors are written
+once however many lists they are compared with.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epicentre.llm.storage import read_block, write_blocks
 from epicentre.operators.components import connected_components
 from epicentre.session import ship_package, stored
 
 # Distinct vectors that the centres are fitted on, at most about so many.
 SAMPLE = 20_000
 # Vectors meant for one list, lists at most, and vectors compared at a time.
-PER_LIST, MOST_LISTS, BLOCK = 1000, 1024, 512
+PER_LIST, MOST_LISTS, BLOCK = 1000, 1024, 1024
+# Blocks on each side of what a task compares at a time, and tasks, at most.
+MOST_SIDE, MOST_TASKS = 8, 4096
 SLACK = 1e-6
 
 
@@ -59,19 +63,15 @@ class Index:
         away = squares(x, self.coarse)
         return away.argmin(axis=1), np.sqrt(away.min(axis=1))
 
-    def probes(self, x: np.ndarray, own: np.ndarray, radii: np.ndarray, reach: float) -> list[np.ndarray]:
-        """The lists to search for vectors within ``reach`` of each row, which is filed in list ``own``.
+    def within_reach(self, x: np.ndarray, own: int, radii: np.ndarray, reach: float) -> np.ndarray:
+        """For each row, filed in list ``own``, which lists may hold vectors within ``reach``.
 
-        ``radii`` has the largest distance to its centre in each list.  Of two
-        different lists only one is searched for the rows of the other.
+        ``radii`` has the largest distance to its centre in each list.
         """
         away = squares(x, self.coarse)
-        between = 2 * np.sqrt(squares(self.coarse, self.coarse))[own]
-        ahead = away - away[np.arange(len(x)), own][:, None]
-        near = (ahead <= between * reach + SLACK) & (np.sqrt(away) <= radii + reach + SLACK)
-        lists, own = np.arange(len(self.coarse))[None, :], own[:, None]
-        turn = (own == lists) | ((own < lists) == ((own + lists) % 2 == 0))
-        return [np.flatnonzero(row) for row in near & turn]
+        between = 2 * np.sqrt(squares(self.coarse[own:own + 1], self.coarse))
+        ahead = away - away[:, own][:, None]
+        return (ahead <= between * reach + SLACK) & (np.sqrt(away) <= radii + reach + SLACK)
 
 
 def unit_rows(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,54 +178,85 @@ def linked_blocks(equal: DataFrame, count: int, cosine: float, reach: float) ->
     placed = stored(equal.select(F.col("first").alias("id"), "copies", "unit").mapInArrow(
         filed, "id long, copies long, unit binary, list int, away double"), "filed-vectors")
     radii = np.full(len(index.value.coarse), -np.inf)
-    for r in placed.groupBy("list").agg(F.max("away").alias("radius")).collect():
+    # Lists are divided into blocks, which are numbered through; a row per list, MOST_LISTS at most.
+    sizes, count = [], 0
+    for r in placed.groupBy("list").agg(F.max("away").alias("radius"), F.count(F.lit(1)).alias("n")).collect():
         radii[r["list"]] = r["radius"]
-
-    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            x = np.stack([np.frombuffer(v.as_py()) for v in batch.column(2)])
-            probes = index.value.probes(x, batch.column(3).to_numpy(), radii, reach)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([p.astype(np.int32) for p in probes], pa.list_(pa.int32()))],
-                ["id", "copies", "unit", "home", "probes"])
-
-    def blocks(frame: DataFrame, columns: list[str], suffix: str) -> DataFrame:
-        """Rows of each list packed into blocks of about ``BLOCK``."""
-        sizes = frame.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("n"))
-        return (frame.join(F.broadcast(sizes), "list")  # a row per list, MOST_LISTS at most
-                     .groupBy("list", F.pmod(F.xxhash64("id"), "n").alias("block"))
-                     .agg(F.collect_list(F.struct(*columns)).alias(f"rows{suffix}")).drop("block"))
-
-    members = blocks(placed, ["id", "copies", "unit"], "_m")
-    searches = placed.select("id", "copies", "unit", F.col("list").alias("home")).mapInArrow(
-        asked, "id long, copies long, unit binary, home int, probes array<int>")
-    queries = blocks(searches.select("id", "copies", "unit", "home", F.explode("probes").alias("list")),
-                     ["id", "copies", "unit", "home"], "_q")
+        sizes.append((r["list"], count, -(-r["n"] // BLOCK)))
+        count += sizes[-1][2]
+    numbers = F.broadcast(spark.createDataFrame(sizes, "list int, first long, n long"))
+    folder = write_blocks(placed.join(numbers, "list").select(
+        "id", "copies", "unit", "list", (F.col("first") + F.pmod(F.xxhash64("id"), "n")).alias("block")), "vector-blocks")
+    # A task compares some blocks with some others, each pair of blocks once.
+    side = min(MOST_SIDE, 1 + count // 16)
+    sides = -(-count // side)
+    turn, other = F.floor(F.col("id") / sides), F.col("id") % sides
+    squares_of_blocks = spark.range(0, sides * sides, 1, min(sides * sides, MOST_TASKS)).where(turn <= other).select(
+        turn.alias("a"), other.alias("b"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def block(n: int) -> Block | None:
+            rows = read_block(folder, n, ["id", "copies", "unit", "list"])
+            return None if rows is None else Block.of(n, rows, index.value, radii, reach)
+
         for batch in batches:
-            for which, found, asked in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                member, query = found.values, asked.values
-                ids, asking = (s.field("id").to_numpy() for s in (member, query))
-                x, y = (np.stack([np.frombuffer(v.as_py()) for v in s.field("unit")]) for s in (query, member))
-                near = x @ y.T >= cosine - SLACK
-                near &= asking[:, None] != ids[None, :]
-                q, m = np.nonzero(near)
-                hit = np.zeros_like(near)
-                hit[q, m] = np.einsum("ij,ij->i", x[q], y[m]) >= cosine
-                if not hit.any():
-                    continue
-                low_q, low_m = joined_labels(hit, asking, ids)
-                rows, columns = hit.any(axis=1), hit.any(axis=0)
-                links = hit @ member.field("copies").to_numpy()
-                # Vectors of one list meet in both orders, those of two lists only here.
-                back = np.where(query.field("home").to_numpy() != which, query.field("copies").to_numpy(), 0) @ hit
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([asking[rows], ids[columns]])),
-                     pa.array(np.concatenate([links[rows], back[columns]])),
-                     pa.array(np.concatenate([low_q[rows], low_m[columns]]))], ["id", "links", "low"])
-
-    return members.join(queries, "list").select("list", "rows_m", "rows_q").mapInArrow(
-        compared, "id long, links long, low long")
+            for a, b in zip(*(c.to_pylist() for c in batch.columns)):
+                mine = [block(n) for n in range(a * side, min((a + 1) * side, count))]
+                for n in range(b * side, min((b + 1) * side, count)):
+                    other = mine[n - a * side] if a == b else block(n)
+                    for one in mine:
+                        if one is not None and other is not None and one.number <= n:
+                            found = block_links(one, other, cosine)
+                            if found is not None:
+                                yield found
+
+    return squares_of_blocks.mapInArrow(compared, "id long, links long, low long")
+
+
+@dataclass
+class Block:
+    """Vectors of one list, and the lists that may hold neighbours of each."""
+
+    number: int
+    ids: np.ndarray
+    copies: np.ndarray
+    unit: np.ndarray
+    home: int
+    near: np.ndarray
+
+    @classmethod
+    def of(cls, number: int, rows: pa.Table, index: Index, radii: np.ndarray, reach: float) -> Block:
+        unit = np.stack([np.frombuffer(v) for v in rows["unit"].to_pylist()])
+        home = rows["list"][0].as_py()
+        return cls(number, rows["id"].to_numpy(), rows["copies"].to_numpy(), unit, home,
+                   index.within_reach(unit, home, radii, reach))
+
+
+def block_links(one: Block, other: Block, cosine: float) -> pa.RecordBatch | None:
+    """(id, links, low) of the rows that two blocks, or the rows of one, link."""
+    p, q = np.flatnonzero(one.near[:, other.home]), np.flatnonzero(other.near[:, one.home])
+    if not len(p) or not len(q):
+        return None
+    x, y = one.unit[p], other.unit[q]
+    # Single precision decides all but the closest cases; more than its error is left to double precision.
+    error = (x.shape[1] + 4) * 2.0 ** -23
+    rough = x.astype(np.float32) @ y.astype(np.float32).T
+    hit = rough >= cosine - error
+    if not hit.any():
+        return None
+    i, j = np.nonzero(hit & (rough < cosine + error))
+    for s in range(0, len(i), 10_000):
+        m, n = i[s:s + 10_000], j[s:s + 10_000]
+        hit[m, n] = np.einsum("ij,ij->i", x[m], y[n]) >= cosine
+    if one.number == other.number:
+        np.fill_diagonal(hit, False)
+    rows, columns = np.flatnonzero(hit.any(axis=1)), np.flatnonzero(hit.any(axis=0))
+    if not len(rows):
+        return None
+    hit, p, q = hit[np.ix_(rows, columns)], p[rows], q[columns]
+    low_p, low_q = joined_labels(hit, one.ids[p], other.ids[q])
+    found = [(one.ids[p], hit @ other.copies[q], low_p)]
+    # The rows of one block meet in both orders, those of two only here.
+    if one.number != other.number:
+        found.append((other.ids[q], one.copies[p] @ hit, low_q))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["id", "links", "low"])

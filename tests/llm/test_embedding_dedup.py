@@ -64,3 +64,12 @@ def test_repeated_rows_missing_ids_and_no_rows(spark):
 def test_whole_table(spark, sf01):
     rows = [(r["vec_id"], r["embedding"]) for r in spark.read.parquet(f"{sf01}/embeddings.parquet").collect()]
     assert found(queries.similar_embeddings(spark, sf01)) == brute(rows)
+
+
+def test_comparisons_shuffle_no_vectors(spark):
+    x = np.random.default_rng(6).normal(size=(3000, 8))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    equal = spark.createDataFrame([(n, 1, bytearray(v.tobytes())) for n, v in enumerate(x)], "first long, copies long, unit binary")
+    links = embedding_dedup.linked_blocks(equal, 3000, 0.95, 0.32)
+    assert "Exchange" not in links._jdf.queryExecution().executedPlan().toString()
+    assert links.agg({"links": "sum"}).first()[0] == (x @ x.T >= 0.95).sum() - 3000
