@@ -118,9 +118,12 @@ def declustered(events: DataFrame) -> DataFrame:
     'foreshock' if it is earlier than that, else 'aftershock'.  A mainshock
     belongs to itself.
     """
-    rank = F.struct((-F.col("magnitude")).alias("size"), F.col("event_time").alias("time"), F.col("event_id").alias("id"))
+    order = [F.col("magnitude").desc(), "event_time", "event_id"]
+    # Sorted rows are numbered in their order: a few bytes that stand for magnitude, time and id.
+    ranked = stored(events.select("event_id", "magnitude", "event_time", "latitude", "longitude").orderBy(*order)
+                          .withColumn("rank", F.monotonically_increasing_id()), "ranked-events")
     columns = ["rank", "magnitude", "latitude", "longitude", "day", "days", "own", "touched"]
-    every = stored(with_cells(events).withColumn("rank", rank).select(*columns), "ranked-events")
+    every = stored(with_cells(ranked).select(*columns), "events-in-cells")
     still_open, mains = every, []
     while not still_open.isEmpty():
         # The highest rank among the windows that touch a cell, reduced inside every task.
@@ -141,7 +144,10 @@ def declustered(events: DataFrame) -> DataFrame:
         chosen = chosen.unionByName(found)
     belongs = covered(chosen, every.join(chosen, "rank", "left_anti")).groupBy("rank").agg(F.min("main").alias("main"))
     own = chosen.select("rank", F.col("rank").alias("main"))
-    role = (F.when(F.col("main.id") == F.col("rank.id"), "mainshock")
-             .when(F.col("rank.time") < F.col("main.time"), "foreshock").otherwise("aftershock"))
-    return own.unionByName(belongs).select(F.col("rank.id").alias("event_id"), F.col("main.id").alias("mainshock_id"),
-                                           role.alias("role"))
+    event = ranked.select("rank", "event_id", "event_time")
+    main = ranked.select(F.col("rank").alias("main"), F.col("event_id").alias("mainshock_id"),
+                         F.col("event_time").alias("main_time"))
+    role = (F.when(F.col("main") == F.col("rank"), "mainshock")
+             .when(F.col("event_time") < F.col("main_time"), "foreshock").otherwise("aftershock"))
+    return own.unionByName(belongs).join(event, "rank").join(main, "main").select(
+        "event_id", "mainshock_id", role.alias("role"))

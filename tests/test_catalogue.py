@@ -7,6 +7,7 @@ import math
 import random
 
 from epicentre import jobs
+from epicentre.operators import decluster
 from epicentre.operators.decluster import declustered
 from epicentre.operators.same_events import same_events
 
@@ -87,3 +88,17 @@ def test_same_events_match_union_find(spark):
     got = {r["event_id"]: (r["group_id"], r["group_size"]) for r in same_events(frame).collect()}
     assert got == plain_groups(rows)
     assert same_events(frame.limit(0)).count() == 0
+
+
+def test_declustering_broadcasts_numbers_only(spark, monkeypatch):
+    sent, original = [], decluster.maybe_broadcast
+
+    def watched(frame):
+        sent.append(frame.schema.simpleString())
+        return original(frame)
+
+    monkeypatch.setattr(decluster, "maybe_broadcast", watched)
+    events = spark.sql("SELECT concat('made-up-', id) AS event_id, double(id % 3) AS magnitude, "
+                       "timestamp_ntz'2026-01-01 00:00:00' AS event_time, double(id) AS latitude, 0D AS longitude FROM range(9)")
+    assert decluster.declustered(events).count() == 9
+    assert sent and not any("string" in columns for columns in sent)
