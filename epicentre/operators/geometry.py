@@ -191,10 +191,10 @@ def containing_parts(points: DataFrame, index: BandIndex, x: str, y: str,
 # which covers the whole Mollweide plane.  Edges are filed at the first level of
 # the schedule, and candidate lists are refined at all; the last one (cells of
 # 131 km) is where points scan their lists.  Coarse levels are cheap
-# (code-generated pair rows); layers far larger than administrative boundaries
-# would add intermediate levels.
+# (code-generated pair rows), and the level between leaves the many cells of the
+# last one short lists to start from.
 ROOT_HALF_SIZE = float(2 ** 25)
-SCHEDULE = (5, 9)
+SCHEDULE = (5, 7, 9)
 _SLACK = 1e-9
 _GROUP = "__nn_group"
 
@@ -290,24 +290,28 @@ def nearest_edges(points: DataFrame, filed: FiledEdges, x: str, y: str, need: Co
 
     pts = with_cell(points, wanted)
     located = pts if places is None else with_cell(places, F.col(x).isNotNull() & F.col(y).isNotNull())
-    occupied = located.where(F.col("__ci").isNotNull()).select(
-        *keys, F.col("__ci").alias("ci"), F.col("__cj").alias("cj")).distinct()
-    occupied = keep(occupied, held)
+    # Filtered once it is kept: a filter before that would repeat what computes the coordinates.
+    occupied = keep(located.select(*keys, F.col("__ci").alias("ci"), F.col("__cj").alias("cj")).distinct(), held)
+    occupied = occupied.where(F.col("ci").isNotNull())
 
+    # A cell is few bytes but much work, so cells are dealt to a set number of
+    # tasks, which join and group them where they are.
+    tasks = points.sparkSession.sparkContext.defaultParallelism
     current = None
     for previous, level in zip((None, *SCHEDULE), SCHEDULE):
         shift = finest - level
         size = cell_size(level)
         half_diag = size * math.sqrt(2) / 2
         cells = occupied.select(
-            *keys, F.shiftright("ci", shift).alias("i"), F.shiftright("cj", shift).alias("j")).distinct()
+            *keys, F.shiftright("ci", shift).alias("i"), F.shiftright("cj", shift).alias("j")
+        ).repartition(tasks, *keys, "i", "j").distinct()
         if previous is None:
             joined = coarse_candidates(cells, filed)
         else:
             step = level - previous
             cells = (cells.withColumn("pi", F.shiftright("i", step))
                           .withColumn("pj", F.shiftright("j", step)))
-            parent = current.withColumnRenamed("i", "pi").withColumnRenamed("j", "pj")
+            parent, _ = maybe_broadcast(current.withColumnRenamed("i", "pi").withColumnRenamed("j", "pj"), F.size("cands"))
             joined = cells.join(parent, [*keys, "pi", "pj"])
         cx = (F.col("i") + 0.5) * size
         cy = (F.col("j") + 0.5) * size
@@ -320,8 +324,7 @@ def nearest_edges(points: DataFrame, filed: FiledEdges, x: str, y: str, need: Co
             F.min("d").alias("dmin"), F.collect_list(F.struct("e", "d")).alias("ds"))
         limit = (F.col("dmin") + 2 * half_diag) * (1 + _SLACK) + 1e-6
         kept = F.transform(F.filter("ds", lambda x: x.d <= limit), lambda x: x.e)
-        current = grouped.select(*keys, "i", "j", kept.alias("cands"))
-    current = keep(current, held)
+        current = keep(grouped.select(*keys, "i", "j", kept.alias("cands")), held)
 
     cell_table = (current.withColumnRenamed("i", "__ci").withColumnRenamed("j", "__cj"))
     cell_table, _ = maybe_broadcast(cell_table, F.size("cands"))

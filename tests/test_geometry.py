@@ -140,6 +140,14 @@ def test_spatial_joins_plan_no_cartesian_product(spark, sf001):
     assert "NestedLoopJoin" not in plan
 
 
+def test_candidate_edges_are_not_shuffled(spark, sf001):
+    events, held = jobs.landed_rows(spark, sf001).select("event_id", "longitude", "latitude"), []
+    geocode_detail(events, jobs.geo_index(spark, sf001), held=held)
+    finest = [frame for frame in held if "cands" in frame.columns][-1]
+    plan = finest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(cands") < plan.index("Exchange")
+
+
 def test_region_fallback_distances(spark, sf001):
     detail = jobs.geocoded_landed(spark, sf001).where("region_source = 'nearest'").collect()
     got = {r.country: r for r in jobs.region_fallback_distances(spark, sf001).collect()}
