@@ -18,12 +18,13 @@ highest-ranked event, so a crowded place costs no more than its rows.
 from __future__ import annotations
 
 import math
+from functools import partial
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epicentre.operators.sizing import maybe_broadcast
+from epicentre.operators import sizing
 from epicentre.session import stored
 
 EARTH_KM = 6371.0
@@ -31,6 +32,9 @@ DAY_SECONDS = 86400.0
 # Whole magnitudes with a grid of their own; events below and above share the outer ones.
 LOWEST, HIGHEST = -1, 9
 MARGIN = 1.001
+# The tables of a round grow with the events, and there are many rounds: only
+# short ones are broadcast (half a million rows), the others are shuffled.
+maybe_broadcast = partial(sizing.maybe_broadcast, limit_bytes=32 * 1024 * 1024)
 
 
 def reach_km(magnitude: Column) -> Column:

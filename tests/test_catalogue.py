@@ -102,3 +102,8 @@ def test_declustering_broadcasts_numbers_only(spark, monkeypatch):
                        "timestamp_ntz'2026-01-01 00:00:00' AS event_time, double(id) AS latitude, 0D AS longitude FROM range(9)")
     assert decluster.declustered(events).count() == 9
     assert sent and not any("string" in columns for columns in sent)
+
+
+def test_declustering_shuffles_large_tables(spark):
+    assert decluster.maybe_broadcast(spark.range(1_000))[1]
+    assert not decluster.maybe_broadcast(spark.range(1_000_000))[1]
