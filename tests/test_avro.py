@@ -114,6 +114,26 @@ def test_frame_checks_on_planted_messages(spark):
         (1, "magic", 7), (2, "magic", None), (3, "schema", 9), (4, "record", 7), (5, "record", 7)]
 
 
+def test_schema_texts_reach_each_task_once(spark):
+    other = SMALL_SCHEMA.replace('"id"', '"name"')
+    registry = spark.createDataFrame([(7, SMALL_SCHEMA), (8, other)], "schema_id bigint, schema_text string")
+    sent = spark.range(0, 90, 1, 3).select(avro._texts_once(registry).alias("texts")).where("texts IS NOT NULL").collect()
+    assert [sorted(t["id"] for t in row["texts"]) for row in sent] == [[7, 8]] * 3
+
+    fields = avro.parse_record_schema(SMALL_SCHEMA)
+    body = encode_body({"id": "ev1", "mag": 1.0, "t": 5, "felt": None}, fields)
+    rows = [(i, 7 + i % 2, avro.frame_header(7 + i % 2) + body) for i in range(90)]
+    framed = spark.createDataFrame(rows, "n int, schema_id bigint, value binary").repartition(3)
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        decoded = avro.decode_framed(framed, "value", "schema_id", registry, avro.spark_fields(SMALL_SCHEMA), ["n"]).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted((r["n"], r["decode_error"], r["id"], r["t"]) for r in decoded) == [
+        (i, None, None if i % 2 else "ev1", 5) for i in range(90)]
+
+
 def test_every_message_is_decoded_or_quarantined(spark, sf01):
     valid = jobs.avro_decode_log(spark, sf01).select("partition", "offset")
     bad = jobs.bad_frame_quarantine(spark, sf01).select("partition", "offset")
