@@ -28,7 +28,7 @@ from epicentre.schema import LANDED_COLUMNS, RECORD_COLUMNS
 from epicentre.sources.feed import flatten_features, time_window
 from epicentre.sources.landed import RUN, LandedTable
 from epicentre.sources.log import decode_log, read_log, run_batch, run_day, run_days_between
-from epicentre.session import cut_lineage, release
+from epicentre.session import cut_lineage, release, stored
 from epicentre.sources.tables import path_exists
 
 DEFAULT_SCHEMA_ID = 41
@@ -44,7 +44,12 @@ def to_landed(records: DataFrame, geo: GeoIndex, extra: list[str] | None = None,
 
 
 def landed_rows_of(records: DataFrame, geo: GeoIndex, extra: list[str] | None = None) -> DataFrame:
-    """``to_landed``, materialised (checkpoint) with its intermediates released."""
+    """``to_landed``, materialised (checkpoint) with its intermediates released.
+
+    Geocoding reads the records several times, so what they are made from,
+    such as decoding and joins, is done once before.
+    """
+    records = stored(records.select(*RECORD_COLUMNS, *(extra or [])), "new-records")
     held: list = []
     rows = cut_lineage(to_landed(records, geo, extra, held))
     release(held)
@@ -98,7 +103,7 @@ def log_batch_candidates(log: DataFrame, schemas: DataFrame, order: list[str],
     """
     decoded = decode_log(log, schemas).withColumn("run_day", run_day("timestamp"))
     if rejects_dir:
-        decoded = cut_lineage(decoded)
+        decoded = stored(decoded, "decoded-messages")
         set_aside(decoded, rejects_dir)
     records = decoded.where(F.col("reason").isNull()).select(*order, *RECORD_COLUMNS)
     return first_per_key(accepted_rows(records), "event_id", order)
@@ -120,8 +125,8 @@ def load_log_batch(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo:
 def load_messages(spark: SparkSession, batch: DataFrame, schemas: DataFrame, geo: GeoIndex,
                   landed: LandedTable, rejects_dir: str | None = None) -> DataFrame:
     """Load the messages of one run, as ``load_log_batch`` does; returns the inserted rows."""
-    first = cut_lineage(log_batch_candidates(
-        pending_messages(spark, batch, landed), schemas, ["partition", "offset", RUN], rejects_dir))
+    first = stored(log_batch_candidates(
+        pending_messages(spark, batch, landed), schemas, ["partition", "offset", RUN], rejects_dir), "first-versions")
     fresh = new_rows(first, landed.ids(spark), "event_id")
     return append_new(spark, fresh, geo, landed)
 
@@ -137,7 +142,7 @@ def insert_if_absent(spark: SparkSession, log: DataFrame, schemas: DataFrame, ge
     log = pending_messages(spark, log, landed)
     decoded = decode_log(log.where(run_days_between(first_day, last_day)), schemas).withColumn(RUN, run_day("timestamp"))
     if rejects_dir:
-        decoded = cut_lineage(decoded)
+        decoded = stored(decoded, "decoded-messages")
         set_aside(decoded, rejects_dir)
     valid = decoded.where(F.col("reason").isNull())
     order = ["partition", "offset", RUN]
@@ -205,8 +210,8 @@ def catch_up(spark: SparkSession, log: DataFrame, schemas: DataFrame, geo: GeoIn
     first_day = (datetime.date.fromisoformat(start) + datetime.timedelta(days=1)).isoformat() \
         if start else "0001-01-01"
     pending = pending_messages(spark, log, landed).where(run_days_between(first_day, today))
-    first = cut_lineage(log_batch_candidates(
-        pending, schemas, [RUN, "partition", "offset"], rejects_dir))
+    first = stored(log_batch_candidates(
+        pending, schemas, [RUN, "partition", "offset"], rejects_dir), "first-versions")
     fresh = new_rows(first, landed.ids(spark), "event_id")
     inserted = landed_rows_of(fresh, geo, extra=[RUN])
     landed.append(inserted)

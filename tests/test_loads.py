@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from epicentre import jobs
 from epicentre.plans import load
+from epicentre.schema import RECORD_COLUMNS
 from epicentre.sources.landed import LandedTable, create_if_absent, describe_columns
 from epicentre.sources.log import run_day
 
@@ -53,6 +54,20 @@ def test_load_skips_stored_events_even_when_newer(spark, sf01, scratch):
     assert kept.where(~F.col("magnitude").eqNullSafe(F.col("m0"))).count() == 0
 
 
+def test_new_records_are_made_once(spark, sf001):
+    """However often geocoding reads them."""
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    valid = jobs.first_version_per_event(spark, sf001).select(*RECORD_COLUMNS)
+    rows = load.landed_rows_of(valid.mapInArrow(counted, valid.schema), jobs.geo_index(spark, sf001))
+    assert made.value == rows.count() > 0
+
+
 def test_missing_target_and_empty_batch(spark, sf001, scratch):
     lg, sc, geo = jobs.message_log(spark, sf001), jobs.schemas(spark, sf001), jobs.geo_index(spark, sf001)
     landed = LandedTable(target=os.path.join(scratch, "nothing-here"))
