@@ -159,3 +159,11 @@ def test_roundtrip_is_lossless(spark, odd):
     assert all(r["value_bytes"] > 5 for r in sizes)
     assert not any(math.isnan(r["magnitude"]) for r in back.select("magnitude").collect()
                    if r["magnitude"] is not None)
+
+
+def test_schema_texts_are_sent_without_nulls(spark, sf001):
+    """A batch that ends with many nulls in a column of lists takes time that grows with their number squared."""
+    sent = spark.range(0, 1000, 1, 2).select(avro._texts_once(jobs.schemas(spark, sf001)).alias("texts"))
+    sizes = [r["n"] for r in sent.select(F.size("texts").alias("n")).collect()]
+    assert sent.where("texts is null").isEmpty()
+    assert [i for i, n in enumerate(sizes) if n] == [0, 500] and sizes[0] == jobs.schemas(spark, sf001).count()
