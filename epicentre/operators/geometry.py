@@ -3,8 +3,8 @@
 Both joins keep the event table where it is: the polygon side is turned into
 a small index keyed by an integer cell, the index is broadcast after its size
 has been measured (with a shuffle join as the way beyond that size), and the
-geometric test runs as higher-order functions over short edge arrays inside
-the point's own row.  No cartesian product or nested-loop join with the event
+geometric test runs over short edge arrays inside the point's own row: as
+higher-order functions for containment, in Arrow batches for distances.  No cartesian product or nested-loop join with the event
 table is planned.
 
 Point in polygon
@@ -24,7 +24,7 @@ Nearest polygon
     (triangle inequality), so edges farther than that are pruned.  The pruning
     runs coarse to fine, each cell starting from its parent's list, and only
     for cells holding points.  At the finest level each point scans its cell's
-    short list.
+    short list, all points of a batch at once.
 """
 
 from __future__ import annotations
@@ -35,8 +35,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epicentre.functions.distances import nearest_of
 from epicentre.operators.sizing import maybe_broadcast
-from epicentre.session import cut_lineage, keep
+from epicentre.session import cut_lineage, keep, ship_package
 
 def edges_of(shapes: DataFrame, keep: list[str], geometry: str = "geometry") -> DataFrame:
     """One row per polygon edge: ``keep`` columns, part, ring, x1, y1, x2, y2."""
@@ -72,11 +73,14 @@ def canonical_edges(edges: DataFrame) -> DataFrame:
 # ------------------------------------------------------------ expressions
 
 def on_segment(e: Column, px: Column, py: Column) -> Column:
-    """Point lies on the closed segment (zero cross product, inside its box)."""
+    """Point lies on the closed segment (inside its box, zero cross product).
+
+    Few edges of a band reach the point's height, so that is asked first.
+    """
     cross = (e.x2 - e.x1) * (py - e.y1) - (e.y2 - e.y1) * (px - e.x1)
-    return ((cross == 0)
+    return ((py >= F.least(e.y1, e.y2)) & (py <= F.greatest(e.y1, e.y2))
             & (px >= F.least(e.x1, e.x2)) & (px <= F.greatest(e.x1, e.x2))
-            & (py >= F.least(e.y1, e.y2)) & (py <= F.greatest(e.y1, e.y2)))
+            & (cross == 0))
 
 
 def ray_crosses(e: Column, px: Column, py: Column) -> Column:
@@ -92,7 +96,7 @@ def ray_crosses(e: Column, px: Column, py: Column) -> Column:
 def part_contains(edges: Column, px: Column, py: Column) -> Column:
     """Even-odd containment over all rings of a part, edges inclusive."""
     crossings = F.size(F.filter(edges, lambda e: ray_crosses(e, px, py)))
-    return F.exists(edges, lambda e: on_segment(e, px, py)) | (crossings % 2 == 1)
+    return (crossings % 2 == 1) | F.exists(edges, lambda e: on_segment(e, px, py))
 
 
 def segment_distance(e: Column, px: Column, py: Column) -> Column:
@@ -277,6 +281,7 @@ def nearest_edges(points: DataFrame, filed: FiledEdges, x: str, y: str, need: Co
     ``places`` may hold ``x`` and ``y`` of all points, when they can be had
     without what ``points`` went through before; then that runs only once.
     """
+    ship_package(points.sparkSession)
     keys = filed.keys
     wanted = need & F.col(x).isNotNull() & F.col(y).isNotNull()
     if keys:
@@ -330,7 +335,6 @@ def nearest_edges(points: DataFrame, filed: FiledEdges, x: str, y: str, need: Co
     cell_table, _ = maybe_broadcast(cell_table, F.size("cands"))
     joined = pts.join(cell_table, [*keys, "__ci", "__cj"], "left")
     px, py = F.col(x), F.col(y)
-    scored = F.transform("cands", lambda e: F.struct(
-        segment_distance(e, px, py).alias("d"), e["name"].isNull().alias("null_name"),
-        e["name"].alias("name")))
-    return joined.withColumn(out, F.array_min(scored)).drop("cands", "__ci", "__cj", *keys)
+    nearest = F.arrow_udf(nearest_of, "struct<d: double, null_name: boolean, name: string>")
+    # Lists without nulls reach an Arrow batch faster.
+    return joined.withColumn("cands", F.coalesce("cands", F.array())).withColumn(out, nearest("cands", px, py)).drop("cands", "__ci", "__cj", *keys)

@@ -6,10 +6,12 @@ import json
 import math
 import random
 
+import pyarrow as pa
 import pytest
 
 import brute_geo as B
 from epicentre import jobs
+from epicentre.functions.distances import nearest_of
 from epicentre.operators.geocode import build_index, geocode_detail
 
 
@@ -148,6 +150,25 @@ def test_candidate_edges_are_not_shuffled(spark, sf001):
     assert plan.index("Generate explode(cands") < plan.index("Exchange")
 
 
+def test_nearest_edges_of_a_batch():
+    def distance(x, y, e):
+        dx, dy = e["x2"] - e["x1"], e["y2"] - e["y1"]
+        t = ((x - e["x1"]) * dx + (y - e["y1"]) * dy) / (dx * dx + dy * dy or 1.0)
+        near = (e["x2"], e["y2"]) if t >= 1 else (e["x1"] + max(t, 0) * dx, e["y1"] + max(t, 0) * dy)
+        return math.sqrt((x - near[0]) ** 2 + (y - near[1]) ** 2)
+
+    # Whole numbers, so that many edges are equally near and some are mere points.
+    rng = random.Random(5)
+    edges = [None, [], *([{"name": rng.choice(["b", "a", "é", None]), **{c: float(rng.randrange(4)) for c in ("x1", "y1", "x2", "y2")}}
+                          for _ in range(rng.randrange(9))] for _ in range(500))]
+    xs, ys = ([float(rng.randrange(-2, 7)) for _ in edges] for _ in "xy")
+    kind = pa.list_(pa.struct([("name", pa.string()), *((c, pa.float64()) for c in ("x1", "y1", "x2", "y2"))]))
+    expected = [min(((distance(x, y, e), e["name"] is None, e["name"] or "") for e in some or []), default=None)
+                for some, x, y in zip(edges, xs, ys)]
+    got = nearest_of(pa.array(edges, kind), pa.array(xs), pa.array(ys)).to_pylist()
+    assert [r and (r["d"], r["null_name"], r["name"] or "") for r in got] == expected
+
+
 def test_region_fallback_distances(spark, sf001):
     detail = jobs.geocoded_landed(spark, sf001).where("region_source = 'nearest'").collect()
     got = {r.country: r for r in jobs.region_fallback_distances(spark, sf001).collect()}
